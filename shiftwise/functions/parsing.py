@@ -52,13 +52,13 @@ def parse_date(c: Column | str) -> Column:
         "%04d-%02d-%02d",
         F.regexp_extract(x, YMD_PATTERN, 1).cast("int"),
         F.regexp_extract(x, YMD_PATTERN, 2).cast("int"),
-        F.regexp_extract(x, YMD_PATTERN, 3).cast("int")), F.lit("yyyy-MM-dd")))
+        F.regexp_extract(x, YMD_PATTERN, 3).cast("int")), "yyyy-MM-dd"))
     yy = F.regexp_extract(x, MDY_PATTERN, 3).cast("int")
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     mdy = F.when(x.rlike(MDY_PATTERN), F.try_to_date(F.format_string(
         "%04d-%02d-%02d", year,
         F.regexp_extract(x, MDY_PATTERN, 1).cast("int"),
-        F.regexp_extract(x, MDY_PATTERN, 2).cast("int")), F.lit("yyyy-MM-dd")))
+        F.regexp_extract(x, MDY_PATTERN, 2).cast("int")), "yyyy-MM-dd"))
     return F.coalesce(ymd, mdy)
 
 
@@ -74,7 +74,7 @@ def parse_lunch(c: Column | str, default: int = 30) -> Column:
     """Lunch minutes: the default when blank, else the number truncated
     toward zero (30.5 gives 30); null when the cell is not a number."""
     x = strip(c)
-    number = F.when(x.rlike(NUMBER_PATTERN), F.try_cast(x, "double"))
+    number = F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double"))
     truncated = F.when(number.isNotNull() & (F.abs(number) < F.lit(2.0e9)),
                        F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("int"))
     return F.when(_col(c).isNull() | (x == F.lit("")), F.lit(default)).otherwise(truncated)
@@ -83,4 +83,4 @@ def parse_lunch(c: Column | str, default: int = 30) -> Column:
 def parse_decimal(c: Column | str, type_name: str) -> Column:
     """A stripped number cell cast to a decimal type, else null."""
     x = strip(c)
-    return F.when(x.rlike(NUMBER_PATTERN), F.try_cast(x, type_name))
+    return F.when(x.rlike(NUMBER_PATTERN), x.try_cast(type_name))

@@ -203,3 +203,185 @@ def register_workers(spark, base) -> DataFrame:
 
 def unregistered_worker_shifts(spark, base) -> DataFrame:
     return workers.unregistered_worker_shifts(*_t(spark, base, "shifts", "workers"))
+
+
+# --- quality, listings, approximate ----------------------------------------
+
+from shiftwise.operators import approx, listings, quality  # noqa: E402
+from shiftwise.plans import changes, ingest, reconcile  # noqa: E402
+from shiftwise.session import scratch_dir  # noqa: E402
+from shiftwise.sources import files  # noqa: E402
+from shiftwise.sources.tables import STORED_TABLES, counts_with_total, load_tables as _load_all, \
+    table_row_counts  # noqa: E402
+
+
+def load_tables(spark, base) -> DataFrame:
+    return table_row_counts(_load_all(spark, base, STORED_TABLES))
+
+
+def table_counts(spark, base) -> DataFrame:
+    s, r, w = _t(spark, base, "shifts", "wage_rates", "workers")
+    return counts_with_total({"shifts": s, "wage_rates": r, "workers": w})
+
+
+def normalize_timesheets(spark, base) -> DataFrame:
+    return quality.normalize_timesheets(_t(spark, base, "timesheet_uploads"))
+
+
+def validate_timesheets(spark, base) -> DataFrame:
+    return quality.validate_timesheets(_t(spark, base, "timesheet_uploads"))
+
+
+def new_entries(spark, base) -> DataFrame:
+    return quality.new_entries(*_t(spark, base, "timesheet_uploads", "shifts"))
+
+
+def upload_batch_summary(spark, base) -> DataFrame:
+    return quality.upload_batch_summary(_t(spark, base, "timesheet_uploads"))
+
+
+def late_upload_report(spark, base, max_days: int = 14) -> DataFrame:
+    return quality.late_upload_report(_t(spark, base, "timesheet_uploads"), max_days)
+
+
+def duplicate_shift_report(spark, base) -> DataFrame:
+    return quality.duplicate_shift_report(_t(spark, base, "shifts"))
+
+
+def unknown_agency_shifts(spark, base) -> DataFrame:
+    return quality.unknown_agency_shifts(*_t(spark, base, "shifts", "agencies"))
+
+
+def wage_table_audit(spark, base) -> DataFrame:
+    return quality.wage_table_audit(_t(spark, base, "wage_rates"))
+
+
+def wage_coverage(spark, base) -> DataFrame:
+    return quality.wage_coverage(*_t(spark, base, "workers", "wage_rates", "shifts", "agencies", "agency_markups"))
+
+
+def report_domains(spark, base) -> DataFrame:
+    return quality.report_domains(_t(spark, base, "shifts"))
+
+
+def worker_roster(spark, base) -> DataFrame:
+    return listings.worker_roster(_t(spark, base, "workers"))
+
+
+def agency_markup_history(spark, base) -> DataFrame:
+    return listings.agency_markup_history(*_t(spark, base, "agencies", "agency_markups"))
+
+
+def wage_rate_listing(spark, base, agency=None, show_all: bool = False) -> DataFrame:
+    return listings.wage_rate_listing(*_t(spark, base, "wage_rates", "shifts", "workers"), agency=agency,
+                                      show_all=show_all)
+
+
+def approx_distinct_workers(spark, base) -> DataFrame:
+    return approx.approx_distinct_workers(_t(spark, base, "shifts"))
+
+
+def approx_paid_hours_quantiles(spark, base) -> DataFrame:
+    return approx.approx_paid_hours_quantiles(_t(spark, base, "shifts"))
+
+
+# --- change plans ------------------------------------------------------------
+
+def change_wage_rates(spark, base) -> DataFrame:
+    return changes.change_wage_rates(*_t(spark, base, "wage_rates", "rate_changes"))
+
+
+def change_markups(spark, base) -> DataFrame:
+    return changes.change_markups(*_t(spark, base, "agency_markups", "agencies", "markup_changes"))
+
+
+def change_workers(spark, base) -> DataFrame:
+    return changes.change_workers(*_t(spark, base, "workers", "worker_changes"))
+
+
+def correct_entries(spark, base) -> DataFrame:
+    corrected, _rejected = changes.correct_entries(*_t(spark, base, "shifts", "entry_corrections"))
+    return corrected
+
+
+def purge_records(spark, base, worker_ids=None) -> DataFrame:
+    s, w, r = _t(spark, base, "shifts", "workers", "wage_rates")
+    return changes.purge_records(s, w, r, worker_ids)
+
+
+def activate_agency_workers(spark, base, agency: str = "Northgate", limit: int = 10) -> DataFrame:
+    return changes.activate_agency_workers(*_t(spark, base, "workers", "wage_rates"), agency=agency, limit=limit)
+
+
+def dedupe_wage_rates(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reconcile.dedupe_wage_rates(_t(spark, base, "wage_rates"), as_of)
+
+
+def rule_impact_report(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reconcile.rule_impact_report(*_t(spark, base, "shifts", "wage_rates"), as_of=as_of)
+
+
+def upsert_wage_rates(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    req, s, r, a, m = _t(spark, base, "wage_requests", "shifts", "wage_rates", "agencies", "agency_markups")
+    return reconcile.plan_rate_upserts(req, s, r, a, m, as_of)
+
+
+def onboard_workers(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    req, w, s, r, a, m = _t(spark, base, "wage_requests", "workers", "shifts", "wage_rates", "agencies",
+                            "agency_markups")
+    report, _new_workers, _plan = reconcile.plan_onboarding(req, w, s, r, a, m, as_of)
+    return report
+
+
+def wage_rate_backfill(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reconcile.plan_backfill(*_t(spark, base, "shifts", "workers", "wage_rates", "agencies",
+                                       "agency_markups"), as_of=as_of)
+
+
+def wage_rate_repair(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reconcile.plan_repair(*_t(spark, base, "shifts", "wage_rates", "agencies", "agency_markups"),
+                                 as_of=as_of)
+
+
+def agency_period_rate_sync(spark, base) -> DataFrame:
+    return reconcile.plan_period_sync(*_t(spark, base, "shifts", "wage_rates", "agencies", "agency_markups"))
+
+
+def apply_change_plan(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Backs up wage_rates, applies the deduplication plan and writes the new
+    table to a new folder; returns the new table read back from it."""
+    from shiftwise.plans.apply import apply_dedupe_with_backup
+    rates_df = _t(spark, base, "wage_rates")
+    result = apply_dedupe_with_backup(spark, rates_df, out_dir or scratch_dir(spark, "apply-change-plan"), as_of)
+    return result["wage_rates"]
+
+
+def reconcile_until_stable(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
+                           max_rounds: int = 4) -> DataFrame:
+    from shiftwise.plans.apply import reconcile_until_stable as run
+    s, r, a, m = _t(spark, base, "shifts", "wage_rates", "agencies", "agency_markups")
+    return run(spark, s, r, a, m, out_dir or scratch_dir(spark, "reconcile"), as_of, max_rounds)
+
+
+# --- ingestion and files -------------------------------------------------------
+
+def ingest_timesheet_batch(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    u, s, w, r, a, m = _t(spark, base, "timesheet_uploads", "shifts", "workers", "wage_rates", "agencies",
+                          "agency_markups")
+    out = ingest.ingest_timesheet_batch(u, s, w, r, a, m, as_of)
+    return out["appended"].select("source_file", "row_no", *ingest.SHIFT_FIELDS)
+
+
+def ingest_timesheet_batch_lenient(spark, base) -> DataFrame:
+    return ingest.ingest_lenient(*_t(spark, base, "timesheet_uploads", "shifts"))
+
+
+def export_timesheets(spark, base, out_dir: str | None = None) -> DataFrame:
+    path = f"{out_dir or scratch_dir(spark, 'export')}/timesheets_csv"
+    return files.export_timesheets(_t(spark, base, "shifts"), path)
+
+
+def backup_snapshot(spark, base, stamp: str = "20251231_000000", out_dir: str | None = None) -> DataFrame:
+    s, w, r = _t(spark, base, "shifts", "workers", "wage_rates")
+    return files.snapshot_tables({"shifts": s, "workers": w, "wage_rates": r},
+                                 out_dir or scratch_dir(spark, "backup"), stamp)
