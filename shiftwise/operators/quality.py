@@ -39,11 +39,21 @@ def normalize_timesheets(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return uploads.select("source_file", "row_no", *[c.alias(n) for n, c in f.items()])
 
 
+def with_parsed_cells(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Adds each cell's parsed value once (_date, _in, _out, _lunch, _pos),
+    so the rule chain and the typed fields reuse them."""
+    return (uploads.withColumn("_date", P.parse_date("date"))
+                   .withColumn("_in", P.parse_time("time_in"))
+                   .withColumn("_out", P.parse_time("time_out"))
+                   .withColumn("_lunch", P.parse_lunch("lunch_minutes", rules.default_lunch))
+                   .withColumn("_pos", P.normalize_position("position")))
+
+
 def validation_rule(rules: Rules = DEFAULT_RULES, check_position: bool = True) -> Column:
-    """The first rule the row breaks, or null. Order: blank required cells
-    (in column order), date, time in, time out, position, lunch, length."""
-    lunch = P.parse_lunch("lunch_minutes", rules.default_lunch)
-    tin, tout = P.parse_time("time_in"), P.parse_time("time_out")
+    """The first rule the row breaks, or null, over the columns added by
+    ``with_parsed_cells``. Order: blank required cells (in column order),
+    date, time in, time out, position, lunch, length."""
+    lunch, tin, tout = F.col("_lunch"), F.col("_in"), F.col("_out")
     span = T.span_minutes(tin, tout)
     span = F.when(span == 0, F.lit(T.MINUTES_PER_DAY)).otherwise(span)
     valid_positions = list(rules.standard_rates)
@@ -51,11 +61,11 @@ def validation_rule(rules: Rules = DEFAULT_RULES, check_position: bool = True) -
     for c in REQUIRED_CELLS:
         cond, name = P.is_blank(c), F.lit(f"missing_{c}")
         rule = F.when(cond, name) if rule is None else rule.when(cond, name)
-    rule = (rule.when(P.parse_date("date").isNull(), F.lit("bad_date"))
+    rule = (rule.when(F.col("_date").isNull(), F.lit("bad_date"))
                 .when(tin.isNull(), F.lit("bad_time_in"))
                 .when(tout.isNull(), F.lit("bad_time_out")))
     if check_position:
-        rule = rule.when(~P.normalize_position("position").isin(valid_positions), F.lit("bad_position"))
+        rule = rule.when(~F.col("_pos").isin(valid_positions), F.lit("bad_position"))
     return (rule.when(lunch.isNull() | (lunch < 0) | (lunch > rules.max_lunch), F.lit("bad_lunch"))
                 .when(span < rules.min_shift_minutes, F.lit("too_short")))
 
@@ -79,7 +89,15 @@ def rule_message(rule: Column) -> Column:
 
 
 def with_rule(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return uploads.withColumn("rule", validation_rule(rules))
+    """Upload rows with parsed cells and their first broken rule."""
+    return with_parsed_cells(uploads, rules).withColumn("rule", validation_rule(rules))
+
+
+def parsed_fields() -> dict[str, Column]:
+    """Typed shift fields from the columns added by ``with_parsed_cells``."""
+    return {"worker_id": P.strip("worker_id"), "date": F.col("_date"), "in_minute": F.col("_in"),
+            "out_minute": F.col("_out"), "lunch_minutes": F.col("_lunch"), "agency": F.col("agency"),
+            "position": F.col("_pos")}
 
 
 def validate_timesheets(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -212,6 +230,5 @@ def report_domains(shifts: DataFrame) -> DataFrame:
 def typed_uploads_for_stream(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Typed fields, first broken rule and paid minutes of upload rows."""
     u = with_rule(distinct_upload_rows(uploads), rules)
-    f = normalized_fields(rules)
-    typed = u.select("source_file", "row_no", "received_at", "rule", *[c.alias(n) for n, c in f.items()])
+    typed = u.select("source_file", "row_no", "received_at", "rule", *[c.alias(n) for n, c in parsed_fields().items()])
     return typed.withColumn("paid_minutes", T.paid_minutes(rules=rules))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from shiftwise.functions import parsing as P
-from shiftwise.operators.quality import distinct_upload_rows, normalized_fields, upload_order, with_rule
+from shiftwise.operators.quality import distinct_upload_rows, parsed_fields, upload_order, with_rule
 from shiftwise.operators.workers import register_workers
 from shiftwise.plans.changes import with_new_ids
 from shiftwise.plans.reconcile import plan_rate_upserts
@@ -28,8 +28,7 @@ SHIFT_FIELDS = ["worker_id", "date", "in_minute", "out_minute", "lunch_minutes",
 def typed_uploads(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Upload rows with their first broken rule and the typed shift fields."""
     u = with_rule(distinct_upload_rows(uploads), rules)
-    f = normalized_fields(rules)
-    return u.select("source_file", "row_no", "received_at", "rule", *[c.alias(n) for n, c in f.items()])
+    return u.select("source_file", "row_no", "received_at", "rule", *[c.alias(n) for n, c in parsed_fields().items()])
 
 
 def _first_per_key(rows: DataFrame) -> DataFrame:
