@@ -11,9 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.operators import costs, hours, rates, weekly, workers
+from shiftwise.operators import approx, costs, hours, listings, quality, rates, weekly, workers
+from shiftwise.plans import changes, ingest, reconcile
 from shiftwise.rules import DEFAULT_AS_OF
-from shiftwise.sources.tables import load_table
+from shiftwise.session import scratch_dir
+from shiftwise.sources import files
+from shiftwise.sources.tables import STORED_TABLES, counts_with_total, load_table, table_row_counts
+from shiftwise.sources.tables import load_tables as _load_all
 
 
 def _t(spark: SparkSession, base: str, *names: str):
@@ -207,12 +211,6 @@ def unregistered_worker_shifts(spark, base) -> DataFrame:
 
 # --- quality, listings, approximate ----------------------------------------
 
-from shiftwise.operators import approx, listings, quality  # noqa: E402
-from shiftwise.plans import changes, ingest, reconcile  # noqa: E402
-from shiftwise.session import scratch_dir  # noqa: E402
-from shiftwise.sources import files  # noqa: E402
-from shiftwise.sources.tables import STORED_TABLES, counts_with_total, load_tables as _load_all, \
-    table_row_counts  # noqa: E402
 
 
 def load_tables(spark, base) -> DataFrame:

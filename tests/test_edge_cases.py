@@ -148,7 +148,10 @@ def test_periods_across_chunks_match_single_chunk(spark):
     from shiftwise.functions.distribute import number_kept_runs
     agencies = ["A", "A", "B", None, "B", "A", "", "A", "C", "C"]
     s = shifts_df(spark, [(i + 1, "w", D(2024, 5, 1 + i // 4), 0, 60, 0, a, None) for i, a in enumerate(agencies)])
-    keep = lambda v: v.isNotNull() & (v != "")
+
+    def keep(v):
+        return v.isNotNull() & (v != "")
+
     small = {r["entry_id"]: r["n"] for r in number_kept_runs(s, "worker_id", "date", "entry_id", "agency", keep,
                                                               "n", chunk_rows=2).collect()}
     big = {r["entry_id"]: r["n"] for r in number_kept_runs(s, "worker_id", "date", "entry_id", "agency", keep,
