@@ -35,7 +35,7 @@ def strip(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for null or a cell that is empty after stripping white space."""
     x = _col(c)
-    return x.isNull() | (strip(x) == F.lit(""))
+    return x.isNull() | x.rlike(rf"^{_WS}*$")
 
 
 def normalize_position(c: Column | str) -> Column:
@@ -48,18 +48,18 @@ def parse_date(c: Column | str) -> Column:
     The cell is matched as it is, so surrounding blanks make it invalid.
     """
     x = _col(c)
+    # After the pattern check the parts are plain digits, so a split is enough.
+    ymd_parts = F.split(x, "-")
     ymd = F.when(x.rlike(YMD_PATTERN), F.try_to_date(F.format_string(
-        "%04d-%02d-%02d",
-        F.regexp_extract(x, YMD_PATTERN, 1).cast("int"),
-        F.regexp_extract(x, YMD_PATTERN, 2).cast("int"),
-        F.regexp_extract(x, YMD_PATTERN, 3).cast("int")), "yyyy-MM-dd"))
-    yy = F.regexp_extract(x, MDY_PATTERN, 3).cast("int")
+        "%04d-%02d-%02d", ymd_parts.getItem(0).cast("int"), ymd_parts.getItem(1).cast("int"),
+        ymd_parts.getItem(2).cast("int")), "yyyy-MM-dd"))
+    mdy_parts = F.split(x, "/")
+    yy = mdy_parts.getItem(2).cast("int")
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     mdy = F.when(x.rlike(MDY_PATTERN), F.try_to_date(F.format_string(
-        "%04d-%02d-%02d", year,
-        F.regexp_extract(x, MDY_PATTERN, 1).cast("int"),
-        F.regexp_extract(x, MDY_PATTERN, 2).cast("int")), "yyyy-MM-dd"))
-    return F.coalesce(ymd, mdy)
+        "%04d-%02d-%02d", year, mdy_parts.getItem(0).cast("int"), mdy_parts.getItem(1).cast("int")),
+        "yyyy-MM-dd"))
+    return F.when(x.rlike(YMD_PATTERN), ymd).otherwise(mdy)
 
 
 def parse_time(c: Column | str) -> Column:
