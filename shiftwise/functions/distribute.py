@@ -40,13 +40,20 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Adds a 1-based rank over the whole table in ``order`` (a total order).
 
-    The table is range-partitioned on the order, each partition numbers its
+    The table is range-partitioned on the order and checkpointed to the
+    shared checkpoint folder, so the row counts per partition and the rows
+    themselves come from one materialization (range bounds are sampled, and
+    two evaluations could draw different bounds). Each partition numbers its
     rows, and a running count of the earlier partitions (one row per
     partition) is added. No step gathers the table into one task.
     """
+    from shiftwise.session import checkpoint_dir
+
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

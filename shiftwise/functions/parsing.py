@@ -17,7 +17,7 @@ _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
 YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_BODY = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 # Two-digit years below this pivot are 20YY, the rest 19YY.
 CENTURY_PIVOT = 69
@@ -46,41 +46,44 @@ def parse_date(c: Column | str) -> Column:
     """A real date written as Y-M-D (4-digit year) or M/D/YY, else null.
 
     The cell is matched as it is, so surrounding blanks make it invalid.
+    The strict parser rejects impossible dates. It reads two-digit years as
+    20YY, so years from the pivot on move back a century (19YY); the leap
+    years of both centuries coincide, so no date becomes impossible.
     """
     x = _col(c)
-    # After the pattern check the parts are plain digits, so a split is enough.
-    ymd_parts = F.split(x, "-")
-    ymd = F.when(x.rlike(YMD_PATTERN), F.try_to_date(F.format_string(
-        "%04d-%02d-%02d", ymd_parts.getItem(0).cast("int"), ymd_parts.getItem(1).cast("int"),
-        ymd_parts.getItem(2).cast("int")), "yyyy-MM-dd"))
-    mdy_parts = F.split(x, "/")
-    yy = mdy_parts.getItem(2).cast("int")
-    year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
-    mdy = F.when(x.rlike(MDY_PATTERN), F.try_to_date(F.format_string(
-        "%04d-%02d-%02d", year, mdy_parts.getItem(0).cast("int"), mdy_parts.getItem(1).cast("int")),
-        "yyyy-MM-dd"))
+    ymd = F.when(x.rlike(YMD_PATTERN) & ~x.startswith("0000"), F.try_to_date(x, "yyyy-M-d"))
+    yy = F.substring_index(x, "/", -1).cast("int")
+    back = F.when(yy >= CENTURY_PIVOT, F.lit(-1200)).otherwise(F.lit(0))
+    mdy = F.when(x.rlike(MDY_PATTERN), F.add_months(F.try_to_date(x, "M/d/yy"), back))
     return F.when(x.rlike(YMD_PATTERN), ymd).otherwise(mdy)
 
 
 def parse_time(c: Column | str) -> Column:
     """Minutes since midnight of an H:MM or HH:MM cell, else null."""
     x = _col(c)
-    parts = F.split(x, ":")
     return F.when(x.rlike(TIME_PATTERN),
-                  (parts.getItem(0).cast("int") * 60 + parts.getItem(1).cast("int")).cast("int"))
+                  (F.substring_index(x, ":", 1).cast("int") * 60
+                   + F.substring_index(x, ":", -1).cast("int")).cast("int"))
+
+
+def _number_text(c: Column | str) -> Column:
+    """The number inside a cell with optional surrounding white space,
+    '' when the cell is not a number."""
+    return F.regexp_extract(_col(c), rf"^{_WS}*({NUMBER_BODY}){_WS}*$", 1)
 
 
 def parse_lunch(c: Column | str, default: int = 30) -> Column:
     """Lunch minutes: the default when blank, else the number truncated
     toward zero (30.5 gives 30); null when the cell is not a number."""
-    x = strip(c)
-    number = F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double"))
-    truncated = F.when(number.isNotNull() & (F.abs(number) < F.lit(2.0e9)),
+    text = _number_text(c)
+    number = F.when(text != "", text.try_cast("double"))
+    truncated = F.when(F.abs(number) < F.lit(2.0e9),
                        F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("int"))
-    return F.when(_col(c).isNull() | (x == F.lit("")), F.lit(default)).otherwise(truncated)
+    return F.when(is_blank(c), F.lit(default)).otherwise(truncated)
 
 
 def parse_decimal(c: Column | str, type_name: str) -> Column:
-    """A stripped number cell cast to a decimal type, else null."""
-    x = strip(c)
-    return F.when(x.rlike(NUMBER_PATTERN), x.try_cast(type_name))
+    """A number cell (surrounding white space allowed) cast to a decimal
+    type, else null."""
+    text = _number_text(c)
+    return F.when(text != "", text.try_cast(type_name))
