@@ -64,3 +64,17 @@ def reconcile_until_stable(spark: SparkSession, shifts: DataFrame, wage_rates: D
             break
     return spark.createDataFrame(log, "round int, repair_changes bigint, sync_changes bigint, rows_after bigint, "
                                       "stable boolean")
+
+
+def write_ingest(result: dict, shifts: DataFrame, workers: DataFrame, wage_rates: DataFrame,
+                 out_dir: str) -> dict:
+    """Writes the tables after an ingest to new folders under ``out_dir``:
+    workers and rates first, shifts last, so a retry after a failure still
+    sees the same shifts as new. Returns the new tables read back."""
+    from shiftwise.plans.ingest import SHIFT_FIELDS
+    new_workers = write_table(workers.unionByName(result["new_workers"]), f"{out_dir}/workers")
+    new_rates = write_table(apply_rate_plan(wage_rates, result["rate_plan"].filter(F.col("action") != "error")),
+                            f"{out_dir}/wage_rates")
+    appended = result["appended"].select("entry_id", *SHIFT_FIELDS)
+    new_shifts = write_table(shifts.unionByName(appended), f"{out_dir}/shifts")
+    return {"shifts": new_shifts, "workers": new_workers, "wage_rates": new_rates}
