@@ -355,7 +355,7 @@ def apply_change_plan(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str
 
 
 def reconcile_until_stable(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
-                           max_rounds: int = 4) -> DataFrame:
+                           max_rounds: int = 3) -> DataFrame:
     from shiftwise.plans.apply import reconcile_until_stable as run
     s, r, a, m = _t(spark, base, "shifts", "wage_rates", "agencies", "agency_markups")
     return run(spark, s, r, a, m, out_dir or scratch_dir(spark, "reconcile"), as_of, max_rounds)

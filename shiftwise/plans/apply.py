@@ -35,31 +35,32 @@ def apply_dedupe_with_backup(spark: SparkSession, wage_rates: DataFrame, out_dir
     return {"wage_rates": new, "manifest": manifest, "counts": counts}
 
 
-def _content(df: DataFrame) -> DataFrame:
-    """Rate rows without their ids, for comparing table states."""
-    return df.select(*[c for c in RATE_COLS if c != "rate_id"])
-
-
 def reconcile_until_stable(spark: SparkSession, shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame,
                            agency_markups: DataFrame, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                           max_rounds: int = 4, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rounds of repair then period sync, each plan applied and written,
-    until a round leaves the table's content unchanged or ``max_rounds`` is
-    reached. Returns one row per round: changes planned by each step, rows
-    after the round, and whether the table was stable."""
+                           max_rounds: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rounds of repair then agency-period sync, each plan written once and
+    applied to a new folder, until a round plans no change or ``max_rounds``
+    is reached. Returns one row per round: changes planned by each step,
+    rows after the round, and whether the round planned no change.
+
+    Agency periods depend only on the shifts, so they are written once and
+    reused by every round; each round's tables are read back from disk,
+    which keeps the lineage short."""
+    from shiftwise.operators.workers import agency_periods
+    periods = write_table(agency_periods(shifts), f"{out_dir}/periods")
     current = wage_rates
     log = []
     for rnd in range(1, max_rounds + 1):
-        repair = plan_repair(shifts, current, agencies, agency_markups, as_of, rules)
+        repair = write_table(plan_repair(shifts, current, agencies, agency_markups, as_of, rules),
+                             f"{out_dir}/round{rnd}/repair_plan")
         n_repair = changes_in(repair).count()
-        after_repair = write_table(apply_rate_plan(current, repair), f"{out_dir}/round{rnd}_repair")
-        sync = plan_period_sync(shifts, after_repair, agencies, agency_markups, rules)
+        after_repair = write_table(apply_rate_plan(current, repair), f"{out_dir}/round{rnd}/after_repair")
+        sync = write_table(plan_period_sync(shifts, after_repair, agencies, agency_markups, rules, periods),
+                           f"{out_dir}/round{rnd}/sync_plan")
         n_sync = changes_in(sync).count()
-        after_sync = write_table(apply_rate_plan(after_repair, sync), f"{out_dir}/round{rnd}_sync")
-        stable = (_content(after_sync).exceptAll(_content(current)).isEmpty()
-                  and _content(current).exceptAll(_content(after_sync)).isEmpty())
-        log.append((rnd, n_repair, n_sync, after_sync.count(), stable))
-        current = after_sync
+        current = write_table(apply_rate_plan(after_repair, sync), f"{out_dir}/round{rnd}/wage_rates")
+        stable = n_repair == 0 and n_sync == 0
+        log.append((rnd, n_repair, n_sync, current.count(), stable))
         if stable:
             break
     return spark.createDataFrame(log, "round int, repair_changes bigint, sync_changes bigint, rows_after bigint, "

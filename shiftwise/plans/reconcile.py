@@ -233,7 +233,7 @@ def plan_repair(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame, a
 # --- type-2 history per agency period -----------------------------------------
 
 def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame, agency_markups: DataFrame,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+                     rules: Rules = DEFAULT_RULES, periods: DataFrame | None = None) -> DataFrame:
     """One rate per agency period, dated at the period start, at the markup
     in force then. A period first takes the highest-id rate already dated at
     its start at that agency; remaining periods and rates of the same
@@ -241,7 +241,9 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
     agency, else the default; overrides are kept. Extra periods insert,
     extra rates at a worked agency stay, rates at agencies never worked are
     deleted. Workers without periods are left alone."""
-    periods = agency_periods(shifts).select("worker_id", "agency", "start_date")
+    if periods is None:
+        periods = agency_periods(shifts)
+    periods = periods.select("worker_id", "agency", "start_date")
     workers_with = periods.select("worker_id").distinct()
     rates = wage_rates.join(workers_with, "worker_id", "left_semi").join(
         flag_rate_overrides(wage_rates), "rate_id")
