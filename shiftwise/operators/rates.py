@@ -62,10 +62,12 @@ def markup_as_of(df: DataFrame, agencies: DataFrame, agency_markups: DataFrame,
 
 
 def wage_as_of(df: DataFrame, wage_rates: DataFrame, rules: Rules = DEFAULT_RULES,
-               worker_col: str = "worker_id", date_col: str = "date") -> DataFrame:
+               worker_col: str = "worker_id", date_col: str = "date", role_col: str | None = None) -> DataFrame:
     """Adds ``base_rate`` and ``rate_source``: the worker's rate in force on
     the date, whatever its agency ('matched'); the fallback rate when that
     rate has no amount ('null_rate') or none is in force ('no_rate').
+    With ``role_col`` (for example "position") the fallback is the standard
+    rate of that column's role when it has one.
 
     Broadcast when the interval table is small; otherwise a shuffle join on
     the worker, where adaptive execution splits a worker holding many shifts.
@@ -78,6 +80,8 @@ def wage_as_of(df: DataFrame, wage_rates: DataFrame, rules: Rules = DEFAULT_RULE
     cond = (F.col(worker_col) == F.col("_r_worker")) & in_interval(
         F.col(date_col), F.col("_r_from"), F.col("_r_to"))
     fallback = F.lit(str(rules.fallback_rate)).cast("decimal(8,2)")
+    if role_col is not None:
+        fallback = F.coalesce(standard_rate(normalize_position(role_col), rules), fallback)
     return (df.join(intervals, cond, "left")
               .withColumn("base_rate", F.coalesce(F.col("_r_rate"), fallback).cast("decimal(8,2)"))
               .withColumn("rate_source",

@@ -16,14 +16,19 @@ from shiftwise.functions.distribute import global_rank
 from shiftwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 
 
-def _worker_weeks(shifts: DataFrame, rules: Rules) -> DataFrame:
-    """(worker_id, week_start, week, minutes, agencies array) per worker-week."""
+def _worker_weeks(shifts: DataFrame, rules: Rules, week_key: str = "start") -> DataFrame:
+    """(worker_id, week_start, week, minutes, agencies array) per worker-week.
+
+    ``week_key="number"`` groups by the bare ISO week number instead, so the
+    same week number of different years merges (``week_start`` is then the
+    earliest Monday of the group)."""
     df = shifts.select("worker_id", "agency", T.week_start("date").alias("week_start"),
-                       T.paid_minutes(rules=rules).alias("m"))
-    return (df.groupBy("worker_id", "week_start")
-              .agg(F.sum("m").alias("minutes"),
-                   F.array_sort(F.collect_set("agency")).alias("agency_set"))
-              .withColumn("week", T.iso_week("week_start")))
+                       T.iso_week("date").alias("_wk"), T.paid_minutes(rules=rules).alias("m"))
+    aggs = [F.sum("m").alias("minutes"), F.array_sort(F.collect_set("agency")).alias("agency_set")]
+    if week_key == "number":
+        return (df.groupBy("worker_id", F.col("_wk").alias("week"))
+                  .agg(F.min("week_start").alias("week_start"), *aggs))
+    return df.groupBy("worker_id", "week_start").agg(*aggs).withColumn("week", T.iso_week("week_start"))
 
 
 def _summary_columns(rules: Rules):
@@ -36,11 +41,12 @@ def _summary_columns(rules: Rules):
     )
 
 
-def weekly_summary(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def weekly_summary(shifts: DataFrame, rules: Rules = DEFAULT_RULES, week_key: str = "start") -> DataFrame:
     """Hours per worker-week with the agencies worked (sorted, joined by
-    ', '), remaining hours to the cap and the overtime alert."""
+    ', '), remaining hours to the cap and the overtime alert. Weeks are keyed
+    by their Monday; ``week_key="number"`` keys them by ISO week number."""
     c = _summary_columns(rules)
-    return _worker_weeks(shifts, rules).select(
+    return _worker_weeks(shifts, rules, week_key).select(
         "worker_id", "week_start", "week", c["total_hours"].alias("total_hours"),
         c["agencies"].alias("agencies"), c["agencies_worked"].alias("agencies_worked"),
         c["remaining_hours"].alias("remaining_hours"), c["alert"].alias("alert"))
@@ -111,10 +117,12 @@ def weekly_dashboard(shifts: DataFrame, workers: DataFrame, as_of: dt.date = DEF
 
 def filter_weekly(shifts: DataFrame, workers: DataFrame, week: dt.date | None = None,
                   agency: str | None = None, worker: str | None = None,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, match: str = "exact") -> DataFrame:
     """The active workers' summary for one week (default: the latest),
     optionally only rows whose agency set holds ``agency`` exactly and only
-    ``worker``. A kept row keeps its hours from all agencies."""
+    ``worker``. A kept row keeps its hours from all agencies.
+    ``match="regex"`` instead searches the joined agency names with
+    ``agency`` as a regular expression, so 'Acme' also keeps 'Acme West'."""
     active = active_worker_shifts(shifts, workers)
     if week is not None:
         monday = F.lit(week).cast("date")
@@ -124,7 +132,9 @@ def filter_weekly(shifts: DataFrame, workers: DataFrame, week: dt.date | None =
     if worker is not None:
         chosen = chosen.filter(F.col("worker_id") == F.lit(worker))
     weeks = _worker_weeks(chosen, rules)
-    if agency is not None:
+    if agency is not None and match == "regex":
+        weeks = weeks.filter(F.array_join(F.col("agency_set"), ", ").rlike(agency))
+    elif agency is not None:
         weeks = weeks.filter(F.array_contains(F.col("agency_set"), F.lit(agency)))
     c = _summary_columns(rules)
     return weeks.select("worker_id", "week_start", c["total_hours"].alias("total_hours"),
@@ -190,15 +200,18 @@ def weekly_kpis(shifts: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RU
         T.hours(F.coalesce(F.col("ot"), F.lit(0))).alias("overtime_hours"))
 
 
-def ordered_weekly_report(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ordered_weekly_report(shifts: DataFrame, rules: Rules = DEFAULT_RULES, limit: int | None = None) -> DataFrame:
     """Worker-week rows ranked by remaining hours ascending, then worker id
-    ignoring case, then worker id, then week: the report's default order."""
+    ignoring case, then worker id, then week: the report's default order.
+    With ``limit``, only the first ``limit`` ranks (a top-N sample)."""
     ww = _worker_weeks(shifts, rules).select(
         "worker_id", "week_start", T.hours(F.col("minutes")).alias("total_hours"),
         T.hours(F.lit(rules.weekly_cap_minutes) - F.col("minutes")).alias("remaining_hours"),
         F.col("minutes"))
     ranked = global_rank(ww, [F.col("minutes").desc(), F.lower(F.col("worker_id")), F.col("worker_id"),
                               F.col("week_start")])
+    if limit is not None:
+        ranked = ranked.filter(F.col("rank") <= limit)
     return ranked.select("rank", "worker_id", "week_start", "total_hours", "remaining_hours")
 
 
@@ -218,18 +231,18 @@ def agency_weekly_overtime(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> D
                     F.col("workers_over_cap").cast("bigint").alias("workers_over_cap"))
 
 
-def worker_weekly_trend(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def worker_weekly_trend(shifts: DataFrame, rules: Rules = DEFAULT_RULES, week_key: str = "start") -> DataFrame:
     """Each worker's hours per week worked, numbered in time order. The
     window runs over the aggregated worker-weeks, at most one row per
     calendar week per worker, so a worker with many shifts stays small."""
-    ww = _worker_weeks(shifts, rules)
+    ww = _worker_weeks(shifts, rules, week_key)
     w = Window.partitionBy("worker_id").orderBy("week_start")
     return ww.select("worker_id", "week_start", F.row_number().over(w).cast("int").alias("week_no"),
                      T.hours(F.col("minutes")).alias("hours"))
 
 
-def overtime_weeks(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def overtime_weeks(shifts: DataFrame, rules: Rules = DEFAULT_RULES, week_key: str = "start") -> DataFrame:
     """Number of weeks each worker was paid strictly more than the cap."""
-    ww = _worker_weeks(shifts, rules)
+    ww = _worker_weeks(shifts, rules, week_key)
     return ww.groupBy("worker_id").agg(
         F.count_if(F.col("minutes") > rules.weekly_cap_minutes).cast("bigint").alias("overtime_weeks"))

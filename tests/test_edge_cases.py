@@ -179,3 +179,18 @@ def test_dedupe_prefers_complete_then_lowest_id(spark):
                          (7, "w", None, "general labor", "A", None, None)])
     out = {x["rate_id"]: x["action"] for x in dedupe_wage_rates(r, D(2025, 12, 31)).collect()}
     assert out == {3: "keep", 5: "delete", 7: "delete"}
+
+
+def test_opt_in_legacy_behaviours(spark):
+    s = shifts_df(spark, [(1, "y", D(2024, 1, 2), hm("08:00"), hm("16:30"), 30, "Acme West", None),
+                          (2, "y", D(2024, 12, 31), hm("08:00"), hm("16:30"), 30, "Acme West", None)])
+    by_number = weekly.weekly_summary(s, week_key="number").collect()
+    assert [(r["week"], r["total_hours"]) for r in by_number] == [(1, 16.0)]
+    w = spark.createDataFrame([("y", None, True)], "worker_id string, name string, is_active boolean")
+    exact = weekly.filter_weekly(s, w, week=D(2024, 12, 30), agency="Acme").count()
+    regex = weekly.filter_weekly(s, w, week=D(2024, 12, 30), agency="Acme", match="regex").count()
+    assert (exact, regex) == (0, 1)
+    s2 = shifts_df(spark, [(1, "z", D(2024, 1, 2), 0, 60, 0, "A", "Forklift Driver")])
+    r = rates_df(spark, [])
+    assert rates.wage_as_of(s2, r, role_col="position").collect()[0]["base_rate"] == Decimal("18.00")
+    assert rates.wage_as_of(s2, r).collect()[0]["base_rate"] == Decimal("16.00")
