@@ -25,9 +25,11 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_query_matches_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for f in glob.glob(os.path.join(base, "*.parquet")):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
