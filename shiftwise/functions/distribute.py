@@ -112,3 +112,33 @@ def number_kept_runs(df: DataFrame, key: str, date_col: str, id_col: str, value_
     run_no = F.when(F.coalesce(keep(F.col(value_col)), F.lit(False)),
                     F.col("_off") + F.col("_fs") + F.col("_cum"))
     return x.withColumn(out_col, run_no).drop("_bucket", "_prev", "_ks", "_cum", "_fs", "_off")
+
+
+def _month_index(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def as_of_join(left: DataFrame, intervals: DataFrame, left_key: str, right_key: str, date_col: str,
+               from_col: str, to_col: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left join of rows to the interval [from, to) of the same key holding
+    their date. Intervals of one key must not overlap, so a row finds at
+    most one and the row count never changes.
+
+    Small interval tables (checked by row count) are broadcast. Larger ones
+    are joined on (key, month): each interval is repeated for every month it
+    covers (open intervals up to the last month of the left side), so the
+    rows of one very large key are spread over its months instead of landing
+    in one task; adaptive execution can split those further.
+    """
+    cond = (F.col(left_key) == F.col(right_key)) & in_interval(F.col(date_col), F.col(from_col), F.col(to_col))
+    if intervals.limit(max_rows + 1).count() <= max_rows:
+        return left.join(F.broadcast(intervals), cond, "left")
+    last = left.agg(F.max(F.col(date_col)).alias("_last_date"))
+    iv = intervals.filter(F.col(to_col).isNull() | (F.col(to_col) > F.col(from_col)))
+    end = F.coalesce(F.date_sub(F.col(to_col), 1), F.greatest(F.col("_last_date"), F.col(from_col)))
+    iv = (iv.crossJoin(F.broadcast(last))
+            .withColumn("_bucket", F.explode(F.sequence(_month_index(F.col(from_col)), _month_index(end))))
+            .drop("_last_date"))
+    bucketed = left.withColumn("_left_bucket", _month_index(F.col(date_col)))
+    return (bucketed.join(iv, cond & (F.col("_left_bucket") == F.col("_bucket")), "left")
+                    .drop("_left_bucket", "_bucket"))

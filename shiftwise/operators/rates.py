@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shiftwise.functions.distribute import broadcast_if_small, in_interval, validity_intervals
+from shiftwise.functions.distribute import BROADCAST_MAX_ROWS, as_of_join, broadcast_if_small, validity_intervals
 from shiftwise.functions.parsing import normalize_position, strip
 from shiftwise.rules import DEFAULT_RULES, Rules
 
@@ -45,44 +45,44 @@ def named_markup_intervals(agencies: DataFrame, agency_markups: DataFrame) -> Da
 
 
 def markup_as_of(df: DataFrame, agencies: DataFrame, agency_markups: DataFrame,
-                 agency_col: str = "agency", date_col: str = "date") -> DataFrame:
+                 agency_col: str = "agency", date_col: str = "date",
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Adds ``markup``: the markup in force on the date for the agency whose
     name equals the row's agency exactly; 0 when none applies.
 
     The markup dimension is small and fixed in size, so it is broadcast after
     a row-count check and the shifts are never shuffled for this join.
     """
-    intervals = broadcast_if_small(named_markup_intervals(agencies, agency_markups))
-    cond = (F.col(agency_col) == F.col("_agency_name")) & in_interval(
-        F.col(date_col), F.col("_m_from"), F.col("_m_to"))
-    return (df.join(intervals, cond, "left")
+    intervals = named_markup_intervals(agencies, agency_markups)
+    return (as_of_join(df, intervals, agency_col, "_agency_name", date_col, "_m_from", "_m_to",
+                       max_broadcast_rows)
               .withColumn("markup", F.coalesce(F.col("_markup"), F.lit("0").cast("decimal(6,4)"))
                           .cast("decimal(6,4)"))
               .drop("_agency_name", "_markup", "_m_from", "_m_to"))
 
 
 def wage_as_of(df: DataFrame, wage_rates: DataFrame, rules: Rules = DEFAULT_RULES,
-               worker_col: str = "worker_id", date_col: str = "date", role_col: str | None = None) -> DataFrame:
+               worker_col: str = "worker_id", date_col: str = "date", role_col: str | None = None,
+               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Adds ``base_rate`` and ``rate_source``: the worker's rate in force on
     the date, whatever its agency ('matched'); the fallback rate when that
     rate has no amount ('null_rate') or none is in force ('no_rate').
     With ``role_col`` (for example "position") the fallback is the standard
     rate of that column's role when it has one.
 
-    Broadcast when the interval table is small; otherwise a shuffle join on
-    the worker, where adaptive execution splits a worker holding many shifts.
+    Broadcast when the interval table is small; otherwise joined on
+    (worker, month), which spreads a worker holding many shifts over the
+    months of its history.
     """
-    intervals = broadcast_if_small(
-        wage_rate_intervals(wage_rates).select(
-            F.col("worker_id").alias("_r_worker"), F.col("base_rate").alias("_r_rate"),
-            F.col("valid_from").alias("_r_from"), F.col("valid_to").alias("_r_to"),
-            F.lit(True).alias("_r_hit")))
-    cond = (F.col(worker_col) == F.col("_r_worker")) & in_interval(
-        F.col(date_col), F.col("_r_from"), F.col("_r_to"))
+    intervals = wage_rate_intervals(wage_rates).select(
+        F.col("worker_id").alias("_r_worker"), F.col("base_rate").alias("_r_rate"),
+        F.col("valid_from").alias("_r_from"), F.col("valid_to").alias("_r_to"),
+        F.lit(True).alias("_r_hit"))
     fallback = F.lit(str(rules.fallback_rate)).cast("decimal(8,2)")
     if role_col is not None:
         fallback = F.coalesce(standard_rate(normalize_position(role_col), rules), fallback)
-    return (df.join(intervals, cond, "left")
+    joined = as_of_join(df, intervals, worker_col, "_r_worker", date_col, "_r_from", "_r_to", max_broadcast_rows)
+    return (joined
               .withColumn("base_rate", F.coalesce(F.col("_r_rate"), fallback).cast("decimal(8,2)"))
               .withColumn("rate_source",
                           F.when(F.col("_r_hit").isNull(), F.lit("no_rate"))

@@ -38,3 +38,22 @@ def test_cost_plan_has_no_python_udf_or_nested_loop(spark):
     plan = agency_monthly_cost(s, r, a, m)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoopJoin" not in plan
+
+
+def test_bucketed_as_of_join_equals_broadcast(spark, data_dir):
+    import os
+
+    from shiftwise.operators.rates import markup_as_of, wage_as_of
+    from shiftwise.sources.tables import load_table
+    base = os.path.join(data_dir, "sf0.01")
+    s, r, a, m = (load_table(spark, base, t) for t in ["shifts", "wage_rates", "agencies", "agency_markups"])
+    s = s.select("entry_id", "worker_id", "agency", "date")
+    small = wage_as_of(s, r).select("entry_id", "base_rate", "rate_source")
+    big = wage_as_of(s, r, max_broadcast_rows=0).select("entry_id", "base_rate", "rate_source")
+    assert big.count() == s.count()
+    assert big.exceptAll(small).count() == 0 and small.exceptAll(big).count() == 0
+    ms = markup_as_of(s, a, m).select("entry_id", "markup")
+    mb = markup_as_of(s, a, m, max_broadcast_rows=0).select("entry_id", "markup")
+    assert mb.count() == s.count() and mb.exceptAll(ms).count() == 0
+    plan = wage_as_of(s, r, max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
+    assert "_left_bucket" in plan
