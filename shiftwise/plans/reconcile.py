@@ -253,7 +253,9 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
                           key + ["start_date"])
                     .groupBy(*key, "start_date").agg(F.max("rate_id").alias("rate_id")))
     rest_p = periods.join(exact.select(*key, "start_date"), key + ["start_date"], "left_anti")
-    rest_r = rates.select(*key, "rate_id", "effective_date").join(exact.select("rate_id"), "rate_id", "left_anti")
+    worked_keys = periods.select(*key).distinct()
+    rest_r = (rates.select(*key, "rate_id", "effective_date").join(worked_keys, key, "left_semi")
+                   .join(exact.select("rate_id"), "rate_id", "left_anti"))
     wp = Window.partitionBy(*key).orderBy("start_date")
     wr = Window.partitionBy(*key).orderBy(F.col("effective_date").asc_nulls_last(), "rate_id")
     rest_p = rest_p.withColumn("_n", F.row_number().over(wp))

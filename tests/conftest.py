@@ -8,7 +8,7 @@ from shiftwise.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
+    extra = {"spark.driver.memory": "4g"}
     if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
         extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="shiftwise-test-ckpt-")
     s = build_session("local[4]", "shiftwise-tests", shuffle_partitions=4, extra=extra)

@@ -1,6 +1,7 @@
 """Change plans and ingestion on small hand-built tables, odd rows included."""
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -158,3 +159,51 @@ def test_repair_applied_twice_plans_no_change(spark):
     assert by_id[3]["base_rate"] == Decimal("17.50")
     after = apply_rate_plan(rates, plan)
     assert changes_in(plan_repair(shifts, after, agencies, marks, D(2025, 12, 31))).count() == 0
+
+
+def _dims(spark):
+    agencies = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "agency_id bigint, name string")
+    marks = spark.createDataFrame([(1, 1, Decimal("0.25"), D(2020, 1, 1)), (2, 2, Decimal("0.30"), D(2020, 1, 1)),
+                                   (3, 1, Decimal("0.27"), D(2024, 3, 1))],
+                                  "markup_id bigint, agency_id bigint, markup decimal(6,4), effective_date date")
+    return agencies, marks
+
+
+def test_upsert_promotion_keeps_overrides(spark):
+    from shiftwise.plans.reconcile import plan_rate_upserts
+    agencies, marks = _dims(spark)
+    shifts = spark.createDataFrame([(1, "p", D(2024, 1, 5), 480, 960, 30, "A", None),
+                                    (2, "q", D(2024, 2, 5), 480, 960, 30, "A", None)], SHIFT_SCHEMA)
+    rates = _rates(spark, [(1, "p", Decimal("16.00"), "general labor", "A", Decimal("0.25"), D(2024, 1, 5)),
+                           (2, "q", Decimal("17.50"), "general labor", "A", Decimal("0.25"), D(2024, 2, 5))])
+    req = spark.createDataFrame(
+        [(1, " p ", "Forklift Driver", None, None, None, None, T0), (2, "q", "forklift driver", "", None, None, None, T0),
+         (3, "new", "welder", "A", None, None, None, T0), (4, "nobody", "general labor", None, None, None, None, T0)],
+        "request_id bigint, worker_id string, position string, agency string, name string, effective_date date, "
+        "base_rate_override decimal(8,2), requested_at timestamp_ntz")
+    plan = {r["worker_id"]: r for r in plan_rate_upserts(req, shifts, rates, agencies, marks, D(2025, 1, 1)).collect()}
+    assert (plan["p"]["action"], plan["p"]["rate_id"], plan["p"]["base_rate"]) == ("update", 1, Decimal("18.00"))
+    assert (plan["q"]["base_rate"], plan["q"]["role"]) == (Decimal("17.50"), "forklift driver")
+    assert plan["p"]["markup"] == Decimal("0.2700") and plan["p"]["effective_date"] == D(2024, 1, 5)
+    assert plan["new"]["action"] == "error" and "unknown_position" in plan["new"]["reasons"]
+    assert plan["nobody"]["action"] == "error" and "no_agency" in plan["nobody"]["reasons"]
+
+
+def test_period_sync_pairs_periods_with_rates(spark):
+    from shiftwise.plans.reconcile import plan_period_sync
+    agencies, marks = _dims(spark)
+    shifts = spark.createDataFrame([(1, "w", D(2024, 1, 1), 480, 960, 30, "A", None),
+                                    (2, "w", D(2024, 2, 1), 480, 960, 30, "B", None),
+                                    (3, "w", D(2024, 4, 1), 480, 960, 30, "A", None)], SHIFT_SCHEMA)
+    rates = _rates(spark, [(10, "w", Decimal("16.00"), "general labor", "A", Decimal("0.25"), D(2023, 6, 1)),
+                           (11, "w", Decimal("16.00"), "general labor", "C", Decimal("0.25"), D(2023, 6, 1))])
+    plan = plan_period_sync(shifts, rates, agencies, marks).collect()
+    got = sorted((p["action"], p["rate_id"], p["agency"], p["effective_date"], p["markup"]) for p in plan)
+    assert got == [("delete", 11, "C", D(2023, 6, 1), Decimal("0.2500")),
+                   ("insert", None, "A", D(2024, 4, 1), Decimal("0.2700")),
+                   ("insert", None, "B", D(2024, 2, 1), Decimal("0.3000")),
+                   ("update", 10, "A", D(2024, 1, 1), Decimal("0.2500"))]
+    from shiftwise.plans.apply import write_table
+    after = write_table(apply_rate_plan(rates, plan_period_sync(shifts, rates, agencies, marks)),
+                        os.path.join(tempfile.mkdtemp(prefix="sync-", dir=_ckpt(spark)), "rates"))
+    assert changes_in(plan_period_sync(shifts, after, agencies, marks)).count() == 0
