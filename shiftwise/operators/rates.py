@@ -8,10 +8,10 @@ every shift finds at most one row and the shift count never changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from shiftwise.functions.distribute import BROADCAST_MAX_ROWS, as_of_join, broadcast_if_small, validity_intervals
-from shiftwise.functions.parsing import normalize_position, strip
+from shiftwise.functions.parsing import normalize_position
 from shiftwise.rules import DEFAULT_RULES, Rules
 
 
@@ -145,17 +145,6 @@ def attach_positions(shifts: DataFrame, wage_rates: DataFrame, rules: Rules = DE
                           F.coalesce(F.col("_role"), F.lit(rules.default_position)).alias("position")))
 
 
-def current_markup_for(agencies: DataFrame, agency_markups: DataFrame, df: DataFrame,
-                       agency_col: str, date_col: str, out_col: str) -> DataFrame:
-    """Adds ``out_col`` with the markup in force at ``date_col`` (0 if none)."""
-    tmp = markup_as_of(df.withColumnRenamed("markup", "_keep_markup") if "markup" in df.columns else df,
-                       agencies, agency_markups, agency_col, date_col)
-    tmp = tmp.withColumnRenamed("markup", out_col)
-    if "_keep_markup" in tmp.columns:
-        tmp = tmp.withColumnRenamed("_keep_markup", "markup")
-    return tmp
-
-
 __all__ = ["markup_validity_intervals", "wage_rate_intervals", "markup_as_of", "wage_as_of",
            "bill_rates", "static_markups", "flag_rate_overrides", "attach_positions",
-           "standard_rate", "static_markup", "strip", "current_markup_for"]
+           "standard_rate", "static_markup"]

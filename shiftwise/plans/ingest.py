@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from shiftwise.functions import parsing as P
 from shiftwise.operators.quality import distinct_upload_rows, parsed_fields, upload_order, with_rule
 from shiftwise.operators.workers import register_workers
 from shiftwise.plans.changes import with_new_ids
@@ -108,4 +107,4 @@ def inserted_rows(uploads: DataFrame, fates: DataFrame, shifts: DataFrame, rules
 
 
 __all__ = ["typed_uploads", "accepted_new_shifts", "ingest_timesheet_batch", "ingest_lenient",
-           "quarantined_rows", "inserted_rows", "P"]
+           "quarantined_rows", "inserted_rows"]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shiftwise.functions import time as T
 
 REQUIRED_COLUMNS = ["worker_id", "date", "time_in", "time_out", "agency", "position"]
 OPTIONAL_COLUMNS = ["lunch_minutes"]
@@ -81,4 +80,4 @@ def snapshot_tables(tables: dict[str, DataFrame], path: str, stamp: str) -> Data
     return spark.createDataFrame(written, "table_name string, row_count bigint, stamp string")
 
 
-__all__ = ["read_timesheets", "export_timesheets", "snapshot_tables", "timesheet_export_rows", "T"]
+__all__ = ["read_timesheets", "export_timesheets", "snapshot_tables", "timesheet_export_rows"]

@@ -12,8 +12,6 @@ files whole; within a micro-batch that order is restored explicitly.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shiftwise.functions import time as T
@@ -158,4 +156,4 @@ def streaming_overtime_alerts(spark: SparkSession, source_dir: str, state_dir: s
     return spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(alerts).drop("batch_id")
 
 
-__all__ = ["stream_ingest", "streaming_weekly_hours", "streaming_overtime_alerts", "run_stream", "os"]
+__all__ = ["stream_ingest", "streaming_weekly_hours", "streaming_overtime_alerts", "run_stream"]

@@ -134,6 +134,12 @@ def test_ingest_rejects_bad_files_and_a_rerun_inserts_nothing(spark):
     assert fates[("f1.csv", 2)] == ("inserted", None) and fates[("f1.csv", 3)] == ("duplicate", None)
     assert fates[("f1.csv", 4)] == ("duplicate", None) and fates[("f2.csv", 3)] == ("rejected", "bad_time_in")
     assert fates[("f2.csv", 2)] == ("inserted", None) and fates[("f3.csv", 2)] == ("duplicate", None)
+    from shiftwise.plans.apply import write_lenient_ingest
+    lenient = write_lenient_ingest(up, shifts, ingest.ingest_lenient(up, shifts),
+                                   tempfile.mkdtemp(prefix="lenient-", dir=_ckpt(spark)))
+    assert [(q["source_file"], q["row_no"], q["rule"]) for q in lenient["quarantine"].collect()] == [
+        ("f2.csv", 3, "bad_time_in")]
+    assert sorted(r["entry_id"] for r in lenient["shifts"].collect()) == [5, 6, 7]
 
 
 def _ckpt(spark):
