@@ -85,8 +85,10 @@ def ingest_lenient(uploads: DataFrame, shifts: DataFrame, rules: Rules = DEFAULT
     its key is stored or inserted from an earlier row, else 'inserted'."""
     t = typed_uploads(uploads, rules)
     valid = t.filter(F.col("rule").isNull())
-    first = _first_per_key(valid).join(shifts.select(*KEY), KEY, "left_anti") \
-                                  .select("source_file", "row_no", F.lit(True).alias("_ins"))
+    first = (valid.groupBy(*KEY).agg(F.min(F.struct(*upload_order())).alias("_o"))
+                  .join(shifts.select(*KEY), KEY, "left_anti")
+                  .select(F.col("_o.source_file").alias("source_file"), F.col("_o.row_no").alias("row_no"),
+                          F.lit(True).alias("_ins")))
     return (t.join(first, ["source_file", "row_no"], "left")
              .select("source_file", "row_no",
                      F.when(F.col("rule").isNotNull(), "rejected").when(F.col("_ins"), "inserted")
