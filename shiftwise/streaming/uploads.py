@@ -138,10 +138,20 @@ def streaming_overtime_alerts(spark: SparkSession, source_dir: str, state_dir: s
         ws = T.week_start("date")
         before = (seen.groupBy("worker_id", ws.alias("week_start"))
                       .agg(F.sum("paid_minutes").alias("_before")))
-        rows = new.withColumn("week_start", ws).join(before, ["worker_id", "week_start"], "left")
-        w = (Window.partitionBy("worker_id", "week_start").orderBy(*ORDER)
-                   .rowsBetween(Window.unboundedPreceding, 0))
-        rows = rows.withColumn("_cum", F.coalesce(F.col("_before"), F.lit(0)) + F.sum("paid_minutes").over(w))
+        # Running minutes per worker-week in arrival order, computed within
+        # each arriving file and carried across files by a small per-file
+        # total, so one busy worker-week never needs a single ordered task.
+        week = ["worker_id", "week_start"]
+        chunk = week + ["received_at", "source_file"]
+        rows = new.withColumn("week_start", ws)
+        w_in = Window.partitionBy(*chunk).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("_in", F.sum("paid_minutes").over(w_in))
+        totals = rows.groupBy(*chunk).agg(F.sum("paid_minutes").alias("_t"))
+        w_ch = (Window.partitionBy(*week).orderBy("received_at", "source_file")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+        totals = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w_ch), F.lit(0))).drop("_t")
+        rows = rows.join(totals, chunk).join(before, week, "left")
+        rows = rows.withColumn("_cum", F.coalesce(F.col("_before"), F.lit(0)) + F.col("_off") + F.col("_in"))
         rows = rows.withColumn("_prev", F.col("_cum") - F.col("paid_minutes"))
         out = None
         for level, label in ((rules.warning_minutes, "Approaching overtime"), (rules.weekly_cap_minutes, "Overtime")):
