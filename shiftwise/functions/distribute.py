@@ -142,3 +142,19 @@ def as_of_join(left: DataFrame, intervals: DataFrame, left_key: str, right_key:
     bucketed = left.withColumn("_left_bucket", _month_index(F.col(date_col)))
     return (bucketed.join(iv, cond & (F.col("_left_bucket") == F.col("_bucket")), "left")
                     .drop("_left_bucket", "_bucket"))
+
+
+def chunked_row_number(df: DataFrame, keys: list[str], date_col: str, tie_col: str,
+                       out_col: str = "row_no") -> DataFrame:
+    """row_number() over ``keys`` ordered by (date, tie), without putting a
+    key's rows in one task: rows are numbered within each (keys, date), and
+    a running count over the key's dates (at most one row per calendar day)
+    supplies the offset."""
+    chunk = keys + [date_col]
+    local = df.withColumn("_rn_local", F.row_number().over(Window.partitionBy(*chunk).orderBy(tie_col)))
+    per_date = df.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_rn_n"))
+    w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_date.withColumn("_rn_off", F.coalesce(F.sum("_rn_n").over(w), F.lit(0))).drop("_rn_n")
+    return (local.join(offsets, chunk)
+                 .withColumn(out_col, (F.col("_rn_off") + F.col("_rn_local")).cast("int"))
+                 .drop("_rn_local", "_rn_off"))

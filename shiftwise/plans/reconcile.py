@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shiftwise.functions import parsing as P
+from shiftwise.functions.distribute import chunked_row_number
 from shiftwise.operators.rates import flag_rate_overrides, markup_as_of, standard_rate
 from shiftwise.operators.workers import agency_periods, worker_tenure
 from shiftwise.plans.changes import with_new_ids
@@ -243,22 +244,23 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
     deleted. Workers without periods are left alone."""
     if periods is None:
         periods = agency_periods(shifts)
-    periods = periods.select("worker_id", "agency", "start_date")
+    periods = periods.select("worker_id", "agency", "start_date", "period_no")
     workers_with = periods.select("worker_id").distinct()
     rates = wage_rates.join(workers_with, "worker_id", "left_semi").join(
         flag_rate_overrides(wage_rates), "rate_id")
     key = ["worker_id", "agency"]
-    # Exact pairs: the highest-id rate dated at the period start.
-    exact = (periods.join(rates.select(*key, F.col("effective_date").alias("start_date"), "rate_id"),
-                          key + ["start_date"])
-                    .groupBy(*key, "start_date").agg(F.max("rate_id").alias("rate_id")))
-    rest_p = periods.join(exact.select(*key, "start_date"), key + ["start_date"], "left_anti")
+    # Exact pairs: the first period starting on a date takes the highest-id
+    # rate dated at that start.
+    firsts = periods.groupBy(*key, "start_date").agg(F.min("period_no").alias("period_no"))
+    exact = (firsts.join(rates.select(*key, F.col("effective_date").alias("start_date"), "rate_id"),
+                         key + ["start_date"])
+                   .groupBy(*key, "start_date", "period_no").agg(F.max("rate_id").alias("rate_id")))
+    rest_p = periods.join(exact.select(*key, "period_no"), key + ["period_no"], "left_anti")
     worked_keys = periods.select(*key).distinct()
     rest_r = (rates.select(*key, "rate_id", "effective_date").join(worked_keys, key, "left_semi")
                    .join(exact.select("rate_id"), "rate_id", "left_anti"))
-    wp = Window.partitionBy(*key).orderBy("start_date")
     wr = Window.partitionBy(*key).orderBy(F.col("effective_date").asc_nulls_last(), "rate_id")
-    rest_p = rest_p.withColumn("_n", F.row_number().over(wp))
+    rest_p = chunked_row_number(rest_p, key, "start_date", "period_no", "_n").drop("period_no")
     rest_r = rest_r.select(*key, "rate_id", F.row_number().over(wr).alias("_n"))
     paired = rest_p.join(rest_r, key + ["_n"], "full_outer")
     pairs = exact.select(*key, "start_date", "rate_id").unionByName(paired.select(*key, "start_date", "rate_id"))
