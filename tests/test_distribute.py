@@ -57,3 +57,15 @@ def test_bucketed_as_of_join_equals_broadcast(spark, data_dir):
     assert mb.count() == s.count() and mb.exceptAll(ms).count() == 0
     plan = wage_as_of(s, r, max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
     assert "_left_bucket" in plan
+
+
+def test_chunked_row_number_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from shiftwise.functions.distribute import chunked_row_number
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("k"), F.date_add(F.lit("2024-01-01").cast("date"),
+                                     (F.col("id") % 17).cast("int")).alias("d"), F.col("id").alias("t"))
+    plain = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("d", "t")).cast("int"))
+    chunked = chunked_row_number(df, ["k"], "d", "t", "n")
+    assert plain.exceptAll(chunked.select(*plain.columns)).count() == 0
+    assert chunked.count() == 3000
