@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import decontamination, page_text, quality_model, quality_rules, token_files, toxicity
+from shiftwise.llm import (
+    decontamination, licences, line_dedup, mixing, near_duplicates, page_text, quality_model, quality_rules, token_files, toxicity)
+from shiftwise.llm.rows import number_rows
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -62,3 +64,38 @@ def extract_pages(spark: SparkSession, base: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.extract_text(table(spark, base, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Licence texts and notices in the documents."""
+    return licences.find_licences(table(spark, base, "documents"), licences.known_licences(spark))
+
+
+def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates of each document, by the smallest id in it."""
+    docs = number_rows(table(spark, base, "documents").select("doc_id", "text"))
+    groups = near_duplicates.group_near_duplicates(docs).join(docs.select("row", "doc_id"), "row")
+    names = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_documents"))
+    return groups.join(names, "group").select("doc_id", "class_id", "n_documents", "n_links", "kept")
+
+
+def drop_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The documents without later copies of passages of whole lines."""
+    return line_dedup.drop_repeated_runs(table(spark, base, "documents").select("doc_id", "text"))
+
+
+#: Shares of all tokens that each language should have.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
+
+
+def languages_of_labelled(spark: SparkSession, docs: DataFrame, base: str, most: int = 5000) -> DataFrame:
+    """Texts of labelled documents with their language, `most` ids at most."""
+    ids = table(spark, base, "labels").select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(most)
+    return docs.join(F.broadcast(ids), "doc_id").select("text", F.col("lang").alias("domain"))
+
+
+def mix_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How often to use each document so that languages get their shares."""
+    docs = table(spark, base, "documents")
+    mixed = mixing.mix(docs, languages_of_labelled(spark, docs, base), LANGUAGE_SHARES)
+    return mixed.select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")

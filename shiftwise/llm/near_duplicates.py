@@ -157,41 +157,37 @@ def candidates(members: DataFrame) -> DataFrame:
             .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
 
 
-def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
                           least_similarity: float = 0.8) -> DataFrame:
     """Give every row of `docs` the group of its text.
 
-    Returns `row` (a number for the row), `doc_id`, `group` (the smallest `row`
-    of the texts linked to it, directly or through others), `n_links` (the
-    different texts found similar to its own) and `kept`, true for one row of
-    each group. Texts are linked if they share at least `least_similarity` of
-    their different five-word shingles; case and punctuation don't count.
-
-    Equal texts are one group, whatever their ids. Null texts, and texts
-    without words, are groups of their equals. An empty table gives no rows.
-    Other columns are ignored.
+    `row` is a column of numbers that differ between rows and are the same in
+    every scan, as `number_rows` adds. Returns it with `group` (the smallest
+    row whose text is linked to this one's, directly or through others),
+    `n_links` (the different texts found similar to its own) and `kept`, true
+    for one row of each group. Texts are linked if they share at least
+    `least_similarity` of their different five-word shingles; case and
+    punctuation don't count.
+
+    Equal texts are one group, whatever their ids. Null texts are a group, and
+    texts without words are groups of their equals. An empty table gives no
+    rows. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["copy"], bands_of(part["text"])], ["doc_id", "copy", "bands"])
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                       F.coalesce(F.md5(F.col(text)), F.lit("")).alias("copy"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    signed = (rows.mapInArrow(sign, f"doc_id {kind}, copy string, bands array<long>")
-              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    copies = signed.groupBy("copy").agg(F.min(F.struct("row", "bands")).alias("first")).select("copy", "first.*")
-    copies = copies.withColumnRenamed("row", "node").checkpoint()
+                yield pa.RecordBatch.from_arrays([part["node"], part["copy"], bands_of(part["text"])],
+                                                 ["node", "copy", "bands"])
+
+    rows = docs.select(F.col(row).alias("node"), F.col(text).alias("text"))
+    signed = (rows.withColumn("copy", F.coalesce(F.unhex(F.md5("text")), F.lit(b"")))
+              .mapInArrow(sign, "node long, copy binary, bands array<long>").checkpoint())
+    copies = signed.groupBy("copy").agg(F.min(F.struct("node", "bands")).alias("first")).select("copy", "first.*")
+    copies = copies.checkpoint()
     pairs = candidates(copies.select("node", "bands")).checkpoint()
-
-    # the texts of the pairs; their digests name them, since row numbers may differ from scan to scan
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(copies, "node")
-    texts = (rows.select("copy", "text").join(nodes.select("node", "copy"), "copy")
-             .groupBy("node").agg(F.first("text").alias("text")).checkpoint())
+    texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,10 +198,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
              .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").checkpoint())
-    roots = connected(links)
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    groups = (copies.select("copy", "node").join(roots, "node", "left").join(counts, "node", "left")
+    groups = (copies.select("copy", "node").join(connected(links), "node", "left").join(counts, "node", "left")
               .select("copy", F.coalesce("root", "node").alias("group"),
                       F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")))
-    return signed.select("row", "doc_id", "copy").join(groups, "copy").select(
-        "row", "doc_id", "group", "n_links", (F.col("row") == F.col("group")).alias("kept"))
+    return signed.select(F.col("node").alias(row), "copy").join(groups, "copy").select(
+        row, "group", "n_links", (F.col(row) == F.col("group")).alias("kept"))

@@ -8,7 +8,6 @@ tables; pairs are chosen by what they explain of the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -18,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm.text_arrays import (
-    LOWER, WHITE_SPACE, Texts, find_words, mixed, ngram_hashes, slices, span_hasher, texts_of)
-from shiftwise.session import checkpoint_dir
+    LOWER, WHITE_SPACE, column_slices, find_words, mixed, ngram_hashes, span_hasher, texts_of)
 
 FEATURES = ("log_words", "word_length", "distinct_words", "distinct_triples", "letters", "capitals", "digits",
             "symbols", "stops", "loud_marks", "line_words", "distinct_lines")
@@ -157,40 +155,34 @@ def fit(x: np.ndarray, y: np.ndarray, n_bins: int = 32, rounds: int = 150, n_pai
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  label: str = "quality", most_labelled: int = 20_000) -> DataFrame:
-    """Learn quality from labelled ids and score every row of `docs`.
+                  label: str = "quality", most_labelled: int = 20_000, score: str = "score") -> DataFrame:
+    """Learn quality from labelled ids and add to every row of `docs` its `score`.
 
     `labelled` holds ids and labels (0 or 1); at most `most_labelled` of them,
-    chosen by a hash of the id, fit the model. Returns `doc_id` and `score`,
-    the probability of label 1.
+    chosen by a hash of the id, fit the model. The score is the probability of
+    label 1.
 
     Null and empty texts get the score of a text without words. Repeated rows
     and ids are scored row by row. Rows without id or label teach nothing; if
-    one label is missing, all rows get the share of label 1. Other columns are
-    ignored.
+    one label is missing, all rows get the share of label 1. A column of `docs`
+    named like `score` is replaced.
     """
-    checkpoint_dir(docs.sparkSession)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                values = features(part["text"])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.FixedSizeListArray.from_arrays(values.ravel(), len(FEATURES))
-                     .cast(pa.list_(pa.float32()))], ["doc_id", "features"])
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    measured = rows.mapInArrow(measure, f"doc_id {kind}, features array<float>").checkpoint()
     sample = (labelled.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label"))
               .dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    known = measured.join(F.broadcast(sample), "doc_id").select("features", "label").limit(2 * most_labelled).toPandas()
-    x = np.stack(known["features"]) if len(known) else np.zeros((0, len(FEATURES)), np.float32)
-    model = docs.sparkSession.sparkContext.broadcast(fit(x, known["label"].to_numpy(float)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.value.score(values))], ["doc_id", "score"])
+    @F.arrow_udf("array<float>")
+    def measure(column: pa.Array) -> pa.Array:
+        values = np.concatenate([features(part) for part in column_slices(column)] or [np.zeros((0, len(FEATURES)))])
+        return pa.array(list(values), pa.list_(pa.float32()))
 
-    return measured.mapInArrow(score, f"doc_id {kind}, score double")
+    known = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(sample), "doc_id")
+             .select(measure("text").alias("features"), "label").limit(2 * most_labelled).toArrow())
+    x = known["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+    model = docs.sparkSession.sparkContext.broadcast(fit(x, known["label"].to_numpy()))
+
+    @F.arrow_udf("double")
+    def rate(column: pa.Array) -> pa.Array:
+        scores = [model.value.score(features(part)) for part in column_slices(column)]
+        return pa.array(np.concatenate(scores or [np.zeros(0)]))
+
+    return docs.withColumn(score, rate(F.col(text)))

@@ -70,6 +70,12 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) ->
         row = upto
 
 
+def column_slices(column: pa.Array) -> Iterator[pa.Array]:
+    """The same for a column alone."""
+    for part in slices(pa.RecordBatch.from_arrays([column], ["text"]), "text"):
+        yield part["text"]
+
+
 def find_words(texts: Texts, kept: np.ndarray) -> Words:
     """Maximal runs of the `kept` bytes; no word crosses from one text to the next."""
     inside = kept[texts.data]
