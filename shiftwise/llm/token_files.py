@@ -30,8 +30,8 @@ from shiftwise.session import scratch_dir
 
 #: Where byte-level BPE vocabularies cut a text before merging bytes.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces whose ids a worker remembers at most.
-REMEMBERED = 400_000
+#: Pieces whose ids a worker remembers at most, in about 200 MB.
+REMEMBERED = 1_000_000
 #: Stands for a missing document id, which sorts first.
 NO_ID = np.iinfo(np.int64).min
 
@@ -62,16 +62,16 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def encode(self, text: str) -> bytes:
-        if not self.by_piece or any(token in text for token in self.added):
-            return self._encode([text])[0]
-        pieces = PIECES.findall(text)
-        if new := [piece for piece in set(pieces) if piece not in self.known]:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [not self.by_piece or any(token in text for token in self.added) for text in texts]
+        pieces = [[] if alone else PIECES.findall(text) for text, alone in zip(texts, whole)]
+        new = set().union(*pieces).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = set().union(*pieces)
+        self.known.update(zip(new, self._encode(list(new))))
+        return [self._encode([text])[0] if alone else b"".join(map(self.known.__getitem__, own))
+                for text, alone, own in zip(texts, whole, pieces)]
 
 
 _encoders: dict[int, Encoder] = {}
@@ -116,7 +116,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
         store.create_dir(f"{root}/{path}", recursive=True)
         with store.open_output_stream(f"{root}/{path}/tokens.bin") as out:
             for part in chain([first], parts):
-                encoded = [encoder.encode(x or "") + end for x in part["text"].to_pylist()]
+                encoded = [ids + end for ids in encoder.encode(part["text"].fill_null("").to_pylist())]
                 out.write(b"".join(encoded))
                 lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // encoder.dtype.itemsize
                 ends.append(ends[-1][-1] + np.cumsum(lengths))
