@@ -111,11 +111,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that gives spans of the bytes 64-bit hashes, from running sums over all bytes."""
+def span_hasher(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives spans of the data 64-bit hashes, from running sums over all of it.
+
+    `values` has a random number for each value that the data can have.
+    """
     powers, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
     return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

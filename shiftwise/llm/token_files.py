@@ -11,25 +11,25 @@ whole corpus.
 from __future__ import annotations
 
 import json
+import sys
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftwise.llm.text_arrays import slices
+from shiftwise.llm.text_arrays import mixed, slices, span_hasher
 from shiftwise.session import scratch_dir
 
-#: Where byte-level BPE vocabularies cut a text before merging bytes.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces whose ids a worker remembers at most, in about 200 MB.
 REMEMBERED = 1_000_000
 #: Stands for a missing document id, which sorts first.
@@ -38,6 +38,50 @@ NO_ID = np.iinfo(np.int64).min
 SHARD = "shard int, path string, n_documents long, n_tokens long"
 
 
+@cache
+def characters() -> tuple[np.ndarray, np.ndarray]:
+    """Of each code point: its kind (0 white space, 1 letter, 2 number, 3 other) and a random number."""
+    codes = np.arange(sys.maxunicode + 1, dtype=np.uint64)
+    kinds = np.full(len(codes), 3, np.uint8)
+    for code in range(len(codes)):
+        kinds[code] = {"L": 1, "N": 2}.get(unicodedata.category(chr(code))[0], 3)
+    kinds[[*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = 0
+    return kinds, mixed(codes + np.uint64(1))
+
+
+def cut(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start, within which byte-level BPE merges bytes.
+
+    A piece is a run of letters, of numbers or of other characters, with the
+    one space before it; or the white space left over. After an apostrophe
+    that stands alone, the endings of English contractions are pieces with it.
+    """
+    kinds = characters()[0][codes]
+    edge = np.zeros(len(codes) + 1, bool)
+    edge[bounds] = True
+    begins = edge.copy()
+    begins[1:-1] |= kinds[1:] != kinds[:-1]
+    runs = np.flatnonzero(begins[:-1])
+    ends = np.append(runs[1:], len(codes))
+
+    followed = ends[(kinds[runs] == 0) & ~edge[ends]]
+    begins[followed - 1] = True
+    attached = followed[codes[followed - 1] == 0x20]
+    begins[attached] = False
+
+    quotes = np.flatnonzero((codes[:-1] == 0x27) & begins[:-2] & begins[1:-1] & ~edge[1:-1] & (kinds[1:] == 1))
+    after = codes[quotes + 1]
+    more = np.where(quotes + 2 < len(codes), codes[np.minimum(quotes + 2, len(codes) - 1)], 0)
+    two = ((after == ord("r")) & (more == ord("e"))) | ((after == ord("v")) & (more == ord("e"))) \
+        | ((after == ord("l")) & (more == ord("l")))
+    one = np.isin(after, [ord(x) for x in "stmd"])
+    two &= ~edge[quotes + 2]
+    begins[quotes[one | two] + 1] = False
+    begins[quotes[one] + 2] = True
+    begins[quotes[two] + 3] = True
+    return np.flatnonzero(begins[:-1])
+
+
 class Encoder:
     """Encodes texts with a tokenizer, remembering the ids of pieces that recur.
 
@@ -56,22 +100,46 @@ class Encoder:
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space") and not parts.get("normalizer")
             and parts["model"]["type"] == "BPE" and not parts["model"].get("dropout"))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [not self.by_piece or any(token in text for token in self.added) for text in texts]
-        pieces = [[] if alone else PIECES.findall(text) for text, alone in zip(texts, whole)]
-        new = set().union(*pieces).difference(self.known)
+        return [np.array(x.ids, self.dtype) for x in found]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        whole = [i for i, text in enumerate(texts) if not self.by_piece or any(token in text for token in self.added)]
+        out = self.encode_pieces(texts) if len(whole) < len(texts) else [np.zeros(0, self.dtype)] * len(texts)
+        for i, ids in zip(whole, self.encode_whole([texts[i] for i in whole])):
+            out[i] = ids
+        return out
+
+    def encode_pieces(self, texts: list[str]) -> list[np.ndarray]:
+        joined = "".join(texts)
+        bounds = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+        if len(joined) < 2:
+            return self.encode_whole(texts)
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        starts = cut(codes, bounds)
+        ends = np.append(starts[1:], len(codes))
+        hashes, first, place = np.unique(
+            span_hasher(codes, characters()[1])(starts, ends), return_index=True, return_inverse=True)
+
+        ids = list(map(self.known.get, keys := hashes.tolist()))
+        new = [i for i, known in enumerate(ids) if known is None]
+        found = self.encode_whole([joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = set().union(*pieces)
-        self.known.update(zip(new, self._encode(list(new))))
-        return [self._encode([text])[0] if alone else b"".join(map(self.known.__getitem__, own))
-                for text, alone, own in zip(texts, whole, pieces)]
+        for i, own in zip(new, found):
+            ids[i] = self.known[keys[i]] = own.tobytes()
+
+        # each piece's ids are copied from where its kind has them
+        pool = np.frombuffer(b"".join(ids), self.dtype)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        size, at = sizes[place], (np.cumsum(sizes) - sizes)[place]
+        upto = np.concatenate([[0], np.cumsum(size)])
+        tokens = pool[np.repeat(at - upto[:-1], size) + np.arange(upto[-1])]
+        return np.split(tokens, upto[np.searchsorted(starts, bounds[1:-1])])
 
 
 _encoders: dict[int, Encoder] = {}
@@ -106,7 +174,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition.value)
-        end = np.array([end_id], encoder.dtype).tobytes()
+        end = np.array([end_id], encoder.dtype)
         store, root = fs.FileSystem.from_uri(folder)
         path = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         ids, ends = [], [np.zeros(1, np.int64)]
@@ -116,10 +184,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
         store.create_dir(f"{root}/{path}", recursive=True)
         with store.open_output_stream(f"{root}/{path}/tokens.bin") as out:
             for part in chain([first], parts):
-                encoded = [ids + end for ids in encoder.encode(part["text"].fill_null("").to_pylist())]
-                out.write(b"".join(encoded))
-                lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // encoder.dtype.itemsize
-                ends.append(ends[-1][-1] + np.cumsum(lengths))
+                encoded = encoder.encode(part["text"].fill_null("").to_pylist())
+                out.write(np.concatenate([x for own in encoded for x in (own, end)]).tobytes())
+                ends.append(ends[-1][-1] + np.cumsum([len(own) + 1 for own in encoded]))
                 ids.append(part["doc_id"].fill_null(NO_ID).to_numpy(zero_copy_only=False))
         offsets, ids = np.concatenate(ends), np.concatenate(ids)
         for name, values in (("offsets", offsets), ("documents", ids)):
@@ -148,16 +215,16 @@ class Shard:
     def __init__(self, path: str):
         store, root = fs.FileSystem.from_uri(path)
 
-        def array(name: str, dtype: str | None = None) -> np.ndarray:
+        def values(name: str, dtype: str | None = None) -> np.ndarray:
             file = f"{root}/{name}.bin"
             local = isinstance(store, fs.LocalFileSystem)
             with pa.memory_map(file) if local else store.open_input_file(file) as source:
                 data = source.read_buffer() if local else source.read()
             return np.frombuffer(data, dtype or f"<u{len(data) // max(1, int(self.offsets[-1])) or 2}")
 
-        self.offsets = array("offsets", "<i8")
-        self.documents = array("documents", "<i8")
-        self.tokens = array("tokens")
+        self.offsets = values("offsets", "<i8")
+        self.documents = values("documents", "<i8")
+        self.tokens = values("tokens")
 
     def __len__(self) -> int:
         return len(self.documents)
