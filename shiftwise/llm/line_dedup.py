@@ -81,7 +81,8 @@ def drop_repeated_runs(docs: DataFrame, text: str = "text", least_words: int = 5
 
     lines = numbered.select(F.col("__row").alias("row"), F.col(text).alias("text")).dropna().mapInArrow(split, RUN)
     lines = lines.checkpoint()
-    shared = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # written first, so that the join can split the rows of a very common line
+    shared = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     shared = lines.join(shared, "id").checkpoint()
     ranks = shared.select("row", "line", F.col("id").alias("rank"))
 
@@ -108,7 +109,7 @@ def drop_repeated_runs(docs: DataFrame, text: str = "text", least_words: int = 5
     found = found.checkpoint()
     interval = ["length", "rank", "end"]
     earliest = found.groupBy(*interval).agg(F.min(F.struct("row", "line")).alias("first"), F.count("*").alias("n"))
-    copies = found.join(earliest.where("n > 1"), interval).where(F.struct("row", "line") > F.col("first"))
+    copies = found.join(earliest.where("n > 1").checkpoint(), interval).where(F.struct("row", "line") > F.col("first"))
     removed = (copies.select("row", F.explode(F.expr("sequence(line, line + length - 1)")).alias("line")).distinct()
                .groupBy(F.col("row").alias("__row")).agg(F.collect_list("line").alias("__removed")))
     parts = F.split(text, "\n")

@@ -148,11 +148,12 @@ def candidates(members: DataFrame) -> DataFrame:
     shared = bands.groupBy("at", "band").agg(F.count("*").alias("n")).where("n > 1")
     near = bands.join(shared, ["at", "band"]).select("node").distinct()
     rows = members.join(near, "node").select("node", F.explode(windows()).alias("bucket")).checkpoint()
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # a written side leaves the other free to be split where a bucket is large
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     rows = rows.join(shared, "bucket").checkpoint()
     central = rows.groupBy("node").agg(F.sum("n").alias("met"))
     rows = rows.join(central, "node")
-    leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
+    leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader")).checkpoint()
     return (rows.join(leaders, "bucket").where("node != leader")
             .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
 
@@ -201,6 +202,6 @@ def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     groups = (copies.select("copy", "node").join(connected(links), "node", "left").join(counts, "node", "left")
               .select("copy", F.coalesce("root", "node").alias("group"),
-                      F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")))
+                      F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")).checkpoint())
     return signed.select(F.col("node").alias(row), "copy").join(groups, "copy").select(
         row, "group", "n_links", (F.col(row) == F.col("group")).alias("kept"))
