@@ -32,12 +32,36 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose names say nothing about their text.
-PLAIN = frozenset("html body div section span".split())
+PLAIN = INLINE | frozenset(
+    "html body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th td caption pre "
+    "blockquote figure figcaption center details summary".split())
 #: A paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                            "p pre section table ul".split())
 
 
+#: Elements that hold main text, and marks of those that don't, wherever they stand.
+MAIN = ("<article>", '<article class="post">', "<main>", '<div id="content">', '<div class="story text">',
+        '<div class="article body">', '<div id="main">', '<section class="entry">', "<div>")
+OTHER = (
+    "ad ads advert advertisement adverts sponsored sponsor promo promotion banner sidebar widget related recommended "
+    "trending popular notice notices notification cookie cookies consent gdpr alert comments comment replies reply "
+    "responses respond discussion disqus newsletter subscribe subscription signup share sharing social follow menu nav "
+    "navbar navigation breadcrumb breadcrumbs toc pager pagination footer header masthead topbar popup modal overlay "
+    "disclaimer copyright legal login form search").split()
+
+
+def layouts() -> list[str]:
+    """A made-up page for each element of main text, with every other kind of text inside and after it."""
+    text = "<p>Some <a>words</a> and <b>more</b> words</p><h2>A few words</h2><ul><li>Some words</li></ul>"
+    main = text + ("<h1>Some words</h1><table><tr><th>Few</th><td>words</td></tr></table><pre>some words</pre><h3>Words</h3>"
+                   "<blockquote>Some words</blockquote><figure><figcaption>Some words</figcaption></figure>")
+    links = "<ul><li><a>Some words</a></li></ul><h3>Few words</h3>"
+    rest = "".join(f'<div class="{mark}" data-other>{text}{links}</div>' for mark in OTHER)
+    rest += "".join(f"<{name} data-other>{text}{links}</{name}>" for name in ("aside", "nav", "form", "header", "footer"))
+    return [f"{start[:-1]} data-main>{main}{rest}</{re.match('<([a-z]+)', start)[1]}>{rest}" for start in MAIN]
+
+
 class Piece(NamedTuple):
     """Text between two tags."""
 
@@ -90,7 +114,7 @@ class Weights(NamedTuple):
         return self.word + sum(self.marks.get(mark, 0.0) for mark in marks)
 
 
-def learn(pages: list[str], rounds: int = 4000, decay: float = 0.0003) -> Weights:
+def learn(pages: list[str], rounds: int = 1500, decay: float = 0.0001) -> Weights:
     """Weights from pages whose main text is marked.
 
     Words: a logistic regression on the elements around them. Tags: how much
@@ -100,16 +124,17 @@ def learn(pages: list[str], rounds: int = 4000, decay: float = 0.0003) -> Weight
     main = np.array(["data-main" in x.marks and "data-other" not in x.marks for x in found], float)
     names = sorted({mark for x in found for mark in x.marks} - {"data-main", "data-other"})
     held = np.array([[name in x.marks for name in names] for x in found], float)
-    n_words = np.sqrt([len(x.text.split()) for x in found])
+    share = np.where(main == 1, 0.5 / main.sum(), 0.5 / (1 - main).sum())
     weights, base = np.zeros(len(names)), 0.0
     for _ in range(rounds):
-        error = n_words * (main - 1 / (1 + np.exp(-(held @ weights + base)))) / n_words.sum()
-        weights += 2 * (held.T @ error - decay * weights)
-        base += 2 * error.sum()
+        error = share * (main - 1 / (1 + np.exp(-(held @ weights + base))))
+        weights += 4 * (held.T @ error - decay * weights)
+        base += 4 * error.sum()
     where = defaultdict(Counter)
     for piece, inside in zip(found, main):
         where[inside].update(piece.tags)
-    cost = {tag: max(0.1, float(np.log((where[0][tag] + 1) / (where[1][tag] + 1)))) for tag in where[0] | where[1]}
+    odds = main.sum() / (1 - main).sum()
+    cost = {tag: max(0.1, float(np.log(odds * (where[0][tag] + 1) / (where[1][tag] + 1)))) for tag in where[0] | where[1]}
     return Weights(max(float(base), 0.5), dict(zip(names, weights.tolist())), cost)
 
 
@@ -122,7 +147,7 @@ def main_text(page: str, weights: Weights) -> str:
         total -= sum(weights.tags.get(tag, 0.1) for tag in piece.tags)
         if total <= 0:
             total, start = 0.0, i
-        total += score * len(piece.text.split())
+        total += score * (len(piece.text.split()) if score > 0 else 1)  # a long advert costs no more than a short one
         if total > best:
             best, span = total, (start, i + 1)
     blocks: dict[int, list[str]] = defaultdict(list)
@@ -137,14 +162,14 @@ def extract_text(pages: DataFrame, page: str = "html", text: str = "text", label
     """Add the main text of each page as column `text`, replacing one of that name.
 
     `labelled` holds pages to learn from, in the form of `labelled_pages.html`,
-    which is the default. A null or empty page, or one without main text, gives
+    which is the default; made-up layouts are added. A null or empty page, or one without main text, gives
     an empty string. Character references are decoded, white space within a
     block becomes one space, and blocks are parted by an empty line. Rows are
     never dropped or merged.
     """
     if labelled is None:
         labelled = LABELLED_PAGES.read_text(encoding="utf-8")
-    weights = learn(labelled.split("<!-- page -->")[1:])
+    weights = learn(labelled.split("<!-- page -->")[1:] + layouts())
 
     @F.pandas_udf("string")
     def extract(column):
