@@ -14,9 +14,9 @@ _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 
 # Accepted cell formats: H:MM or HH:MM on a 24-hour clock; Y-M-D with a
 # four-digit year; M/D/YY with a two-digit year.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
-YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 NUMBER_BODY = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 # Two-digit years below this pivot are 20YY, the rest 19YY.

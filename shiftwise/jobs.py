@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftwise.operators import approx, costs, hours, listings, quality, rates, weekly, workers
-from shiftwise.plans import changes, ingest, reconcile
+from shiftwise.plans import apply, changes, ingest, reconcile
+from shiftwise.plans.apply import apply_dedupe_with_backup, write_ingest, write_lenient_ingest, write_table
 from shiftwise.rules import DEFAULT_AS_OF
 from shiftwise.session import scratch_dir
 from shiftwise.sources import files
@@ -201,8 +202,13 @@ def forecast_worker_hours(spark, base, active_only: bool = False) -> DataFrame:
     return workers.forecast_worker_hours(*_t(spark, base, "shifts", "workers"), active_only=active_only)
 
 
-def register_workers(spark, base) -> DataFrame:
-    return workers.register_workers(*_t(spark, base, "shifts", "workers"))
+def register_workers(spark, base, out_dir: str | None = None) -> DataFrame:
+    """The new workers; the table with them is written under ``out_dir``."""
+    shifts_df, registered = _t(spark, base, "shifts", "workers")
+    folder = out_dir or scratch_dir(spark, "register-workers")
+    new = write_table(workers.register_workers(shifts_df, registered), f"{folder}/new")
+    write_table(registered.unionByName(new), f"{folder}/workers")
+    return new
 
 
 def unregistered_worker_shifts(spark, base) -> DataFrame:
@@ -284,31 +290,66 @@ def approx_paid_hours_quantiles(spark, base) -> DataFrame:
 
 
 # --- change plans ------------------------------------------------------------
-
-def change_wage_rates(spark, base) -> DataFrame:
-    return changes.change_wage_rates(*_t(spark, base, "wage_rates", "rate_changes"))
-
-
-def change_markups(spark, base) -> DataFrame:
-    return changes.change_markups(*_t(spark, base, "agency_markups", "agencies", "markup_changes"))
-
-
-def change_workers(spark, base) -> DataFrame:
-    return changes.change_workers(*_t(spark, base, "workers", "worker_changes"))
-
-
-def correct_entries(spark, base) -> DataFrame:
-    corrected, _rejected = changes.correct_entries(*_t(spark, base, "shifts", "entry_corrections"))
+# These jobs return what each change does. The tables after the changes are
+# written under ``out_dir`` (by default a new scratch folder), never over the input.
+
+def change_wage_rates(spark, base, out_dir: str | None = None) -> DataFrame:
+    rates_df, submitted = _t(spark, base, "wage_rates", "rate_changes")
+    folder = out_dir or scratch_dir(spark, "change-wage-rates")
+    plan = write_table(changes.change_wage_rates(rates_df, submitted), f"{folder}/plan")
+    write_table(changes.apply_row_changes(rates_df, "rate_id", plan, submitted), f"{folder}/wage_rates")
+    return plan
+
+
+def change_markups(spark, base, out_dir: str | None = None) -> DataFrame:
+    markups, agencies, submitted = _t(spark, base, "agency_markups", "agencies", "markup_changes")
+    folder = out_dir or scratch_dir(spark, "change-markups")
+    plan = write_table(changes.change_markups(markups, agencies, submitted), f"{folder}/plan")
+    write_table(changes.apply_row_changes(markups, "markup_id", plan, submitted), f"{folder}/agency_markups")
+    return plan
+
+
+def change_workers(spark, base, out_dir: str | None = None) -> DataFrame:
+    registered, submitted = _t(spark, base, "workers", "worker_changes")
+    folder = out_dir or scratch_dir(spark, "change-workers")
+    changed = write_table(changes.change_workers(registered, submitted), f"{folder}/changed")
+    write_table(changes.apply_worker_updates(registered, changed), f"{folder}/workers")
+    return changed
+
+
+def correct_entries(spark, base, out_dir: str | None = None) -> DataFrame:
+    """The corrected shifts; rejected corrections are in ``rejected`` with their reason."""
+    shifts_df, submitted = _t(spark, base, "shifts", "entry_corrections")
+    folder = out_dir or scratch_dir(spark, "correct-entries")
+    corrected, rejected = changes.correct_entries(shifts_df, submitted)
+    corrected = write_table(corrected, f"{folder}/corrected")
+    write_table(rejected, f"{folder}/rejected")
+    write_table(changes.apply_corrections(shifts_df, corrected), f"{folder}/shifts")
     return corrected
 
 
-def purge_records(spark, base, worker_ids=None) -> DataFrame:
-    s, w, r = _t(spark, base, "shifts", "workers", "wage_rates")
-    return changes.purge_records(s, w, r, worker_ids)
+def purge_records(spark, base, worker_ids=None, out_dir: str | None = None) -> DataFrame:
+    """The rows to delete. Only with ``out_dir`` are the reduced tables written."""
+    keys = {"shifts": "entry_id", "workers": "worker_id", "wage_rates": "rate_id"}
+    tables = dict(zip(keys, _t(spark, base, *keys)))
+    plan = changes.purge_records(*tables.values(), worker_ids)
+    if out_dir:
+        plan = write_table(plan, f"{out_dir}/plan")
+        for name, df in tables.items():
+            write_table(changes.apply_purge(df, plan, name, keys[name]), f"{out_dir}/{name}")
+    return plan
 
 
-def activate_agency_workers(spark, base, agency: str = "Northgate", limit: int = 10) -> DataFrame:
-    return changes.activate_agency_workers(*_t(spark, base, "workers", "wage_rates"), agency=agency, limit=limit)
+def activate_agency_workers(spark, base, agency: str = "Northgate", limit: int = 10,
+                            out_dir: str | None = None) -> DataFrame:
+    """The activated workers; ``active`` has the number of active ones afterwards."""
+    registered, rates_df = _t(spark, base, "workers", "wage_rates")
+    folder = out_dir or scratch_dir(spark, "activate-workers")
+    activated = write_table(changes.activate_agency_workers(registered, rates_df, agency=agency, limit=limit),
+                            f"{folder}/activated")
+    after = write_table(changes.apply_worker_updates(registered, activated), f"{folder}/workers")
+    write_table(after.agg(F.count_if("is_active").alias("active_workers")), f"{folder}/active")
+    return activated
 
 
 def dedupe_wage_rates(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -347,31 +388,43 @@ def agency_period_rate_sync(spark, base) -> DataFrame:
 
 def apply_change_plan(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Backs up wage_rates, applies the deduplication plan and writes the new
-    table to a new folder; returns the new table read back from it."""
-    from shiftwise.plans.apply import apply_dedupe_with_backup
-    rates_df = _t(spark, base, "wage_rates")
-    result = apply_dedupe_with_backup(spark, rates_df, out_dir or scratch_dir(spark, "apply-change-plan"), as_of)
+    table to a new folder; returns the new table read back from it. The rows
+    processed, kept and removed are in ``counts``."""
+    folder = out_dir or scratch_dir(spark, "apply-change-plan")
+    result = apply_dedupe_with_backup(spark, _t(spark, base, "wage_rates"), folder, as_of)
+    write_table(result["counts"], f"{folder}/counts")
     return result["wage_rates"]
 
 
-def reconcile_until_stable(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
-                           max_rounds: int = 3) -> DataFrame:
-    from shiftwise.plans.apply import reconcile_until_stable as run
+def reconcile_until_stable(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     s, r, a, m = _t(spark, base, "shifts", "wage_rates", "agencies", "agency_markups")
-    return run(spark, s, r, a, m, out_dir or scratch_dir(spark, "reconcile"), as_of, max_rounds)
+    return apply.reconcile_until_stable(s, r, a, m, out_dir or scratch_dir(spark, "reconcile"), as_of)
 
 
 # --- ingestion and files -------------------------------------------------------
 
-def ingest_timesheet_batch(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def ingest_timesheet_batch(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The appended shifts. The tables after the ingest and every failing row
+    of the rejected files (``errors``) are written under ``out_dir``."""
     u, s, w, r, a, m = _t(spark, base, "timesheet_uploads", "shifts", "workers", "wage_rates", "agencies",
                           "agency_markups")
-    out = ingest.ingest_timesheet_batch(u, s, w, r, a, m, as_of)
+    folder = out_dir or scratch_dir(spark, "ingest")
+    new, errors = ingest.accepted_new_shifts(u, s)
+    write_table(errors, f"{folder}/errors")
+    out = ingest.plan_ingest(write_table(new, f"{folder}/new"), s, w, r, a, m, as_of)
+    out["appended"] = write_table(out["appended"], f"{folder}/appended")
+    write_ingest(out, s, w, r, folder)
     return out["appended"].select("source_file", "row_no", *ingest.SHIFT_FIELDS)
 
 
-def ingest_timesheet_batch_lenient(spark, base) -> DataFrame:
-    return ingest.ingest_lenient(*_t(spark, base, "timesheet_uploads", "shifts"))
+def ingest_timesheet_batch_lenient(spark, base, out_dir: str | None = None) -> DataFrame:
+    """Each upload row's fate. Rejected rows (``quarantine``) and the shifts
+    with the inserted ones are written under ``out_dir``."""
+    u, s = _t(spark, base, "timesheet_uploads", "shifts")
+    folder = out_dir or scratch_dir(spark, "ingest-lenient")
+    fates = write_table(ingest.ingest_lenient(u, s), f"{folder}/fates")
+    write_lenient_ingest(u, s, fates, folder)
+    return fates
 
 
 def export_timesheets(spark, base, out_dir: str | None = None) -> DataFrame:

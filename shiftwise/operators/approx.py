@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, functions as F
 from shiftwise.functions import time as T
 from shiftwise.rules import DEFAULT_RULES, Rules
 
-# Relative standard deviation of the distinct-count sketch: 5% error is
-# five standard deviations.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size: its standard error
+# is under 1%, and groups of a few hundred workers are counted exactly.
+SKETCH_LG_SIZE = 14
 # Quantile accuracy: rank error at most shifts / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_workers(shifts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_workers(shifts: DataFrame, lg_config: int = SKETCH_LG_SIZE) -> DataFrame:
     g = (shifts.filter(F.col("agency").isNotNull())
                .groupBy("agency", T.month_label("date").alias("month"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("shifts"),
-                    F.approx_count_distinct("worker_id", rsd).alias("_n")))
+                    F.hll_sketch_estimate(F.hll_sketch_agg("worker_id", lg_config)).alias("_n")))
     return g.select("agency", "month", "shifts", F.greatest(F.col("_n"), F.lit(1)).cast("double")
                     .alias("approx_workers"))
 

@@ -190,7 +190,7 @@ def wage_table_audit(wage_rates: DataFrame) -> DataFrame:
     per = wage_rates.groupBy("worker_id").agg(F.count(F.lit(1)).alias("n"),
                                               F.count_if(complete).alias("c"))
     return per.agg(
-        F.sum("n").cast("bigint").alias("total_rows"), F.count(F.lit(1)).cast("bigint").alias("workers"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"), F.count(F.lit(1)).cast("bigint").alias("workers"),
         F.count_if(F.col("n") >= 2).cast("bigint").alias("workers_with_several"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("complete_rows"),
         F.coalesce(F.sum(F.col("n") - F.col("c")), F.lit(0)).cast("bigint").alias("incomplete_rows"),

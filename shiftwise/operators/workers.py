@@ -158,7 +158,7 @@ def forecast_worker_hours(shifts: DataFrame, workers: DataFrame | None = None, a
     n = F.col("n")
     num = F.when(n == 1, F.col("sy")).otherwise(6 * F.col("sxy") - 2 * (n - 1) * F.col("sy"))
     den = F.when(n == 1, F.lit(1)).otherwise(n * (n - 1))
-    pred = F.round(num.cast("decimal(38,0)") / (den * 60).cast("decimal(38,0)"), 2).cast("double")
+    pred = F.round(num.cast("decimal(20,0)") / (den * 60).cast("decimal(12,0)"), 2).cast("double")
     return g.select("worker_id", n.cast("bigint").alias("n_weeks"), pred.alias("predicted_hours"),
                     (num >= den * rules.weekly_cap_minutes).alias("overtime_risk"))
 

@@ -7,10 +7,12 @@ there, which also cuts the lineage between rounds of an iterative job.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shiftwise.plans.reconcile import (RATE_COLS, apply_rate_plan, changes_in, dedupe_plan, plan_period_sync,
+from shiftwise.operators.workers import agency_periods
+from shiftwise.plans.reconcile import (PLAN_COLS, RATE_COLS, apply_rate_plan, changes_in, dedupe_plan, plan_period_sync,
                                        plan_repair)
 from shiftwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from shiftwise.sources.files import snapshot_tables
@@ -35,36 +37,42 @@ def apply_dedupe_with_backup(spark: SparkSession, wage_rates: DataFrame, out_dir
     return {"wage_rates": new, "manifest": manifest, "counts": counts}
 
 
-def reconcile_until_stable(spark: SparkSession, shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame,
+def reconcile_until_stable(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame,
                            agency_markups: DataFrame, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                           max_rounds: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rounds of repair then agency-period sync, each plan written once and
-    applied to a new folder, until a round plans no change or ``max_rounds``
-    is reached. Returns one row per round: changes planned by each step,
-    rows after the round, and whether the round planned no change.
-
-    Agency periods depend only on the shifts, so they are written once and
-    reused by every round; each round's tables are read back from disk,
-    which keeps the lineage short."""
-    from shiftwise.operators.workers import agency_periods
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rate table for which no further change is planned.
+
+    Every worker has one owner: the agency-period sync if the worker has
+    agency periods, else the repair, so neither undoes the other. Rounds of
+    plan and application go on until a round plans no change; one that
+    plans the same changes as an earlier round is an error.
+
+    Each round's plan and table are written under ``out_dir`` and read back.
+    ``counts`` there has the planned changes by round, owner and action, and
+    ``errors`` the rates left as they are because of an error.
+    """
     periods = write_table(agency_periods(shifts), f"{out_dir}/periods")
-    current = wage_rates
-    log = []
-    for rnd in range(1, max_rounds + 1):
-        repair = write_table(plan_repair(shifts, current, agencies, agency_markups, as_of, rules),
-                             f"{out_dir}/round{rnd}/repair_plan")
-        n_repair = changes_in(repair).count()
-        after_repair = write_table(apply_rate_plan(current, repair), f"{out_dir}/round{rnd}/after_repair")
-        sync = write_table(plan_period_sync(shifts, after_repair, agencies, agency_markups, rules, periods),
-                           f"{out_dir}/round{rnd}/sync_plan")
-        n_sync = changes_in(sync).count()
-        current = write_table(apply_rate_plan(after_repair, sync), f"{out_dir}/round{rnd}/wage_rates")
-        stable = n_repair == 0 and n_sync == 0
-        log.append((rnd, n_repair, n_sync, current.count(), stable))
-        if stable:
+    synced = periods.select("worker_id").distinct()
+    current, counts, seen = wage_rates, None, set()
+    for turn in count(1):
+        sync = plan_period_sync(shifts, current, agencies, agency_markups, rules, periods)
+        others = current.join(synced, "worker_id", "left_anti")
+        repair = plan_repair(shifts, others, agencies, agency_markups, as_of, rules)
+        plan = write_table(sync.withColumn("owner", F.lit("sync")).unionByName(
+            repair.withColumn("owner", F.lit("repair"))), f"{out_dir}/round{turn}/plan")
+        changes = changes_in(plan)
+        done = changes.groupBy(F.lit(turn).alias("round"), "owner", "action").agg(F.count(F.lit(1)).alias("rates"))
+        counts = done if counts is None else counts.unionByName(done)
+        mark = changes.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*PLAN_COLS).cast("decimal(38,0)"))).first()
+        if mark[0] == 0:
             break
-    return spark.createDataFrame(log, "round int, repair_changes bigint, sync_changes bigint, rows_after bigint, "
-                                      "stable boolean")
+        if mark in seen:
+            raise RuntimeError(f"round {turn} plans the changes of an earlier round again")
+        seen.add(mark)
+        current = write_table(apply_rate_plan(current, plan), f"{out_dir}/round{turn}/wage_rates")
+    write_table(counts, f"{out_dir}/counts")
+    write_table(plan.filter(F.col("action") == "error"), f"{out_dir}/errors")
+    return write_table(current.select(*RATE_COLS), f"{out_dir}/wage_rates")
 
 
 def write_ingest(result: dict, shifts: DataFrame, workers: DataFrame, wage_rates: DataFrame,

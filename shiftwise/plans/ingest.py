@@ -68,6 +68,13 @@ def ingest_timesheet_batch(uploads: DataFrame, shifts: DataFrame, workers: DataF
     Writing order for a safe retry: workers and rates first, shifts last,
     so a rerun after a failure still finds the same shifts new."""
     new, errors = accepted_new_shifts(uploads, shifts, rules)
+    return {"errors": errors, **plan_ingest(new, shifts, workers, wage_rates, agencies, agency_markups, as_of, rules)}
+
+
+def plan_ingest(new: DataFrame, shifts: DataFrame, workers: DataFrame, wage_rates: DataFrame, agencies: DataFrame,
+                agency_markups: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """What the ``new`` shifts of accepted files add to each table."""
     appended = with_new_ids(new, shifts, "entry_id", upload_order())
     new_workers = register_workers(appended, workers)
     last = (appended.groupBy("worker_id")
@@ -77,7 +84,7 @@ def ingest_timesheet_batch(uploads: DataFrame, shifts: DataFrame, workers: DataF
                             F.lit(dt.datetime(1970, 1, 1)).alias("requested_at"), F.lit(0).alias("request_id")))
     all_shifts = shifts.unionByName(appended.select("entry_id", *SHIFT_FIELDS), allowMissingColumns=True)
     rate_plan = plan_rate_upserts(last, all_shifts, wage_rates, agencies, agency_markups, as_of, rules)
-    return {"appended": appended, "errors": errors, "new_workers": new_workers, "rate_plan": rate_plan}
+    return {"appended": appended, "new_workers": new_workers, "rate_plan": rate_plan}
 
 
 def ingest_lenient(uploads: DataFrame, shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -108,5 +115,5 @@ def inserted_rows(uploads: DataFrame, fates: DataFrame, shifts: DataFrame, rules
     return with_new_ids(ins, shifts, "entry_id", upload_order())
 
 
-__all__ = ["typed_uploads", "accepted_new_shifts", "ingest_timesheet_batch", "ingest_lenient",
+__all__ = ["typed_uploads", "accepted_new_shifts", "ingest_timesheet_batch", "plan_ingest", "ingest_lenient",
            "quarantined_rows", "inserted_rows"]

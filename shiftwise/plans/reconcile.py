@@ -97,13 +97,14 @@ def _first_rate(wage_rates: DataFrame) -> DataFrame:
 
 def plan_rate_upserts(requests: DataFrame, shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame,
                       agency_markups: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One plan row per requested worker (the latest request wins): update
+                      rules: Rules = DEFAULT_RULES, typed: bool = True) -> DataFrame:
+    """One plan row per requested worker (the latest request wins, ids of
+    ``typed`` requests without surrounding blanks): update
     the worker's first rate row or insert one. Date = hire date; agency =
     requested, else current, else an error; role = normalized position
     (unknown is an error); markup in force at ``as_of``; rate = explicit
     override, else the row's existing override, else standard."""
-    req = (requests.withColumn("worker_id", P.strip("worker_id"))
+    req = (requests.withColumn("worker_id", P.strip("worker_id") if typed else F.col("worker_id"))
                    .groupBy("worker_id")
                    .agg(F.max_by(F.struct("position", "agency", "base_rate_override"),
                                  F.struct("requested_at", "request_id")).alias("_r")))
@@ -141,20 +142,23 @@ def plan_onboarding(requests: DataFrame, workers: DataFrame, shifts: DataFrame,
     """Returns (report, new_workers, rate_plan). New workers are active and
     named by the request, else by their id; existing names stay. The report
     has one row per requested worker with the worker and rate outcomes and
-    the billed rate base x (1 + markup)."""
+    the billed rate base x (1 + markup). A worker whose rate can't be set is
+    neither created nor updated: both outcomes are 'error'."""
     req = (requests.withColumn("worker_id", P.strip("worker_id"))
                    .groupBy("worker_id")
                    .agg(F.max_by(F.struct(F.when(~P.is_blank("name"), P.strip("name")).alias("name")),
                                  F.struct("requested_at", "request_id")).alias("_n")))
     known = workers.select("worker_id", F.lit(True).alias("_known"))
     w = req.join(known, "worker_id", "left")
-    new_workers = (w.filter(F.col("_known").isNull())
+    plan = plan_rate_upserts(requests, shifts, wage_rates, agencies, agency_markups, as_of, rules)
+    failed = plan.filter(F.col("action") == "error").select("worker_id")
+    new_workers = (w.filter(F.col("_known").isNull()).join(failed, "worker_id", "left_anti")
                     .select("worker_id", F.coalesce(F.col("_n.name"), F.col("worker_id")).alias("name"),
                             F.lit(True).alias("is_active")))
-    plan = plan_rate_upserts(requests, shifts, wage_rates, agencies, agency_markups, as_of, rules)
     report = (w.join(plan, "worker_id", "left")
                .select("worker_id",
-                       F.when(F.col("_known").isNull(), "created").otherwise("updated").alias("worker_action"),
+                       F.when(F.col("action") == "error", "error").when(F.col("_known").isNull(), "created")
+                        .otherwise("updated").alias("worker_action"),
                        F.col("action").alias("rate_action"), "base_rate", "markup", "agency", "effective_date",
                        (F.col("base_rate") * (F.lit(1) + F.col("markup"))).cast("decimal(16,6)").alias("total_rate"),
                        "reasons"))
@@ -175,7 +179,7 @@ def plan_backfill(shifts: DataFrame, workers: DataFrame, wage_rates: DataFrame,
               .select("worker_id", F.coalesce("_pos", "_role", F.lit(rules.default_position)).alias("position"),
                       "agency", F.lit(None).cast("decimal(8,2)").alias("base_rate_override"),
                       F.lit(dt.datetime(1970, 1, 1)).alias("requested_at"), F.lit(0).alias("request_id")))
-    plan = plan_rate_upserts(req, shifts, wage_rates, agencies, agency_markups, as_of, rules)
+    plan = plan_rate_upserts(req, shifts, wage_rates, agencies, agency_markups, as_of, rules, typed=False)
     old = _first_rate(wage_rates).select("worker_id", "_old")
     p = plan.join(old, "worker_id", "left")
     needed = (F.col("_old").isNull() | ~F.col("agency").eqNullSafe(F.col("_old.agency"))
@@ -238,16 +242,18 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
     """One rate per agency period, dated at the period start, at the markup
     in force then. A period first takes the highest-id rate already dated at
     its start at that agency; remaining periods and rates of the same
-    (worker, agency) pair up in order. Role: the worker's first rate at the
-    agency, else the default; overrides are kept. Extra periods insert,
-    extra rates at a worked agency stay, rates at agencies never worked are
-    deleted. Workers without periods are left alone."""
+    (worker, agency) pair up in order. Role: that of the worker's first rate
+    at the agency, else the default. An amount that departs from the standard
+    of that role is an override and stays; a missing one, and a new period's,
+    is the first rate's override or else the standard. A role without a
+    standard amount is an error and leaves the rate as it is. Extra periods
+    insert, extra rates at a worked agency stay, rates at agencies never
+    worked are deleted. Workers without periods are left alone."""
     if periods is None:
         periods = agency_periods(shifts)
     periods = periods.select("worker_id", "agency", "start_date", "period_no")
     workers_with = periods.select("worker_id").distinct()
-    rates = wage_rates.join(workers_with, "worker_id", "left_semi").join(
-        flag_rate_overrides(wage_rates), "rate_id")
+    rates = wage_rates.join(workers_with, "worker_id", "left_semi")
     key = ["worker_id", "agency"]
     # Exact pairs: the first period starting on a date takes the highest-id
     # rate dated at that start.
@@ -266,30 +272,36 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
     pairs = exact.select(*key, "start_date", "rate_id").unionByName(paired.select(*key, "start_date", "rate_id"))
     # Role and override inherited from the worker's first rate at the agency.
     first_at = (rates.groupBy(*key)
-                     .agg(F.min_by(F.struct("role", "base_rate", "is_override"), "rate_id").alias("_first")))
+                     .agg(F.min_by(F.struct("role", "base_rate"), "rate_id").alias("_first")))
     worked = periods.select(*key).distinct().withColumn("_worked", F.lit(True))
     old = rates.select("rate_id", *[F.col(c).alias(f"_o_{c}") for c in ["base_rate", "role", "markup",
-                                                                         "effective_date", "is_override"]])
+                                                                         "effective_date"]])
     j = (pairs.join(old, "rate_id", "left").join(first_at, key, "left"))
     j = markup_as_of(j, agencies, agency_markups, "agency", "start_date")
-    role = F.coalesce(F.col("_first.role"), F.lit(rules.default_position))
+    role = F.when(~P.is_blank("_first.role"), F.col("_first.role")).otherwise(F.lit(rules.default_position))
     std = standard_rate(P.normalize_position(role), rules)
-    rate = F.coalesce(F.when(F.col("_o_is_override"), F.col("_o_base_rate")),
-                      F.when(F.col("_first.is_override"), F.col("_first.base_rate")), std)
+    tolerance = F.lit(str(rules.rate_tolerance)).cast("decimal(8,2)")
+
+    def override(amount: Column) -> Column:
+        return F.when(F.abs(amount - std) > tolerance, amount)
+
+    missing = F.when(F.col("_o_base_rate").isNull(), override(F.col("_first.base_rate")))
+    rate = F.coalesce(override(F.col("_o_base_rate")), missing, std)
     has_p, has_r = F.col("start_date").isNotNull(), F.col("rate_id").isNotNull()
     differs = (~F.col("_o_effective_date").eqNullSafe(F.col("start_date"))
                | ~F.col("_o_markup").eqNullSafe(F.col("markup"))
                | ~F.col("_o_role").eqNullSafe(role) | ~F.col("_o_base_rate").eqNullSafe(rate))
-    action = (F.when(has_p & ~has_r, "insert").when(has_p & differs, "update")
-               .when(has_p, "keep").otherwise("keep"))
-    reasons = _reasons((has_p & ~has_r, "new_period"), (has_p & has_r & differs, "period_mismatch"),
-                       (~has_p, "extra_rate_at_worked_agency"))
+    action = (F.when(has_p & std.isNull(), "error").when(has_p & ~has_r, "insert").when(has_p & differs, "update")
+               .otherwise("keep"))
+    reasons = _reasons((has_p & std.isNull(), "unknown_role"), (has_p & ~has_r, "new_period"),
+                       (has_p & has_r & differs, "period_mismatch"), (~has_p, "extra_rate_at_worked_agency"))
+    changed = has_p & std.isNotNull()
     synced = j.select(
         action.alias("action"), "rate_id", "worker_id",
-        F.when(has_p, rate).otherwise(F.col("_o_base_rate")).alias("base_rate"),
-        F.when(has_p, role).otherwise(F.col("_o_role")).alias("role"), "agency",
-        F.when(has_p, F.col("markup")).otherwise(F.col("_o_markup")).alias("markup"),
-        F.when(has_p, F.col("start_date")).otherwise(F.col("_o_effective_date")).alias("effective_date"),
+        F.when(changed, rate).otherwise(F.col("_o_base_rate")).alias("base_rate"),
+        F.when(changed, role).otherwise(F.col("_o_role")).alias("role"), "agency",
+        F.when(changed, F.col("markup")).otherwise(F.col("_o_markup")).alias("markup"),
+        F.when(changed, F.col("start_date")).otherwise(F.col("_o_effective_date")).alias("effective_date"),
         reasons.alias("reasons"))
     stray = (rates.join(worked, key, "left").filter(F.col("_worked").isNull())
                   .select(F.lit("delete").alias("action"), *RATE_COLS,

@@ -61,6 +61,12 @@ def project(df: DataFrame, name: str) -> DataFrame:
     missing = [c for c, _ in declared if c not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks declared columns: {', '.join(missing)}")
+    types = dict(df.dtypes)
+    for c, t in declared:
+        # only a column of another type is looked at; a count alone would never cast it
+        if types[c] != t and df.filter(
+                F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).head(1):
+            raise ValueError(f"table {name}: a value of column {c} cannot be cast to {t}")
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in declared])
 
 

@@ -62,6 +62,13 @@ def _first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return rows.join(seen.select(*KEY), KEY, "left_anti")
 
 
+def _results(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written so far; none if no file has arrived yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+
+
 def run_stream(spark: SparkSession, source_dir: str, state_dir: str, handler, max_files_per_trigger: int = 1,
                source_format: str = "parquet") -> None:
     """Runs the upload stream to the end of the available files."""
@@ -90,7 +97,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, shifts: DataFrame, state
         _write_batch(_first_arrivals(good, seen).select(*ROW_SCHEMA_COLS), out, batch_id)
 
     run_stream(spark, source_dir, state_dir, handle, **kw)
-    return spark.read.schema(ROW_SCHEMA + ", batch_id bigint").parquet(out).select("source_file", "row_no", *SHIFT_FIELDS)
+    return _results(spark, out, ROW_SCHEMA).select("source_file", "row_no", *SHIFT_FIELDS)
 
 
 ROW_SCHEMA_COLS = [c.split()[0] for c in ROW_SCHEMA.split(", ")]
@@ -118,7 +125,7 @@ def streaming_weekly_hours(spark: SparkSession, source_dir: str, state_dir: str,
     """Weekly paid hours and shift counts per worker from arriving rows of
     any age; a repeated key counts once, at its first arrival."""
     out = _counted_rows(spark, source_dir, state_dir, rules, **kw)
-    rows = spark.read.schema(ROW_SCHEMA + ", batch_id bigint").parquet(out)
+    rows = _results(spark, out, ROW_SCHEMA)
     return (rows.groupBy("worker_id", T.week_start("date").alias("week_start"))
                 .agg(F.count(F.lit(1)).cast("bigint").alias("shifts"),
                      T.hours(F.sum("paid_minutes")).alias("hours")))
@@ -161,9 +168,7 @@ def streaming_overtime_alerts(spark: SparkSession, source_dir: str, state_dir: s
         _write_batch(out, alerts, batch_id)
 
     _counted_rows(spark, source_dir, state_dir, rules, on_new=on_new, **kw)
-    if not _exists(spark, alerts):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(alerts).drop("batch_id")
+    return _results(spark, alerts, ALERT_SCHEMA)
 
 
 __all__ = ["stream_ingest", "streaming_weekly_hours", "streaming_overtime_alerts", "run_stream"]

@@ -1,58 +1,49 @@
-"""Regular and overtime hours per agency and month on hand-built weeks of
-five shifts with a 60-minute lunch (8, 9, 6, 10 and 7 paid hours a day)."""
+"""Regular and overtime hours per agency and month: where the 40-hour cap begins anew."""
 
 import datetime as dt
 
 from shiftwise.operators.weekly import agency_monthly_hours, overtime_split
-from tests.helpers import rows_by, shifts_df, week_of_shifts
+from tests.helpers import rows_by, shifts_df
 
-OCT2 = dt.date(2023, 10, 2)
-NOV6 = dt.date(2023, 11, 6)
+MONDAY = dt.date(2025, 6, 2)
 
 
-def test_simple_week(spark):
-    rows = (week_of_shifts("Worker1", "TestAgency", OCT2, "09:00", "18:00", start_id=1)
-            + week_of_shifts("Worker2", "TestAgency", OCT2, "08:00", "18:00", start_id=10)
-            + week_of_shifts("Worker3", "TestAgency", OCT2, "09:00", "16:00", start_id=20))
-    out = rows_by(agency_monthly_hours(shifts_df(spark, rows)), "agency", "month")
-    r = out[("TestAgency", "2023-10")]
-    assert (r["total_regular_hours"], r["total_overtime_hours"], r["total_hours"]) == (110.0, 5.0, 115.0)
+def shift(entry, worker, agency, day, minutes, lunch=0, start=6 * 60):
+    """A shift of `minutes` from `start`, on the `day`th day from the first Monday."""
+    return (entry, worker, MONDAY + dt.timedelta(days=day), start, (start + minutes) % 1440, lunch, agency, None)
 
 
-def test_multi_agency(spark):
-    rows = (week_of_shifts("Worker1", "Agency1", OCT2, "09:00", "18:00", start_id=1)
-            + week_of_shifts("Worker2", "Agency1", OCT2, "08:00", "18:00", start_id=10)
-            + week_of_shifts("Worker3", "Agency2", OCT2, "09:00", "16:00", start_id=20)
-            + week_of_shifts("Worker4", "Agency2", OCT2, "08:00", "19:00", start_id=30))
+def hours(spark, rows):
     out = rows_by(agency_monthly_hours(shifts_df(spark, rows)), "agency", "month")
-    a1, a2 = out[("Agency1", "2023-10")], out[("Agency2", "2023-10")]
-    assert (a1["total_regular_hours"], a1["total_overtime_hours"], a1["total_hours"]) == (80.0, 5.0, 85.0)
-    assert (a2["total_regular_hours"], a2["total_overtime_hours"], a2["total_hours"]) == (70.0, 10.0, 80.0)
+    return {k: (r["total_regular_hours"], r["total_overtime_hours"], r["total_hours"]) for k, r in out.items()}
 
 
-def test_multi_month(spark):
-    rows = (week_of_shifts("Worker1", "TestAgency", OCT2, "09:00", "18:00", start_id=1)
-            + week_of_shifts("Worker2", "TestAgency", OCT2, "08:00", "18:00", start_id=10)
-            + week_of_shifts("Worker1", "TestAgency", NOV6, "09:00", "17:00", start_id=20)
-            + week_of_shifts("Worker2", "TestAgency", NOV6, "08:00", "19:00", start_id=30))
-    out = rows_by(agency_monthly_hours(shifts_df(spark, rows)), "agency", "month")
-    oct_, nov = out[("TestAgency", "2023-10")], out[("TestAgency", "2023-11")]
-    assert (oct_["total_regular_hours"], oct_["total_overtime_hours"], oct_["total_hours"]) == (80.0, 5.0, 85.0)
-    assert (nov["total_regular_hours"], nov["total_overtime_hours"], nov["total_hours"]) == (75.0, 10.0, 85.0)
-    for r in out.values():
-        assert r["total_regular_hours"] + r["total_overtime_hours"] == r["total_hours"]
+def test_cap_is_per_worker_not_per_agency(spark):
+    rows = [shift(i, "ana", "Quay", i, 690, lunch=45) for i in range(4)]  # 43 h
+    rows += [shift(10 + i, "ben", "Quay", i, 500, lunch=20) for i in range(3)]  # 24 h
+    assert hours(spark, rows) == {("Quay", "2025-06"): (64.0, 3.0, 67.0)}
+
+
+def test_cap_begins_anew_at_another_agency_and_week(spark):
+    rows = [shift(i, "ana", "Quay", i, 720) for i in range(3)]  # 36 h at the first agency
+    rows += [shift(10 + i, "ana", "Mill", 3 + i, 660) for i in range(4)]  # 44 h at the second, the same week
+    rows += [shift(20 + i, "ana", "Quay", 7 + i, 600) for i in range(4)]  # 40 h the week after: just at the cap
+    assert hours(spark, rows) == {("Quay", "2025-06"): (76.0, 0.0, 76.0), ("Mill", "2025-06"): (40.0, 4.0, 44.0)}
+
+
+def test_cap_begins_anew_at_the_end_of_a_month(spark):
+    # Monday 30 June has 13 h; Tuesday to Thursday in July have 14 h each
+    rows = [shift(1, "ana", "Quay", 28, 780)] + [shift(1 + i, "ana", "Quay", 28 + i, 840) for i in (1, 2, 3)]
+    assert hours(spark, rows) == {("Quay", "2025-06"): (13.0, 0.0, 13.0), ("Quay", "2025-07"): (40.0, 2.0, 42.0)}
+    assert overtime_split(shifts_df(spark, rows)).count() == 2
 
 
-def test_cap_restarts_at_month_end(spark):
-    # 10 h a day from Monday 2023-10-30 to Friday 2023-11-03: 20 h in October
-    # and 30 h in November, each under the cap.
-    rows = week_of_shifts("W", "A", dt.date(2023, 10, 30), "08:00", "18:30", lunch=30)
-    split = overtime_split(shifts_df(spark, rows)).collect()
-    assert sorted((r["month"], r["regular_hours"], r["overtime_hours"]) for r in split) == [
-        ("2023-10", 20.0, 0.0), ("2023-11", 30.0, 0.0)]
+def test_night_shift_counts_on_its_first_day(spark):
+    rows = [shift(1, "ana", "Quay", 27, 480, start=22 * 60), shift(2, "ana", "Quay", 28, 480, start=22 * 60)]
+    assert hours(spark, rows) == {("Quay", "2025-06"): (16.0, 0.0, 16.0)}
 
 
-def test_empty_input_keeps_schema(spark):
+def test_no_shifts_give_no_rows(spark):
     out = agency_monthly_hours(shifts_df(spark, []))
     assert out.count() == 0
     assert out.columns == ["agency", "month", "total_regular_hours", "total_overtime_hours", "total_hours"]

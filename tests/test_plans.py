@@ -35,7 +35,7 @@ def test_change_wage_rates_replays_in_order(spark):
     assert out[1]["effective_date"] == D(2024, 2, 1) and out[1]["worker_id"] == "w"
     assert out[5]["markup"] == Decimal("0.2500") and out[5]["effective_date"] == D(2024, 3, 1)
     assert out[5]["rate_id"] is None and out[2]["base_rate"] is None
-    applied = changes.apply_wage_rate_changes(rates, changes.change_wage_rates(rates, ch)).collect()
+    applied = changes.apply_row_changes(rates, "rate_id", changes.change_wage_rates(rates, ch), ch).collect()
     assert [(r["rate_id"], r["worker_id"]) for r in applied] == [(2, "v")]
 
 
