@@ -409,7 +409,7 @@ def ingest_timesheet_batch(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir:
     u, s, w, r, a, m = _t(spark, base, "timesheet_uploads", "shifts", "workers", "wage_rates", "agencies",
                           "agency_markups")
     folder = out_dir or scratch_dir(spark, "ingest")
-    new, errors = ingest.accepted_new_shifts(u, s)
+    new, errors = ingest.accepted_new_shifts(write_table(ingest.typed_uploads(u), f"{folder}/typed"), s)
     write_table(errors, f"{folder}/errors")
     out = ingest.plan_ingest(write_table(new, f"{folder}/new"), s, w, r, a, m, as_of)
     out["appended"] = write_table(out["appended"], f"{folder}/appended")
@@ -422,8 +422,9 @@ def ingest_timesheet_batch_lenient(spark, base, out_dir: str | None = None) -> D
     with the inserted ones are written under ``out_dir``."""
     u, s = _t(spark, base, "timesheet_uploads", "shifts")
     folder = out_dir or scratch_dir(spark, "ingest-lenient")
-    fates = write_table(ingest.ingest_lenient(u, s), f"{folder}/fates")
-    write_lenient_ingest(u, s, fates, folder)
+    typed = write_table(ingest.typed_uploads(u), f"{folder}/typed")
+    fates = write_table(ingest.ingest_lenient(typed, s), f"{folder}/fates")
+    write_lenient_ingest(u, typed, s, fates, folder)
     return fates
 
 

@@ -93,8 +93,11 @@ def rule_message(rule: Column) -> Column:
 
 
 def with_rule(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Upload rows with parsed cells and their first broken rule."""
-    return with_parsed_cells(uploads, rules).withColumn("rule", validation_rule(rules))
+    """Upload rows with parsed cells and their first broken rule.
+
+    The rule comes out of a one-element array, so that a filter on it stays
+    above and the chain of checks runs once a row."""
+    return with_parsed_cells(uploads, rules).withColumn("rule", F.explode(F.array(validation_rule(rules))))
 
 
 def parsed_fields() -> dict[str, Column]:

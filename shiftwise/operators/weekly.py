@@ -84,21 +84,24 @@ def active_worker_shifts(shifts: DataFrame, workers: DataFrame) -> DataFrame:
     return shifts.join(active, "worker_id", "left_semi")
 
 
-def _chosen_week(shifts: DataFrame) -> DataFrame:
-    """One row: the latest week_start among the shifts (a partial max over
-    one column, so the hot path never aggregates every worker-week)."""
-    return shifts.agg(T.week_start(F.max("date")).alias("_chosen"))
+def _latest_week_of(shifts: DataFrame) -> DataFrame:
+    """Shifts of the latest week with any. Its Monday is a scalar subquery,
+    so the scan can skip files and row groups of earlier dates."""
+    return shifts.filter(F.col("date") >= shifts.agg(T.week_start(F.max("date"))).scalar())
 
 
-def _in_chosen_week(shifts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Shifts of the chosen week, filtered before any aggregation."""
-    return shifts.join(F.broadcast(chosen), T.week_start("date") == F.col("_chosen")).drop("_chosen")
+def _with_week_before(weeks: DataFrame, **columns: str) -> DataFrame:
+    """Adds the given columns of the week before, null if it has no data
+    (``weeks`` has one row a week)."""
+    before = Window.orderBy("week_start")
+    follows = F.lag("week_start").over(before) == F.date_sub("week_start", 7)
+    return weeks.withColumns({new: F.when(follows, F.lag(old).over(before)) for new, old in columns.items()})
 
 
 def latest_week(shifts: DataFrame, as_of: dt.date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hours of each worker in the latest week with data, flagged when that
     week is not the week containing ``as_of``."""
-    weeks = _worker_weeks(_in_chosen_week(shifts, _chosen_week(shifts)), rules)
+    weeks = _worker_weeks(_latest_week_of(shifts), rules)
     return weeks.select("worker_id", "week_start", T.hours(F.col("minutes")).alias("total_hours"),
                         (F.col("week_start") != T.week_start(F.lit(as_of))).alias("week_auto_selected"))
 
@@ -107,7 +110,7 @@ def weekly_dashboard(shifts: DataFrame, workers: DataFrame, as_of: dt.date = DEF
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Active workers' summary rows for the latest week among their shifts."""
     active = active_worker_shifts(shifts, workers)
-    weeks = _worker_weeks(_in_chosen_week(active, _chosen_week(active)), rules)
+    weeks = _worker_weeks(_latest_week_of(active), rules)
     c = _summary_columns(rules)
     return weeks.select("worker_id", "week_start", "week", c["total_hours"].alias("total_hours"),
                         c["agencies"].alias("agencies"), c["agencies_worked"].alias("agencies_worked"),
@@ -128,7 +131,7 @@ def filter_weekly(shifts: DataFrame, workers: DataFrame, week: dt.date | None =
         monday = F.lit(week).cast("date")
         chosen = active.filter((F.col("date") >= monday) & (F.col("date") < F.date_add(monday, 7)))
     else:
-        chosen = _in_chosen_week(active, _chosen_week(active))
+        chosen = _latest_week_of(active)
     if worker is not None:
         chosen = chosen.filter(F.col("worker_id") == F.lit(worker))
     weeks = _worker_weeks(chosen, rules)
@@ -154,10 +157,7 @@ def week_over_week_chart(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     regular and overtime hours, change and overtime percentages, bands and
     trend labels. The previous week is found by date, not by position, so a
     gap week compares with zero."""
-    w = _weekly_regular_overtime(shifts, rules)
-    prev = w.select(F.date_add("week_start", 7).alias("week_start"),
-                    F.col("r").alias("pr"), F.col("o").alias("po"))
-    j = w.join(prev, "week_start", "left").fillna(0, ["pr", "po"])
+    j = _with_week_before(_weekly_regular_overtime(shifts, rules), pr="r", po="o").fillna(0, ["pr", "po"])
     total = F.col("r") + F.col("o")
     ptotal = F.col("pr") + F.col("po")
     change = F.when(ptotal == 0, F.lit(0.0)).otherwise(100.0 * (total - ptotal).cast("double") / ptotal)
@@ -177,16 +177,12 @@ def weekly_kpis(shifts: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RU
     """Per week with shifts: total hours over everyone against the week
     before (change null on a zero base), and staffing figures over active
     workers (all 0 when none worked)."""
-    ww = _worker_weeks(shifts, rules)
-    totals = ww.groupBy("week_start").agg(F.sum("minutes").alias("t"))
-    prev = totals.select(F.date_add("week_start", 7).alias("week_start"), F.col("t").alias("p"))
-    active_ids = workers.filter(F.col("is_active")).select("worker_id")
-    act = (ww.join(active_ids, "worker_id", "left_semi")
-             .groupBy("week_start")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("minutes").alias("s"),
-                  F.max("minutes").alias("mx"), F.min("minutes").alias("mn"),
-                  F.sum(T.overtime_minutes(F.col("minutes"), rules)).alias("ot")))
-    j = totals.join(prev, "week_start", "left").join(act, "week_start", "left")
+    active = workers.filter(F.col("is_active")).select("worker_id", F.lit(True).alias("_active")).distinct()
+    own = F.when(F.col("_active"), F.col("minutes"))
+    weeks = (_worker_weeks(shifts, rules).join(active, "worker_id", "left").groupBy("week_start")
+             .agg(F.sum("minutes").alias("t"), F.count(own).alias("n"), F.sum(own).alias("s"),
+                  F.max(own).alias("mx"), F.min(own).alias("mn"), F.sum(T.overtime_minutes(own, rules)).alias("ot")))
+    j = _with_week_before(weeks, p="t")
     p = F.coalesce(F.col("p"), F.lit(0))
     n = F.coalesce(F.col("n"), F.lit(0))
     return j.select(

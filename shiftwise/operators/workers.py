@@ -83,24 +83,25 @@ def worker_day_stats(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def worker_profile(shifts: DataFrame, as_of: dt.date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All profile measures in one row per worker, from one shuffle of the
-    shifts into worker-days, which every measure then reuses."""
+    """All profile measures in one row per worker, from one pass over the
+    shifts: they are reduced to worker-days, whose weeks and runs of days are
+    marked within each worker before one last aggregate."""
     this_month, last_month = _month_bounds(as_of)
-    days = worker_days(shifts, rules)
-    base = days.groupBy("worker_id").agg(
+    worker, day = Window.partitionBy("worker_id"), F.col("date")
+    week = Window.partitionBy("worker_id", T.week_start("date"))
+    days = (worker_days(shifts, rules)
+            .withColumn("_run", F.date_sub(day, F.row_number().over(worker.orderBy("date"))))
+            .withColumns({"_week_minutes": F.sum("m").over(week), "_week_begins": F.min("date").over(week) == day,
+                          "_run_days": F.count(F.lit(1)).over(Window.partitionBy("worker_id", "_run"))}))
+    overtime = F.col("_week_begins") & (F.col("_week_minutes") > rules.weekly_cap_minutes)
+    return days.groupBy("worker_id").agg(
         _month_avg(days, this_month).alias("avg_hours_this_month"),
         _month_avg(days, last_month).alias("avg_hours_last_month"),
         (F.sum("morning") / F.sum("n")).alias("morning_ratio"),
+        (F.lit(1.0) - F.sum("morning") / F.sum("n")).alias("afternoon_ratio"),
         F.count(F.lit(1)).cast("bigint").alias("total_days_worked"),
-        T.hours(F.max("max_m")).alias("max_hours"), T.hours(F.min("min_m")).alias("min_hours"))
-    weeks = (days.groupBy("worker_id", T.week_start("date").alias("week_start")).agg(F.sum("m").alias("wm"))
-                 .groupBy("worker_id")
-                 .agg(F.count_if(F.col("wm") > rules.weekly_cap_minutes).cast("bigint").alias("overtime_weeks")))
-    streak = _streaks(days.select("worker_id", "date"))
-    return (base.join(weeks, "worker_id").join(streak, "worker_id")
-                .select("worker_id", "avg_hours_this_month", "avg_hours_last_month", "morning_ratio",
-                        (F.lit(1.0) - F.col("morning_ratio")).alias("afternoon_ratio"),
-                        "total_days_worked", "max_hours", "min_hours", "overtime_weeks", "longest_streak"))
+        T.hours(F.max("max_m")).alias("max_hours"), T.hours(F.min("min_m")).alias("min_hours"),
+        F.count_if(overtime).cast("bigint").alias("overtime_weeks"), F.max("_run_days").alias("longest_streak"))
 
 
 def worker_tenure(shifts: DataFrame, wage_rates: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -112,8 +113,8 @@ def worker_tenure(shifts: DataFrame, wage_rates: DataFrame, as_of: dt.date = DEF
         F.max_by("agency", F.when(F.col("agency").isNotNull(), F.struct("date", "entry_id"))).alias("_sa"))
     r = (wage_rates.filter(F.col("agency").isNotNull()).groupBy("worker_id")
                    .agg(F.min_by("agency", "rate_id").alias("_ra")))
-    ids = shifts.select("worker_id").union(wage_rates.select("worker_id")).distinct()
-    return (ids.join(s, "worker_id", "left").join(r, "worker_id", "left")
+    rated = wage_rates.select("worker_id").distinct().join(r, "worker_id", "left")
+    return (s.join(rated, "worker_id", "full_outer")
                .select("worker_id", F.coalesce(F.col("_first"), F.lit(as_of)).alias("hire_date"),
                        "last_date", F.coalesce(F.col("_sa"), F.col("_ra")).alias("current_agency")))
 
@@ -172,7 +173,7 @@ def register_workers(shifts: DataFrame, workers: DataFrame) -> DataFrame:
 
 def unregistered_worker_shifts(shifts: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Workers with shifts but no register row: shifts, dates and hours."""
-    s = shifts.join(workers.select("worker_id"), "worker_id", "left_anti")
-    return s.groupBy("worker_id").agg(
+    per_worker = shifts.groupBy("worker_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("shifts"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"), T.hours(F.sum(T.paid_minutes(rules=rules))).alias("hours"))
+    return per_worker.join(workers.select("worker_id"), "worker_id", "left_anti")

@@ -89,13 +89,13 @@ def write_ingest(result: dict, shifts: DataFrame, workers: DataFrame, wage_rates
     return {"shifts": new_shifts, "workers": new_workers, "wage_rates": new_rates}
 
 
-def write_lenient_ingest(uploads: DataFrame, shifts: DataFrame, fates: DataFrame, out_dir: str,
-                         rules: Rules = DEFAULT_RULES) -> dict:
+def write_lenient_ingest(uploads: DataFrame, typed: DataFrame, shifts: DataFrame, fates: DataFrame,
+                         out_dir: str) -> dict:
     """Writes the outcome of a lenient ingest to new folders: rejected raw
     rows with their rule to ``quarantine``, and the shifts table with the
     inserted rows appended (new ids above the stored maximum) to ``shifts``."""
     from shiftwise.plans.ingest import SHIFT_FIELDS, inserted_rows, quarantined_rows
     quarantine = write_table(quarantined_rows(uploads, fates), f"{out_dir}/quarantine")
-    appended = inserted_rows(uploads, fates, shifts, rules).select("entry_id", *SHIFT_FIELDS)
+    appended = inserted_rows(typed, fates, shifts).select("entry_id", *SHIFT_FIELDS)
     new_shifts = write_table(shifts.unionByName(appended), f"{out_dir}/shifts")
     return {"quarantine": quarantine, "shifts": new_shifts}

@@ -41,13 +41,12 @@ def _first_per_key(rows: DataFrame) -> DataFrame:
                         *[F.col(f"_r.{c}").alias(c) for c in SHIFT_FIELDS if c not in KEY]))
 
 
-def accepted_new_shifts(uploads: DataFrame, shifts: DataFrame, rules: Rules = DEFAULT_RULES):
-    """Returns (new_shifts, file_errors).
+def accepted_new_shifts(t: DataFrame, shifts: DataFrame):
+    """Returns (new_shifts, file_errors) of ``typed_uploads``.
 
     A file with any invalid row is rejected whole; ``file_errors`` lists
     every failing row of such files. ``new_shifts`` holds one row per shift
     to append from the accepted files."""
-    t = typed_uploads(uploads, rules)
     bad_files = t.filter(F.col("rule").isNotNull()).select("source_file").distinct()
     errors = (t.filter(F.col("rule").isNotNull())
                .select("source_file", "row_no", "rule"))
@@ -67,7 +66,7 @@ def ingest_timesheet_batch(uploads: DataFrame, shifts: DataFrame, workers: DataF
 
     Writing order for a safe retry: workers and rates first, shifts last,
     so a rerun after a failure still finds the same shifts new."""
-    new, errors = accepted_new_shifts(uploads, shifts, rules)
+    new, errors = accepted_new_shifts(typed_uploads(uploads, rules), shifts)
     return {"errors": errors, **plan_ingest(new, shifts, workers, wage_rates, agencies, agency_markups, as_of, rules)}
 
 
@@ -87,10 +86,9 @@ def plan_ingest(new: DataFrame, shifts: DataFrame, workers: DataFrame, wage_rate
     return {"appended": appended, "new_workers": new_workers, "rate_plan": rate_plan}
 
 
-def ingest_lenient(uploads: DataFrame, shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Fate of every upload row: 'rejected' with its rule, 'duplicate' when
+def ingest_lenient(t: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Fate of every row of ``typed_uploads``: 'rejected' with its rule, 'duplicate' when
     its key is stored or inserted from an earlier row, else 'inserted'."""
-    t = typed_uploads(uploads, rules)
     valid = t.filter(F.col("rule").isNull())
     first = (valid.groupBy(*KEY).agg(F.min(F.struct(*upload_order())).alias("_o"))
                   .join(shifts.select(*KEY), KEY, "left_anti")
@@ -108,8 +106,8 @@ def quarantined_rows(uploads: DataFrame, fates: DataFrame) -> DataFrame:
                                               ["source_file", "row_no"])
 
 
-def inserted_rows(uploads: DataFrame, fates: DataFrame, shifts: DataFrame, rules: Rules = DEFAULT_RULES):
-    t = typed_uploads(uploads, rules)
+def inserted_rows(t: DataFrame, fates: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The inserted rows of ``typed_uploads`` with entry ids above the stored maximum."""
     ins = t.join(fates.filter(F.col("status") == "inserted").select("source_file", "row_no"),
                  ["source_file", "row_no"])
     return with_new_ids(ins, shifts, "entry_id", upload_order())

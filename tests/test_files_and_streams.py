@@ -97,7 +97,7 @@ def test_stream_ingest_survives_a_restart(spark):
         _drop(spark, src, i, batches[i])
     streamed = stream_ingest(spark, src, shifts, state)
     all_rows = spark.createDataFrame([r for b in batches for r in b], UPLOAD_SCHEMA)
-    batch, _errors = ingest.accepted_new_shifts(all_rows, shifts)
+    batch, _errors = ingest.accepted_new_shifts(ingest.typed_uploads(all_rows), shifts)
     cols = ["source_file", "row_no", "worker_id", "date", "in_minute", "out_minute", "lunch_minutes"]
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == \
         sorted(tuple(r) for r in batch.select(*cols).collect())

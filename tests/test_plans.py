@@ -130,12 +130,13 @@ def test_ingest_rejects_bad_files_and_a_rerun_inserts_nothing(spark):
     again = ingest.ingest_timesheet_batch(up, out["shifts"], out["workers"], out["wage_rates"], agencies, marks)
     assert again["appended"].count() == 0 and again["new_workers"].count() == 0
     fates = {(r["source_file"], r["row_no"]): (r["status"], r["rule"])
-             for r in ingest.ingest_lenient(up, shifts).collect()}
+             for r in ingest.ingest_lenient(ingest.typed_uploads(up), shifts).collect()}
     assert fates[("f1.csv", 2)] == ("inserted", None) and fates[("f1.csv", 3)] == ("duplicate", None)
     assert fates[("f1.csv", 4)] == ("duplicate", None) and fates[("f2.csv", 3)] == ("rejected", "bad_time_in")
     assert fates[("f2.csv", 2)] == ("inserted", None) and fates[("f3.csv", 2)] == ("duplicate", None)
     from shiftwise.plans.apply import write_lenient_ingest
-    lenient = write_lenient_ingest(up, shifts, ingest.ingest_lenient(up, shifts),
+    typed = ingest.typed_uploads(up)
+    lenient = write_lenient_ingest(up, typed, shifts, ingest.ingest_lenient(typed, shifts),
                                    tempfile.mkdtemp(prefix="lenient-", dir=_ckpt(spark)))
     assert [(q["source_file"], q["row_no"], q["rule"]) for q in lenient["quarantine"].collect()] == [
         ("f2.csv", 3, "bad_time_in")]
