@@ -72,7 +72,8 @@ def windows_of(rows: DataFrame, lengths: list[int], gram: int, wanted=None) -> D
 
 def filter_of(items: DataFrame) -> np.ndarray:
     """A bit filter of fixed size that holds every fingerprint of the items."""
-    words = (items.select(F.expr(f"fingerprint & {FILTER_BITS - 1}").alias("bit")).groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
+    words = (items.select(F.expr(f"fingerprint & {FILTER_BITS - 1}").alias("bit"))
+             .groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas())
     out = np.zeros(FILTER_BITS // 64, np.int64)
     out[words["word"]] = words["bits"]

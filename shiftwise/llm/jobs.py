@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm import (
-    decontamination, licences, line_dedup, mixing, near_duplicates, page_text, quality_model, quality_rules, token_files, toxicity)
+    decontamination, licences, line_dedup, mixing, near_duplicates, page_text, quality_model, quality_rules,
+    token_files, toxicity)
 from shiftwise.llm.rows import number_rows
 
 

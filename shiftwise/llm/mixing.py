@@ -41,8 +41,9 @@ def learn_words(labelled: DataFrame, domains: list[str]) -> Column:
 
 def posteriors(buckets: Column, words: Column, n_domains: int, evidence: float) -> Column:
     """The domains' probabilities, as if the text had `evidence` words of its mean kind."""
-    scores = F.transform(words, lambda row: F.aggregate(
-        buckets, F.lit(0.0), lambda total, bucket: total + F.get(row, bucket)) * evidence / F.greatest(F.size(buckets), F.lit(1)))
+    weight = evidence / F.greatest(F.size(buckets), F.lit(1))
+    scores = F.transform(words, lambda row: weight * F.aggregate(
+        buckets, F.lit(0.0), lambda total, bucket: total + F.get(row, bucket)))
     return let(scores, lambda s: let(F.transform(s, lambda x: F.exp(x - F.array_max(s))), lambda e: F.transform(
         e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda total, y: total + y))))
 
@@ -77,7 +78,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: s
         F.size(buckets).cast("long").alias("n_tokens"),
         posteriors(buckets, words, len(domains), evidence).alias("posteriors")))
     out = docs.withColumn("__placed", placed)
-    out = out.withColumns({"n_tokens": F.col("__placed.n_tokens"), "posteriors": F.col("__placed.posteriors")}).drop("__placed")
+    out = out.withColumns({name: F.col("__placed")[name] for name in ("n_tokens", "posteriors")}).drop("__placed")
     fitted = out.select("n_tokens", "posteriors").checkpoint()
 
     share = [F.col("posteriors")[i] for i in range(len(domains))]

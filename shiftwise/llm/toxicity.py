@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm.text_arrays import (
-    LOWER, WORD_BYTES, Texts, find_words, mixed, ngram_hashes, slices, span_hasher, texts_of)
+    LOWER, WORD_BYTES, Texts, find_words, ngram_hashes, slices, span_hasher, texts_of)
 from shiftwise.session import checkpoint_dir
 
 #: Insults by theme; each theme is a voter.
@@ -200,9 +200,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
                 owner, place = lex.find(*terms_of(part["text"])[:2])
                 votes = lex.poll(owner, place, len(part))
                 bounds = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(votes), pa.ListArray.from_arrays(pa.array(bounds), pa.array(place.astype(np.int32)))],
-                    ["doc_id", "votes", "terms"])
+                terms = pa.ListArray.from_arrays(pa.array(bounds), pa.array(place.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(votes), terms], ["doc_id", "votes", "terms"])
 
     voted = rows.mapInArrow(vote, f"doc_id {kind}, votes long, terms array<int>").checkpoint()
     patterns = voted.groupBy("votes").count().toArrow()  # 2 ** voters at most

@@ -65,7 +65,8 @@ def test_benchmark_windows_equal_brute_force(spark):
     vocabulary = ["Boat", "sea", "é", "7", "harbour", "x"]
     say = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     items = [say(30), say(13), say(5), say(1) + "-unique", None, "", "?!"]
-    texts = [say(rng.randint(0, 60)) for _ in range(40)] + [None, "", items[0].upper(), "so " + items[0] + " it ends", items[0]]
+    texts = [say(rng.randint(0, 60)) for _ in range(40)]
+    texts += [None, "", items[0].upper(), "so " + items[0] + " it ends", items[0]]
     benchmark = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(items)], "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.find_benchmark(table(spark, texts, n_words="x"), benchmark).collect()}
     for i, text in enumerate(texts):
@@ -143,11 +144,13 @@ def test_token_files_round_trip(spark, tokenizer_file):
 def test_rates_bring_domains_to_their_shares(spark):
     rng = random.Random(6)
     say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(3)) for _ in range(rng.randint(20, 80)))
-    rows = [(i, say("abcd") if i % 4 else say("wxyz"), "left" if i % 4 else "right") for i in range(400)] + [(400, None, None), (401, "", None)]
+    rows = [(i, say("abcd") if i % 4 else say("wxyz"), "left" if i % 4 else "right") for i in range(400)]
+    rows += [(400, None, None), (401, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
     labelled = docs.where("doc_id < 200").select("text", F.col("rate").alias("domain"))
     got = mixing.mix(docs, labelled, {"left": 0.5, "right": 0.5})
-    sums = got.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[i]) for i in (0, 1)), F.sum("n_tokens")).first()
+    reached = (F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[i]) for i in (0, 1))
+    sums = got.agg(*reached, F.sum("n_tokens")).first()
     assert abs(sums[0] / sums[2] - 0.5) < 0.01 and abs(sums[1] / sums[2] - 0.5) < 0.01
     assert got.count() == 402 and got.where("copies < floor(rate) or copies > ceil(rate)").count() == 0
     assert mixing.mix(docs, labelled, {"left": 0.9, "right": 0.1}, least_rate=1.0).where("copies < 1").count() == 0
