@@ -60,7 +60,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: s
     """Fit a rate for each row of `docs` so that domains get their target shares.
 
     `labelled` holds `text` and `domain`; `targets` gives each domain's share
-    of `tokens`, by default as many as there are. Tokens are words here. Adds
+    of `tokens`, by default as many as there are, or as many more as it takes
+    to meet all targets without a rate below `least_rate`. Tokens are words here. Adds
     `n_tokens`, `posteriors` (in the order of `targets`), `rate` (no less than
     `least_rate`) and `copies`, a whole number whose mean is the rate. Steps go
     on until one changes no domain's total by more than `tolerance` of all.
@@ -85,7 +86,11 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: s
     n = F.col("n_tokens")
     sums = fitted.agg(*(F.coalesce(F.sum(n * a * b), F.lit(0.0)) for a in share for b in share), F.sum(n)).first()
     together, total = np.array(sums[:-1]).reshape(len(domains), -1), float(sums[-1] or 0)
-    goal = np.array([targets[d] for d in domains]) / sum(targets.values()) * (total if tokens is None else tokens)
+    targeted = np.array([targets[d] for d in domains]) / sum(targets.values())
+    if tokens is None:
+        least = least_rate * together.sum(1)  # a text's posteriors add up to 1
+        tokens = max([total, *(least[targeted > 0] / targeted[targeted > 0])])
+    goal = targeted * tokens
     scale = np.sqrt(np.maximum(np.diag(together), 1.0))  # errors count in proportion to a domain's size
     size = 1 / max(np.linalg.eigvalsh(together / np.outer(scale, scale)).max(), 1e-9)
 

@@ -149,10 +149,12 @@ def test_rates_bring_domains_to_their_shares(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
     labelled = docs.where("doc_id < 200").select("text", F.col("rate").alias("domain"))
     got = mixing.mix(docs, labelled, {"left": 0.5, "right": 0.5})
-    reached = (F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[i]) for i in (0, 1))
+    reached = [F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[i]) for i in (0, 1)]
     sums = got.agg(*reached, F.sum("n_tokens")).first()
     assert abs(sums[0] / sums[2] - 0.5) < 0.01 and abs(sums[1] / sums[2] - 0.5) < 0.01
     assert got.count() == 402 and got.where("copies < floor(rate) or copies > ceil(rate)").count() == 0
     assert mixing.mix(docs, labelled, {"left": 0.9, "right": 0.1}, least_rate=1.0).where("copies < 1").count() == 0
+    sums = mixing.mix(docs, labelled, {"left": 0.2, "right": 0.8}, least_rate=1.0).agg(*reached).first()
+    assert abs(sums[0] / sum(sums) - 0.2) < 0.01
     assert mixing.mix(docs.limit(0), labelled, {"left": 1.0}).count() == 0
     assert mixing.mix(docs, labelled.limit(0), {"left": 0.5, "right": 0.5}).count() == 402
