@@ -78,7 +78,7 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     groups = near_duplicates.group_near_duplicates(docs).join(docs.select("row", "doc_id"), "row")
     names = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_documents"))
     names = names.checkpoint()  # so that the join can split a large group
-    return groups.join(names, "group").select("doc_id", "class_id", "n_documents", "n_links", "kept")
+    return groups.join(names, "group").select("doc_id", "class_id", "n_documents", "n_confirmed", "kept")
 
 
 def drop_repeated_lines(spark: SparkSession, base: str) -> DataFrame:

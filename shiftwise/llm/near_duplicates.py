@@ -4,9 +4,10 @@ Texts are sets of five-word shingles, weighted by how often they occur. Each
 signature component holds the shingle that arrives first in a Poisson process
 whose rates are the weights, so two texts agree on a component with their
 probability Jaccard similarity. Texts that agree on a whole band meet in a
-bucket. There each is compared with the most central texts, not with
-everybody, and what is similar enough is linked; groups are the connected
-texts.
+bucket. There each is first compared with the most central texts, which joins
+most of each group. Similar texts that are still apart share one of their
+rarest shingles, so a second pass compares those that do. Groups are the
+connected texts.
 """
 
 from __future__ import annotations
@@ -99,6 +100,26 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.bincount(owner, count - 1, n) / np.maximum(np.bincount(owner, minlength=n), 1)
 
 
+def rarest(column: pa.Array, common: np.ndarray, often: np.ndarray, least_similarity: float) -> tuple[pa.Array, pa.Array]:
+    """So many of each text's rarest shingles that similar texts share one of them, and how many shingles it has.
+
+    `common` holds shingles, ascending, and `often` how frequent each is; others count as rare. Two texts are similar
+    only if at most a small part of either's shingles is missing in the other, and they are put in one order.
+    """
+    owner, element, _ = shingles(column)
+    place = np.minimum(np.searchsorted(common, element), len(common) - 1)
+    frequency = np.where(common[place] == element, often[place], 0) if len(common) else np.zeros(len(element), int)
+    order = np.lexsort((element, frequency, owner))
+    owner, element = owner[order], element[order]
+    size = np.bincount(owner, minlength=len(column))
+    taken = np.where(size > 0, size - np.ceil(least_similarity * size - 1e-9).astype(int) + 1, 0)
+    taken = np.minimum(taken, size)
+    first = np.cumsum(size) - size
+    kept = np.arange(len(owner)) - first[owner] < taken[owner]
+    bounds = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(element[kept].view(np.int64))), pa.array(size)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's component, for `links` of `a` and `b`.
 
@@ -158,6 +179,60 @@ def candidates(members: DataFrame) -> DataFrame:
             .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
 
 
+def common_shingles(texts: DataFrame, n_sampled: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that one in a thousand of the texts holds, ascending, and in how many of a sample they are."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(part["text"])[1].view(np.int64))], ["shingle"])
+
+    n = texts.count()
+    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
+    found = (texts.where(chance < n_sampled / max(n, 1)).select("text").mapInArrow(list_shingles, "shingle long")
+             .groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > max(min(n, n_sampled) / 1000, 2)).toArrow())
+    common, often = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(common)
+    return common[order], often[order]
+
+
+def still_apart(texts: DataFrame, roots: DataFrame, least_similarity: float) -> DataFrame:
+    """All pairs of `texts` that may be similar and have different roots, as `a`, `b` and their roots.
+
+    `roots` gives the `root` of each `node` that has another. A shingle's most
+    frequent root is paired with the others only, so a large group costs no
+    more than its size for each text outside it.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
+
+    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [part["node"], *rarest(part["text"], *common.value, least_similarity)], ["node", "rarest", "size"])
+
+    rows = (texts.select("node", "text").mapInArrow(list_rarest, "node long, rarest array<long>, size long")
+            .join(roots, "node", "left")
+            .select("node", F.coalesce("root", "node").alias("root"), "size", F.posexplode("rarest").alias("at", "shingle"))
+            .withColumn("left", F.col("size") - F.col("at")).drop("at").checkpoint())
+    split = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rows = rows.join(split.select("shingle").checkpoint(), "shingle").checkpoint()
+    main = (rows.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("main")).checkpoint())
+    outside = rows.join(main, "shingle").where("root != main").select(
+        "shingle", F.col("node").alias("x"), F.col("root").alias("x_root"), F.col("size").alias("x_size"),
+        F.col("left").alias("x_left"), "main").checkpoint()
+    # two texts outside the main root meet twice, so one of the meetings is enough; from the first shingle that two
+    # texts share, in order, enough must be left in both
+    part = least_similarity / (1 + least_similarity)
+    pairs = rows.join(outside, "shingle").where(
+        (F.col("root") != F.col("x_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("x")))
+        & (F.least("left", "x_left") >= part * (F.col("size") + F.col("x_size")) - 1e-6))
+    one, other = F.struct("node", "root"), F.struct(F.col("x").alias("node"), F.col("x_root").alias("root"))
+    return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct().select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("a_root"), F.col("b.root").alias("b_root"))
+
+
 def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
                           least_similarity: float = 0.8) -> DataFrame:
     """Give every row of `docs` the group of its text.
@@ -165,8 +240,9 @@ def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
     `row` is a column of numbers that differ between rows and are the same in
     every scan, as `number_rows` adds. Returns it with `group` (the smallest
     row whose text is linked to this one's, directly or through others),
-    `n_links` (the different texts found similar to its own) and `kept`, true
-    for one row of each group. Texts are linked if they share at least
+    `n_confirmed` (how many comparisons found its text similar to another; texts
+    known to be in one group are not all compared) and `kept`, true for one row
+    of each group. Texts are linked if they share at least
     `least_similarity` of their different five-word shingles; case and
     punctuation don't count.
 
@@ -196,12 +272,22 @@ def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
                 alike = similarity(part["left"], part["right"]) >= least_similarity
                 yield part.select(["a", "b"]).filter(pa.array(alike))
 
-    links = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").checkpoint())
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    groups = (copies.select("copy", "node").join(connected(links), "node", "left").join(counts, "node", "left")
-              .select("copy", F.coalesce("root", "node").alias("group"),
-                      F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")).checkpoint())
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+                .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").checkpoint())
+
+    links = similar(pairs)
+    roots = connected(links)
+    apart = still_apart(texts, roots, least_similarity).checkpoint()
+    late = similar(apart)
+    joined = connected(apart.join(late, ["a", "b"]).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    counts = (links.union(late).select(F.explode(F.array("a", "b")).alias("node"))
+              .groupBy("node").agg(F.count("*").alias("n_confirmed")))
+    groups = (copies.select("copy", "node").join(roots, "node", "left").join(counts, "node", "left")
+              .select("copy", F.coalesce("root", "node").alias("node"),
+                      F.coalesce("n_confirmed", F.lit(0).cast("long")).alias("n_confirmed"))
+              .join(joined, "node", "left")
+              .select("copy", F.coalesce("root", "node").alias("group"), "n_confirmed").checkpoint())
     return signed.select(F.col("node").alias(row), "copy").join(groups, "copy").select(
-        row, "group", "n_links", (F.col(row) == F.col("group")).alias("kept"))
+        row, "group", "n_confirmed", (F.col(row) == F.col("group")).alias("kept"))
