@@ -1,6 +1,6 @@
 """Find known licences by the digest of their canonical text.
 
-Texts that differ in case, punctuation, line breaks, copyright lines or
+Texts that differ in case, punctuation, line breaks, titles, copyright lines or
 spelling have one canonical form, and one digest. Whole documents are looked
 up among licence texts, and single lines among the usual notices.
 """
@@ -23,10 +23,15 @@ SPELLINGS = {
 }
 COPYRIGHT_LINE = r"^(copyright|c) (c )?(\d|by |the |yyyy|year)|^all rights reserved$|^\d{4}( \d{4})* "
 
+#: Titles of licences whose text is often given without one, and copyright lines of any form. They count as such only
+#: above the text, since a wrapped line within it may begin with "copyright" too.
+HEADING = (r"^((the|mit|x11|expat|bsd|isc|freebsd|new|revised|modified|simplified|or|[23]|two|three|clause|license)( |$))+$"
+           r"|^(portions )?(copyright|c)( |$)")
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text without case, punctuation and variant spellings; blank ones are empty."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit(" c ")), r"[^\p{L}\p{N}\n]+", " ")
     for variant, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
     return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
@@ -34,7 +39,9 @@ def canonical_lines(text: Column) -> Column:
 
 def document_digest(lines: Column) -> Column:
     kept = F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
-    return F.sha2(F.array_join(kept, " "), 256)
+    body = let(kept, lambda k: F.slice(
+        k, F.greatest(F.array_position(F.transform(k, lambda line: ~line.rlike(HEADING)), True), F.lit(1)), F.size(k)))
+    return F.sha2(F.array_join(body, " "), 256)
 
 
 def known_licences(spark: SparkSession, folder: Path = KNOWN) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,20 @@ def test_licences_in_any_dress(spark):
     assert got == [(0, "MIT", 0), (1, "MIT", 0), (2, "MIT", 3), (6, "reserved", 1)]
 
 
+def test_licences_as_published(spark):
+    headings = {"MIT": "MIT License\n\nCopyright (c) Microsoft Corporation.", "ISC": "ISC License\n\nCopyright © A. Body",
+                "BSD-2-Clause": "BSD 2-Clause License\n\nCopyright (c) 2020, A. Body\nAll rights reserved.",
+                "BSD-3-Clause": 'BSD 3-Clause "New" or "Revised" License\n\nCopyright A. Body and others'}
+    texts = []
+    for width in (60, 70, 80):
+        for name, heading in headings.items():
+            paragraphs = (licences.KNOWN / f"{name}.txt").read_text().split("\n\n")
+            texts.append("\n\n".join([heading, *(textwrap.fill(p, width) for p in paragraphs)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.find_licences(docs, licences.known_licences(spark)).where("line is null").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(list(headings) * 3))
+
+
 def labelled_corpus(spark, n, make):
     rng = random.Random(11)
     rows = [(i, *make(rng, i % 5 == 0)) for i in range(n)]
