@@ -74,6 +74,7 @@ def pieces(page: str) -> Iterator[Piece]:
     """The page's text in order; scripts, styles, controls and comments are left out."""
     open_elements: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     block, tags, at = 0, [], 0
+    space = ""  # white space alone between tags parts the text around it
 
     def close(name: str) -> None:
         for i in range(len(open_elements) - 1, 0, -1):
@@ -82,9 +83,11 @@ def pieces(page: str) -> Iterator[Piece]:
                 return
 
     for token in TOKEN.finditer(page):
-        if token.start() > at and not page[at : token.start()].isspace():
-            yield Piece(page[at : token.start()], open_elements[-1][1], block, tuple(tags))
-            tags = []
+        if page[at : token.start()].isspace():
+            space = " "
+        elif token.start() > at:
+            yield Piece(space + page[at : token.start()], open_elements[-1][1], block, tuple(tags))
+            tags, space = [], ""
         at = token.end()
         name = (token["name"] or "").lower()
         if not name:
@@ -101,7 +104,7 @@ def pieces(page: str) -> Iterator[Piece]:
                 found.update([flag.lower()] if flag else re.findall(r"[^\W\d_]+", value.lower()))
             open_elements.append((name, open_elements[-1][1] | found))
     if page[at:].strip():
-        yield Piece(page[at:], open_elements[-1][1], block, tuple(tags))
+        yield Piece(space + page[at:], open_elements[-1][1], block, tuple(tags))
 
 
 class Weights(NamedTuple):

@@ -67,6 +67,12 @@ def test_main_text_of_a_page(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_white_space_between_inline_elements(spark):
+    page = "<article><p><b>Two</b> <i>boats</i>\n<!-- x --><a>left</a> <b>har</b><i>bour</i> at dawn.</p> <p>All were well.</p></article>"
+    pages = spark.createDataFrame([(page,)], "html string")
+    assert page_text.extract_text(pages).first().text == "Two boats left harbour at dawn.\n\nAll were well."
+
+
 def test_licences_in_any_dress(spark):
     mit = (licences.KNOWN / "MIT.txt").read_text()
     dressed = "Copyright (c) 2020 A. Body\n\n" + mit.upper().replace(" ", "  ").replace(",", "")
