@@ -34,6 +34,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 PLAIN = INLINE | frozenset(
     "html body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th td caption pre "
     "blockquote figure figcaption center details summary".split())
+#: Marks of labelled pages.
+LABELS = frozenset(["data-main", "data-other"])
 #: A paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                            "p pre section table ul".split())
@@ -102,7 +104,12 @@ def pieces(page: str) -> Iterator[Piece]:
             found = {name} - PLAIN
             for value, flag in ATTRIBUTE.findall(token["rest"]):
                 found.update([flag.lower()] if flag else re.findall(r"[^\W\d_]+", value.lower()))
-            open_elements.append((name, open_elements[-1][1] | found))
+            around = open_elements[-1][1]
+            if name in ("html", "body"):  # their classes tell what the page has, not what its text is
+                found &= LABELS
+            elif name == "main":  # never stands in an element of other text, so names around it are the layout's
+                around &= LABELS
+            open_elements.append((name, around | found))
     if page[at:].strip():
         yield Piece(space + page[at:], open_elements[-1][1], block, tuple(tags))
 
@@ -124,7 +131,7 @@ def learn(pages: list[str], rounds: int = 1500, decay: float = 0.0001) -> Weight
     """
     found = [piece for page in pages for piece in pieces(page)]
     main = np.array(["data-main" in x.marks and "data-other" not in x.marks for x in found], float)
-    names = sorted({mark for x in found for mark in x.marks} - {"data-main", "data-other"})
+    names = sorted({mark for x in found for mark in x.marks} - LABELS)
     held = np.array([[name in x.marks for name in names] for x in found], float)
     share = np.where(main == 1, 0.5 / main.sum(), 0.5 / (1 - main).sum())
     weights, base = np.zeros(len(names)), 0.0

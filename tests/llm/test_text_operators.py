@@ -67,6 +67,14 @@ def test_main_text_of_a_page(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_layout_names_around_the_main_text(spark):
+    text = '<h1>Boats</h1><p>Two boats left the harbour at dawn.</p><div class="ad"><p>Buy a boat today.</p></div>'
+    pages = [f'<html class="menu"><body class="has-sidebar"><article>{text}</article></body></html>',
+             f'<body><div class="header widget"><main>{text}</main></div></body>']
+    found = page_text.extract_text(spark.createDataFrame([(page,) for page in pages], "html string")).collect()
+    assert [r.text for r in found] == ["Boats\n\nTwo boats left the harbour at dawn."] * 2
+
+
 def test_white_space_between_inline_elements(spark):
     page = "<article><p><b>Two</b> <i>boats</i>\n<!-- x --><a>left</a> <b>har</b><i>bour</i> at dawn.</p> <p>All were well.</p></article>"
     pages = spark.createDataFrame([(page,)], "html string")
