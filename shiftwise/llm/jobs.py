@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.llm import (
     decontamination, licences, line_dedup, mixing, near_duplicates, page_text, quality_model, quality_rules,
-    token_files, toxicity)
+    source_divergence, token_files, toxicity, vector_search)
 from shiftwise.llm.rows import number_rows
 
 
@@ -101,3 +101,14 @@ def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents")
     mixed = mixing.mix(docs, languages_of_labelled(spark, docs, base), LANGUAGE_SHARES)
     return mixed.select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
+
+
+def compare_document_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return source_divergence.compare_sources(table(spark, base, "documents"))
+
+
+def find_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_search.find_nearest(vectors, vectors.where("id % 100 = 0"), k=10)
