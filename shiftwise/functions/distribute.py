@@ -158,3 +158,18 @@ def chunked_row_number(df: DataFrame, keys: list[str], date_col: str, tie_col: s
     return (local.join(offsets, chunk)
                  .withColumn(out_col, (F.col("_rn_off") + F.col("_rn_local")).cast("int"))
                  .drop("_rn_local", "_rn_off"))
+
+
+def total_before(df: DataFrame, keys: list[str], date_col: str, order: list[str], value_col: str,
+                 out_col: str) -> DataFrame:
+    """Adds the sum of ``value_col`` over the earlier rows of the same keys, by
+    date and then ``order``, without putting a key's rows in one task: rows
+    are summed within a date, and one total per date is carried on."""
+    chunk = keys + [date_col]
+    earlier = (Window.unboundedPreceding, -1)
+    dates = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(*earlier)
+    carried = df.groupBy(*chunk).agg(F.sum(value_col).alias("_total")).select(
+        *chunk, F.coalesce(F.sum("_total").over(dates), F.lit(0)).alias("_carried"))
+    within = F.sum(value_col).over(Window.partitionBy(*chunk).orderBy(*order).rowsBetween(*earlier))
+    return (df.withColumn("_within", F.coalesce(within, F.lit(0))).join(carried, chunk)
+              .withColumn(out_col, F.col("_carried") + F.col("_within")).drop("_carried", "_within"))

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shiftwise.operators import approx, costs, hours, listings, quality, rates, weekly, workers
+from shiftwise.operators import approx, costs, hours, listings, presence, quality, rates, weekly, workers
 from shiftwise.plans import apply, changes, ingest, reconcile
 from shiftwise.plans.apply import apply_dedupe_with_backup, write_ingest, write_lenient_ingest, write_table
 from shiftwise.rules import DEFAULT_AS_OF
@@ -72,6 +72,41 @@ def worker_weekly_cost(spark, base) -> DataFrame:
     return costs.worker_weekly_cost(*_cost_tables(spark, base))
 
 
+def overtime_premium_cost(spark, base, factor: float = 1.5) -> DataFrame:
+    return costs.overtime_premium_cost(*_cost_tables(spark, base), factor=factor)
+
+
+def _edited_markups(spark, base) -> DataFrame:
+    """The markup table with the submitted changes."""
+    markups, agencies, submitted = _t(spark, base, "agency_markups", "agencies", "markup_changes")
+    return changes.apply_row_changes(markups, "markup_id", changes.change_markups(markups, agencies, submitted), submitted)
+
+
+def markup_edit_cost_impact(spark, base) -> DataFrame:
+    """What the submitted markup changes would do to billed cost; nothing is saved."""
+    return costs.markup_edit_cost_impact(*_cost_tables(spark, base), _edited_markups(spark, base))
+
+
+def invoice_adjustments(spark, base) -> DataFrame:
+    """Credits and charges that follow from all submitted edits; nothing is saved."""
+    s, r, a, m, corrections, rate_edits = _t(spark, base, "shifts", "wage_rates", "agencies", "agency_markups",
+                                             "entry_corrections", "rate_changes")
+    folder = scratch_dir(spark, "invoice-adjustments")
+    corrected, _ = changes.correct_entries(s, corrections)
+    edited = (changes.apply_corrections(s, write_table(corrected, f"{folder}/corrected")),
+              changes.apply_row_changes(r, "rate_id", changes.change_wage_rates(r, rate_edits), rate_edits),
+              _edited_markups(spark, base))
+    return costs.invoice_adjustments((s, r, m), edited, a)
+
+
+def overlapping_shift_time(spark, base) -> DataFrame:
+    return presence.overlapping_shift_time(_t(spark, base, "shifts"))
+
+
+def hourly_headcount(spark, base) -> DataFrame:
+    return presence.hourly_headcount(_t(spark, base, "shifts"))
+
+
 # --- rates ----------------------------------------------------------------
 
 def wage_as_of(spark, base) -> DataFrame:
@@ -109,6 +144,14 @@ def attach_positions(spark, base) -> DataFrame:
     return rates.attach_positions(*_t(spark, base, "shifts", "wage_rates"))
 
 
+def agency_markup_coverage(spark, base) -> DataFrame:
+    return rates.agency_markup_coverage(*_t(spark, base, "shifts", "agencies", "agency_markups"))
+
+
+def rate_history_gaps(spark, base) -> DataFrame:
+    return rates.rate_history_gaps(*_t(spark, base, "shifts", "wage_rates"))
+
+
 # --- weekly ---------------------------------------------------------------
 
 def weekly_summary(spark, base) -> DataFrame:
@@ -152,6 +195,12 @@ def ordered_weekly_report(spark, base) -> DataFrame:
     return weekly.ordered_weekly_report(_t(spark, base, "shifts"))
 
 
+def weekly_hours_report(spark, base, show_all: bool = True, order_by: str = "worker",
+                        descending: bool = False) -> DataFrame:
+    return weekly.weekly_hours_report(*_t(spark, base, "shifts", "workers"), show_all=show_all, order_by=order_by,
+                                      descending=descending)
+
+
 def agency_weekly_overtime(spark, base) -> DataFrame:
     return weekly.agency_weekly_overtime(_t(spark, base, "shifts"))
 
@@ -202,6 +251,10 @@ def forecast_worker_hours(spark, base, active_only: bool = False) -> DataFrame:
     return workers.forecast_worker_hours(*_t(spark, base, "shifts", "workers"), active_only=active_only)
 
 
+def forecast_backtest(spark, base) -> DataFrame:
+    return workers.forecast_backtest(_t(spark, base, "shifts"))
+
+
 def register_workers(spark, base, out_dir: str | None = None) -> DataFrame:
     """The new workers; the table with them is written under ``out_dir``."""
     shifts_df, registered = _t(spark, base, "shifts", "workers")
@@ -360,6 +413,10 @@ def rule_impact_report(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     return reconcile.rule_impact_report(*_t(spark, base, "shifts", "wage_rates"), as_of=as_of)
 
 
+def rule_impact_counts(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reconcile.rule_impact_counts(*_t(spark, base, "shifts", "wage_rates"), as_of=as_of)
+
+
 def upsert_wage_rates(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     req, s, r, a, m = _t(spark, base, "wage_requests", "shifts", "wage_rates", "agencies", "agency_markups")
     return reconcile.plan_rate_upserts(req, s, r, a, m, as_of)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from shiftwise.functions import time as T
 from shiftwise.functions.distribute import BROADCAST_MAX_ROWS, as_of_join, broadcast_if_small, validity_intervals
 from shiftwise.functions.parsing import normalize_position
 from shiftwise.rules import DEFAULT_RULES, Rules
@@ -145,6 +146,44 @@ def attach_positions(shifts: DataFrame, wage_rates: DataFrame, rules: Rules = DE
                           F.coalesce(F.col("_role"), F.lit(rules.default_position)).alias("position")))
 
 
-__all__ = ["markup_validity_intervals", "wage_rate_intervals", "markup_as_of", "wage_as_of",
+def agency_markup_coverage(shifts: DataFrame, agencies: DataFrame, agency_markups: DataFrame,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Agencies and months with shifts for which no markup was in force, why,
+    and from when the agency has one.
+
+    Only an agency's first markup date matters, so the shifts are reduced to
+    one row per agency and date before they meet it."""
+    firsts = agencies.select("agency_id", F.col("name").alias("agency")).join(
+        agency_markups.groupBy("agency_id").agg(F.min("effective_date").alias("first_markup_date")), "agency_id", "left")
+    days = (shifts.filter(F.col("agency").isNotNull()).groupBy("agency", "date")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum(T.paid_minutes(rules=rules)).alias("m")))
+    first = F.col("first_markup_date")
+    return (days.join(broadcast_if_small(firsts), "agency", "left").filter(first.isNull() | (F.col("date") < first))
+                .groupBy("agency", T.month_label("date").alias("month"),
+                         F.when(F.col("agency_id").isNull(), "unknown_agency").when(first.isNull(), "no_markup")
+                          .otherwise("starts_later").alias("reason"), "first_markup_date")
+                .agg(F.sum("n").alias("shifts"), F.array_sort(F.collect_list("date")).alias("dates"),
+                     T.hours(F.sum("m")).alias("hours"))
+                .select("agency", "month", "reason", "shifts", "dates", "hours", "first_markup_date"))
+
+
+def rate_history_gaps(shifts: DataFrame, wage_rates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Workers and months with shifts before the worker's first dated rate,
+    which are priced at the fallback. Workers without dated rates have no gaps.
+
+    The shifts are reduced to one row per worker and date before they meet
+    the first rate dates, so a shared badge stays small."""
+    firsts = (wage_rates.filter(F.col("effective_date").isNotNull()).groupBy("worker_id")
+                        .agg(F.min("effective_date").alias("first_rate_date")))
+    days = shifts.groupBy("worker_id", "date").agg(F.count(F.lit(1)).alias("n"),
+                                                   F.sum(T.paid_minutes(rules=rules)).alias("m"))
+    return (days.join(firsts, "worker_id").filter(F.col("date") < F.col("first_rate_date"))
+                .groupBy("worker_id", T.month_label("date").alias("month"), "first_rate_date")
+                .agg(F.sum("n").alias("shifts"), T.hours(F.sum("m")).alias("hours"), F.min("date").alias("first_date"),
+                     F.max("date").alias("last_date"))
+                .select("worker_id", "month", "shifts", "hours", "first_date", "last_date", "first_rate_date"))
+
+
+__all__ = ["agency_markup_coverage", "rate_history_gaps", "markup_validity_intervals", "wage_rate_intervals", "markup_as_of", "wage_as_of",
            "bill_rates", "static_markups", "flag_rate_overrides", "attach_positions",
            "standard_rate", "static_markup"]

@@ -211,6 +211,32 @@ def ordered_weekly_report(shifts: DataFrame, rules: Rules = DEFAULT_RULES, limit
     return ranked.select("rank", "worker_id", "week_start", "total_hours", "remaining_hours")
 
 
+#: What the weekly hours can be ordered by; ids are compared ignoring case.
+REPORT_ORDERS = {"worker": "lower(worker_id)", "week": "week_start", "total": "minutes", "remaining": "-minutes"}
+
+
+def weekly_hours_report(shifts: DataFrame, workers: DataFrame, show_all: bool = True, order_by: str = "worker",
+                        descending: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Hours per worker and week, ranked by the chosen column: 'worker',
+    'week', 'total' or 'remaining'. Ties go by worker id ignoring case, worker
+    id and week, always ascending.
+
+    ``show_all`` includes inactive workers and those not registered, whose
+    ``is_active`` is null; without it only active ones are listed."""
+    if order_by not in REPORT_ORDERS:
+        raise ValueError(f"order_by must be one of {', '.join(REPORT_ORDERS)}, not {order_by}")
+    weeks = (shifts.select("worker_id", T.week_start("date").alias("week_start"), T.paid_minutes(rules=rules).alias("m"))
+                   .groupBy("worker_id", "week_start").agg(F.sum("m").alias("minutes")))
+    weeks = weeks.join(workers.select("worker_id", "is_active"), "worker_id", "left")
+    if not show_all:
+        weeks = weeks.filter(F.col("is_active"))
+    chosen = F.expr(REPORT_ORDERS[order_by])
+    ranked = global_rank(weeks, [chosen.desc() if descending else chosen.asc(), F.lower("worker_id"),
+                                 F.col("worker_id"), F.col("week_start")])
+    return ranked.select("rank", "worker_id", "is_active", "week_start", T.hours("minutes").alias("total_hours"),
+                         T.hours(F.lit(rules.weekly_cap_minutes) - F.col("minutes")).alias("remaining_hours"))
+
+
 def agency_weekly_overtime(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per (agency, week): workers, hours and overtime with each worker's
     hours capped per agency and week (not split at month ends)."""

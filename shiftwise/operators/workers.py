@@ -164,6 +164,37 @@ def forecast_worker_hours(shifts: DataFrame, workers: DataFrame | None = None, a
                     (num >= den * rules.weekly_cap_minutes).alias("overtime_risk"))
 
 
+def forecast_backtest(shifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How well the forecast would have met each past week, and how often it
+    missed overtime.
+
+    Every week of a worker but the first is predicted from the worker's
+    earlier weeks alone. Their sums of y and x*y run along with the weeks, so
+    one pass over the worker-weeks fits all lines. A prediction is the fraction
+    that ``forecast_worker_hours`` uses, so overtime is decided exactly.
+    """
+    by_week = Window.partitionBy("worker_id").orderBy("week_start")
+    earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    n = F.col("n")
+    weeks = (shifts.select("worker_id", T.week_start("date").alias("week_start"), T.paid_minutes(rules=rules).alias("m"))
+                   .groupBy("worker_id", "week_start").agg(F.sum("m").alias("y"))
+                   .withColumn("n", (F.row_number().over(by_week) - 1).cast("long"))
+                   .select("week_start", "n", "y", F.sum("y").over(earlier).alias("sy"),
+                           F.sum(n * F.col("y")).over(earlier).alias("sxy"))
+                   .filter(n > 0))
+    top = F.when(n == 1, F.col("sy")).otherwise(6 * F.col("sxy") - 2 * (n - 1) * F.col("sy"))
+    bottom = F.when(n == 1, F.lit(1)).otherwise(n * (n - 1))
+    cap = rules.weekly_cap_minutes
+    weeks = weeks.select("week_start", "y", (F.abs(top - F.col("y") * bottom) / bottom).alias("error"),
+                         (top >= bottom * cap).alias("predicted"), (F.col("y") >= cap).alias("actual"))
+    return weeks.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("workers"), (F.sum("y") / F.count(F.lit(1)) / 60).alias("mean_actual_hours"),
+        (F.avg("error") / 60).alias("mean_abs_error"),
+        F.count_if(F.col("predicted") & F.col("actual")).alias("overtime_hit"),
+        F.count_if(~F.col("predicted") & F.col("actual")).alias("overtime_missed"),
+        F.count_if(F.col("predicted") & ~F.col("actual")).alias("false_alarm"))
+
+
 def register_workers(shifts: DataFrame, workers: DataFrame) -> DataFrame:
     """New worker rows for ids seen in shifts but not registered: active,
     no name."""

@@ -326,5 +326,16 @@ def rule_impact_report(shifts: DataFrame, wage_rates: DataFrame, as_of: dt.date
     return d.unionByName(a)
 
 
+def rule_impact_counts(shifts: DataFrame, wage_rates: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How many rates ``rule_impact_report`` would change, in all and by kind:
+    one row, with zeros if there are no rates."""
+    rates = wage_rates.join(worker_tenure(shifts, wage_rates, as_of), "worker_id", "left").select(
+        (~F.col("effective_date").eqNullSafe(F.col("hire_date"))).alias("date"),
+        (F.col("current_agency").isNotNull() & ~F.col("agency").eqNullSafe(F.col("current_agency"))).alias("agency"))
+    return rates.agg(F.count(F.lit(1)).alias("wage_rates"), F.count_if(F.col("date") | F.col("agency")).alias("to_change"),
+                     F.count_if("date").alias("date_changes"), F.count_if("agency").alias("agency_changes"),
+                     F.count_if(F.col("date") & F.col("agency")).alias("both_changes"))
+
+
 def changes_in(plan: DataFrame) -> DataFrame:
     return plan.filter(F.col("action").isin("insert", "update", "delete"))
