@@ -1,8 +1,9 @@
-WITH weeks AS (
+WITH worked AS (
     SELECT worker_id, date_trunc('week', date)::DATE AS week_start,
-           sum(greatest(0, (out_minute - in_minute + 1440) % 1440 - coalesce(lunch_minutes, 30))) AS minutes,
-           row_number() OVER (PARTITION BY worker_id ORDER BY date_trunc('week', date)) - 1 AS k
-    FROM shifts GROUP BY ALL
+           sum(greatest(0, (out_minute - in_minute + 1440) % 1440 - coalesce(lunch_minutes, 30))) AS minutes
+    FROM shifts GROUP BY 1, 2
+), weeks AS (
+    SELECT *, row_number() OVER (PARTITION BY worker_id ORDER BY week_start) - 1 AS k FROM worked
 ), lines AS (
     SELECT w.worker_id, w.week_start, w.k, any_value(w.minutes) AS actual, avg(e.minutes) AS mean_minutes,
            count(*) AS n, sum(e.minutes) AS total,

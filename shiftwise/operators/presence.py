@@ -36,7 +36,7 @@ def overlapping_shift_time(shifts: DataFrame) -> DataFrame:
     hours = x.groupBy(*hour).agg(F.max("end").alias("_end")).select(*hour, F.max("_end").over(before).alias("_carried"))
     within = Window.partitionBy(*hour).orderBy("start", "entry_id").rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_within", F.max("end").over(within)).join(hours, hour)
-    covered = F.least(F.col("end"), F.greatest("_within", "_carried")) - F.col("start")
+    covered = F.least(F.col("end"), F.coalesce(F.greatest("_within", "_carried"), "start")) - F.col("start")
     return (x.select("entry_id", "worker_id", "date", "agency", covered.cast("int").alias("overlap_minutes"))
              .filter(F.col("overlap_minutes") > 0))
 

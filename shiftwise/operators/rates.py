@@ -184,6 +184,6 @@ def rate_history_gaps(shifts: DataFrame, wage_rates: DataFrame, rules: Rules = D
                 .select("worker_id", "month", "shifts", "hours", "first_date", "last_date", "first_rate_date"))
 
 
-__all__ = ["agency_markup_coverage", "rate_history_gaps", "markup_validity_intervals", "wage_rate_intervals", "markup_as_of", "wage_as_of",
-           "bill_rates", "static_markups", "flag_rate_overrides", "attach_positions",
+__all__ = ["markup_validity_intervals", "wage_rate_intervals", "markup_as_of", "wage_as_of",
+           "agency_markup_coverage", "rate_history_gaps", "bill_rates", "static_markups", "flag_rate_overrides", "attach_positions",
            "standard_rate", "static_markup"]
