@@ -4,10 +4,10 @@ Texts are sets of five-word shingles, weighted by how often they occur. Each
 signature component holds the shingle that arrives first in a Poisson process
 whose rates are the weights, so two texts agree on a component with their
 probability Jaccard similarity. Texts that agree on a whole band meet in a
-bucket. There each is first compared with the most central texts, which joins
-most of each group. Similar texts that are still apart share one of their
-rarest shingles, so a second pass compares those that do. Groups are the
-connected texts.
+bucket. There each is first compared with the most central text, which joins
+most of each group. Buckets whose texts are still in different groups are then
+parted by longer runs of components, and compared there again. Every comparison
+is of all shingles. Groups are the connected texts.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from shiftwise.session import checkpoint_dir
 #: Signatures have so many bands of four components.
 BANDS, ROWS = 20, 4
 SHINGLE = 5
+#: Runs of up to so many times four components tell which texts of a bucket to compare next.
+LONGEST = 4
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,26 +102,6 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.bincount(owner, count - 1, n) / np.maximum(np.bincount(owner, minlength=n), 1)
 
 
-def rarest(column: pa.Array, common: np.ndarray, often: np.ndarray, least_similarity: float) -> tuple[pa.Array, pa.Array]:
-    """So many of each text's rarest shingles that similar texts share one of them, and how many shingles it has.
-
-    `common` holds shingles, ascending, and `often` how frequent each is; others count as rare. Two texts are similar
-    only if at most a small part of either's shingles is missing in the other, and they are put in one order.
-    """
-    owner, element, _ = shingles(column)
-    place = np.minimum(np.searchsorted(common, element), len(common) - 1)
-    frequency = np.where(common[place] == element, often[place], 0) if len(common) else np.zeros(len(element), int)
-    order = np.lexsort((element, frequency, owner))
-    owner, element = owner[order], element[order]
-    size = np.bincount(owner, minlength=len(column))
-    taken = np.where(size > 0, size - np.ceil(least_similarity * size - 1e-9).astype(int) + 1, 0)
-    taken = np.minimum(taken, size)
-    first = np.cumsum(size) - size
-    kept = np.arange(len(owner)) - first[owner] < taken[owner]
-    bounds = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(element[kept].view(np.int64))), pa.array(size)
-
-
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's component, for `links` of `a` and `b`.
 
@@ -145,92 +127,84 @@ def connected(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def windows() -> Column:
-    """Every four neighbouring components of a signature, wherever they start."""
+def runs_of_four() -> Column:
+    """Every four neighbouring components of a signature, by the place of the first; the last are followed by the first."""
     parts = []
     for i in range(BANDS):
         band, after = F.col("bands")[i], F.col("bands")[(i + 1) % BANDS]
-        for shift in range(0, 64, 16):
-            value = F.shiftrightunsigned(band, shift).bitwiseOR(F.shiftleft(after, 64 - shift)) if shift else band
-            parts.append(F.xxhash64(F.lit(64 * i + shift), value))
+        parts += [F.shiftrightunsigned(band, shift).bitwiseOR(F.shiftleft(after, 64 - shift)) if shift else band
+                  for shift in range(0, 64, 16)]
     return F.array(parts)
 
 
-def candidates(members: DataFrame) -> DataFrame:
-    """Pairs to compare, from rows of `node` and `bands`.
+def bucketed(members: DataFrame) -> DataFrame:
+    """The buckets of texts that share a band with another: one for every four neighbouring components.
 
-    Texts that share a band with another are put into finer buckets, by every
-    four neighbouring components. A text's centrality is the number of texts it
-    meets there, and each is paired with the most central one of each bucket:
-    the original of many edited copies where all agree, and a copy with the
-    same edits where only some do.
+    From rows of `node` and `bands`; returns `node`, `at`, `bucket` and how many texts are in it (`n`, at least 2).
     """
     bands = members.select("node", F.posexplode("bands").alias("at", "band"))
     shared = bands.groupBy("at", "band").agg(F.count("*").alias("n")).where("n > 1")
     near = bands.join(shared, ["at", "band"]).select("node").distinct()
-    rows = members.join(near, "node").select("node", F.explode(windows()).alias("bucket")).checkpoint()
+    rows = members.join(near, "node").checkpoint().select("node", F.posexplode(runs_of_four()).alias("at", "run"))
+    rows = rows.select("node", "at", F.xxhash64("at", "run").alias("bucket"))
     # a written side leaves the other free to be split where a bucket is large
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    rows = rows.join(shared, "bucket").checkpoint()
+    return rows.join(shared, "bucket").checkpoint()
+
+
+def pair_with_central(rows: DataFrame) -> DataFrame:
+    """Pair each text with the most central one of each of its buckets.
+
+    A text's centrality is the number of texts it meets. So the original of many edited copies is taken where all
+    agree, and a copy with the same edits where only some do.
+    """
     central = rows.groupBy("node").agg(F.sum("n").alias("met"))
-    rows = rows.join(central, "node")
-    leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader")).checkpoint()
+    leaders = (rows.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
+               .checkpoint())
     return (rows.join(leaders, "bucket").where("node != leader")
             .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
 
 
-def common_shingles(texts: DataFrame, n_sampled: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that one in a thousand of the texts holds, ascending, and in how many of a sample they are."""
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(part["text"])[1].view(np.int64))], ["shingle"])
-
-    n = texts.count()
-    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
-    found = (texts.where(chance < n_sampled / max(n, 1)).select("text").mapInArrow(list_shingles, "shingle long")
-             .groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > max(min(n, n_sampled) / 1000, 2)).toArrow())
-    common, often = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(common)
-    return common[order], often[order]
+def mixed_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of buckets whose texts have different roots."""
+    mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rows.join(mixed.select("bucket").checkpoint(), "bucket")
 
 
-def still_apart(texts: DataFrame, roots: DataFrame, least_similarity: float) -> DataFrame:
-    """All pairs of `texts` that may be similar and have different roots, as `a`, `b` and their roots.
+def pair_those_apart(rows: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """More pairs from buckets whose texts are still in different groups, as `a`, `b` and their roots.
 
-    `roots` gives the `root` of each `node` that has another. A shingle's most
-    frequent root is paired with the others only, so a large group costs no
-    more than its size for each text outside it.
+    Such a bucket is parted by longer runs of components, up to `LONGEST` times four. The fewer texts agree on a run,
+    the more alike they are; in each part, two texts are compared with all those that are not in their group.
+    `roots` gives the `root` of each `node` that has another.
     """
-    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
+    rows = rows.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "at", "bucket")
+    apart = mixed_buckets(rows).groupBy("node", "root").agg(F.collect_list("at").alias("places")).checkpoint()
+    place = F.col("at")
+    longer = [F.xxhash64(place, *(F.col("runs")[(place + 4 * i) % (BANDS * ROWS)] for i in range(n)))
+              for n in range(2, LONGEST + 1)]
+    rows = (apart.join(members, "node").select("node", "root", runs_of_four().alias("runs"), F.explode("places").alias("at"))
+            .select("node", "root", F.explode(F.array(longer)).alias("bucket")))
+    rows = mixed_buckets(rows.checkpoint()).checkpoint()
+    one, other = F.struct("node", "root"), F.col("chosen")
+    by_chance = F.xxhash64("bucket", "node")
+    chosen = rows.groupBy("bucket").agg(F.array(F.min_by(one, by_chance), F.max_by(one, by_chance)).alias("chosen")).checkpoint()
+    pairs = (rows.join(chosen, "bucket").withColumn("chosen", F.explode("chosen")).where(F.col("root") != F.col("chosen.root"))
+             .select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct())
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("a_root"),
+                        F.col("b.root").alias("b_root"))
+
+
+def promising(pairs: DataFrame, members: DataFrame, least_share: float) -> DataFrame:
+    """The pairs whose signatures agree on at least `least_share` of their components."""
 
-    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part["node"], *rarest(part["text"], *common.value, least_similarity)], ["node", "rarest", "size"])
-
-    rows = (texts.select("node", "text").mapInArrow(list_rarest, "node long, rarest array<long>, size long")
-            .join(roots, "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root"), "size", F.posexplode("rarest").alias("at", "shingle"))
-            .withColumn("left", F.col("size") - F.col("at")).drop("at").checkpoint())
-    split = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rows = rows.join(split.select("shingle").checkpoint(), "shingle").checkpoint()
-    main = (rows.groupBy("shingle", "root").agg(F.count("*").alias("n"))
-            .groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("main")).checkpoint())
-    outside = rows.join(main, "shingle").where("root != main").select(
-        "shingle", F.col("node").alias("x"), F.col("root").alias("x_root"), F.col("size").alias("x_size"),
-        F.col("left").alias("x_left"), "main").checkpoint()
-    # two texts outside the main root meet twice, so one of the meetings is enough; from the first shingle that two
-    # texts share, in order, enough must be left in both
-    part = least_similarity / (1 + least_similarity)
-    pairs = rows.join(outside, "shingle").where(
-        (F.col("root") != F.col("x_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("x")))
-        & (F.least("left", "x_left") >= part * (F.col("size") + F.col("x_size")) - 1e-6))
-    one, other = F.struct("node", "root"), F.struct(F.col("x").alias("node"), F.col("x_root").alias("root"))
-    return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct().select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("a_root"), F.col("b.root").alias("b_root"))
+            left, right = (batch[c].flatten().to_numpy().view(np.int16).reshape(len(batch), -1) for c in ("left", "right"))
+            yield batch.drop_columns(["left", "right"]).filter(pa.array((left == right).mean(1) >= least_share))
+
+    sides = [members.select(F.col("node").alias(end), F.col("bands").alias(name)) for end, name in (("a", "left"), ("b", "right"))]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select(*pairs.columns, "left", "right").mapInArrow(compare, pairs.schema)
 
 
 def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
@@ -263,8 +237,11 @@ def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
               .mapInArrow(sign, "node long, copy binary, bands array<long>").checkpoint())
     copies = signed.groupBy("copy").agg(F.min(F.struct("node", "bands")).alias("first")).select("copy", "first.*")
     copies = copies.checkpoint()
-    pairs = candidates(copies.select("node", "bands")).checkpoint()
-    texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").checkpoint()
+    members = copies.select("node", "bands")
+    buckets = bucketed(members)
+    # signatures of texts that are alike enough agree on far more components than this
+    least_share = max(0.0, least_similarity - 0.3)
+    pairs = promising(pair_with_central(buckets), members, least_share).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,13 +250,14 @@ def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
                 yield part.select(["a", "b"]).filter(pa.array(alike))
 
     def similar(pairs: DataFrame) -> DataFrame:
+        texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
         return (pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
                 .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").checkpoint())
 
     links = similar(pairs)
     roots = connected(links)
-    apart = still_apart(texts, roots, least_similarity).checkpoint()
+    apart = promising(pair_those_apart(buckets, members, roots), members, least_share).checkpoint()
     late = similar(apart)
     joined = connected(apart.join(late, ["a", "b"]).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
     counts = (links.union(late).select(F.explode(F.array("a", "b")).alias("node"))

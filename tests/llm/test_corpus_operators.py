@@ -66,7 +66,7 @@ def test_similar_texts_meet_without_a_central_one(spark, monkeypatch):
     docs = number_rows(table(spark, [centre, left, left + " end", "something else"]))
     ids = {r.doc_id: r.row for r in docs.collect()}
     pairs = spark.createDataFrame([sorted((ids[0], ids[i]), reverse=True) for i in (1, 2)], "a long, b long")
-    monkeypatch.setattr(near_duplicates, "candidates", lambda members: pairs)  # both meet the central text only
+    monkeypatch.setattr(near_duplicates, "pair_with_central", lambda buckets: pairs)  # both meet the central text only
     got = {r.row: r for r in near_duplicates.group_near_duplicates(docs).collect()}
     assert got[ids[1]].group == got[ids[2]].group != got[ids[0]].group
     assert [got[ids[i]].n_confirmed for i in range(4)] == [0, 1, 1, 0]
