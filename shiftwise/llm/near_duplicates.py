@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.llm.text_arrays import (
     LOWER, WORD_BYTES, Texts, find_words, mixed, ngram_hashes, slices, span_hasher, texts_of)
+from shiftwise.llm.rows import saved
 from shiftwise.session import checkpoint_dir
 
 #: Signatures have so many bands of four components.
@@ -145,11 +146,11 @@ def bucketed(members: DataFrame) -> DataFrame:
     bands = members.select("node", F.posexplode("bands").alias("at", "band"))
     shared = bands.groupBy("at", "band").agg(F.count("*").alias("n")).where("n > 1")
     near = bands.join(shared, ["at", "band"]).select("node").distinct()
-    rows = members.join(near, "node").checkpoint().select("node", F.posexplode(runs_of_four()).alias("at", "run"))
+    rows = saved(members.join(near, "node"), "near").select("node", F.posexplode(runs_of_four()).alias("at", "run"))
     rows = rows.select("node", "at", F.xxhash64("at", "run").alias("bucket"))
     # a written side leaves the other free to be split where a bucket is large
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    return rows.join(shared, "bucket").checkpoint()
+    return saved(rows.join(shared, "bucket"), "buckets")
 
 
 def pair_with_central(rows: DataFrame) -> DataFrame:
@@ -179,13 +180,14 @@ def pair_those_apart(rows: DataFrame, members: DataFrame, roots: DataFrame) -> D
     `roots` gives the `root` of each `node` that has another.
     """
     rows = rows.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "at", "bucket")
-    apart = mixed_buckets(rows).groupBy("node", "root").agg(F.collect_list("at").alias("places")).checkpoint()
+    apart = mixed_buckets(rows).groupBy("node", "root").agg(F.collect_list("at").alias("places"))
     place = F.col("at")
     longer = [F.xxhash64(place, *(F.col("runs")[(place + 4 * i) % (BANDS * ROWS)] for i in range(n)))
               for n in range(2, LONGEST + 1)]
-    rows = (apart.join(members, "node").select("node", "root", runs_of_four().alias("runs"), F.explode("places").alias("at"))
+    rows = (saved(apart.join(members, "node"), "apart")
+            .select("node", "root", runs_of_four().alias("runs"), F.explode("places").alias("at"))
             .select("node", "root", F.explode(F.array(longer)).alias("bucket")))
-    rows = mixed_buckets(rows.checkpoint()).checkpoint()
+    rows = saved(mixed_buckets(rows), "parted")
     one, other = F.struct("node", "root"), F.col("chosen")
     by_chance = F.xxhash64("bucket", "node")
     chosen = rows.groupBy("bucket").agg(F.array(F.min_by(one, by_chance), F.max_by(one, by_chance)).alias("chosen")).checkpoint()
@@ -234,9 +236,9 @@ def group_near_duplicates(docs: DataFrame, row: str = "row", text: str = "text",
 
     rows = docs.select(F.col(row).alias("node"), F.col(text).alias("text"))
     signed = (rows.withColumn("copy", F.coalesce(F.unhex(F.md5("text")), F.lit(b"")))
-              .mapInArrow(sign, "node long, copy binary, bands array<long>").checkpoint())
-    copies = signed.groupBy("copy").agg(F.min(F.struct("node", "bands")).alias("first")).select("copy", "first.*")
-    copies = copies.checkpoint()
+              .mapInArrow(sign, "node long, copy binary, bands array<long>"))
+    signed = saved(signed, "signed")
+    copies = saved(signed.groupBy("copy").agg(F.min(F.struct("node", "bands")).alias("first")).select("copy", "first.*"), "copies")
     members = copies.select("node", "bands")
     buckets = bucketed(members)
     # signatures of texts that are alike enough agree on far more components than this

@@ -12,6 +12,13 @@ from shiftwise.session import scratch_dir
 PLACE_BITS = 26
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The table written as Parquet under `spark.checkpoint.dir` and read from there; a checkpoint takes several times the space."""
+    folder = scratch_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def number_rows(docs: DataFrame, row: str = "row") -> DataFrame:
     """The table with a different number for each row.
 
@@ -32,7 +39,4 @@ def number_rows(docs: DataFrame, row: str = "row") -> DataFrame:
         else:
             if numbered.groupBy(row).agg(F.count("*").alias("n")).where("n > 1").isEmpty():
                 return numbered
-    folder = scratch_dir(docs.sparkSession, "rows")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    numbered.write.parquet(folder)
-    return docs.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows")

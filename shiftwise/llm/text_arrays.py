@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -116,7 +116,7 @@ def span_hasher(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Callable[
 
     `values` has a random number for each value that the data can have.
     """
-    powers, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    powers, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
     return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

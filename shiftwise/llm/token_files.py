@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 from shiftwise.llm.text_arrays import mixed, slices, span_hasher
 from shiftwise.session import scratch_dir
 
-#: Pieces whose ids a worker remembers at most, in about 200 MB.
-REMEMBERED = 1_000_000
+#: Pieces whose ids a worker remembers at most, in about 60 MB.
+REMEMBERED = 300_000
 #: Stands for a missing document id, which sorts first.
 NO_ID = np.iinfo(np.int64).min
 
