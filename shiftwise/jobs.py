@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shiftwise.operators import approx, costs, hours, listings, presence, quality, rates, weekly, workers
 from shiftwise.plans import apply, changes, ingest, reconcile
 from shiftwise.plans.apply import apply_dedupe_with_backup, write_ingest, write_lenient_ingest, write_table
+from shiftwise.plans.publish import save_tables
 from shiftwise.rules import DEFAULT_AS_OF
 from shiftwise.session import scratch_dir
 from shiftwise.sources import files
@@ -370,6 +371,33 @@ def change_workers(spark, base, out_dir: str | None = None) -> DataFrame:
     return changed
 
 
+def save_form_edits(spark, base, out_dir: str | None = None) -> DataFrame:
+    """Saves all submitted edits of wage rates, markups and workers together;
+    returns what changed in each table. ``plans.publish.saved_tables`` reads
+    the new tables from ``out_dir``, and ``rejected`` there lists the rejected
+    changes with their reason. If the job stops early, what was saved before
+    stays in force."""
+    r, rate_edits, m, a, markup_edits, w, worker_edits = _t(
+        spark, base, "wage_rates", "rate_changes", "agency_markups", "agencies", "markup_changes", "workers",
+        "worker_changes")
+    folder, plans = out_dir or scratch_dir(spark, "form-edits"), scratch_dir(spark, "form-edits-plans")
+    stored = {"wage_rates": ("rate_id", r), "agency_markups": ("markup_id", m), "workers": ("worker_id", w)}
+    judged = {"wage_rates": changes.judge_wage_rate_changes(r, rate_edits),
+              "agency_markups": changes.judge_markup_changes(m, a, markup_edits),
+              "workers": changes.judge_worker_changes(w, worker_edits)}
+    judged = {name: write_table(plan, f"{plans}/{name}") for name, plan in judged.items()}
+    rejected = [plan.filter(F.col("outcome") == "error").select(F.lit(name).alias("table_name"), "change_id", "reason")
+                for name, plan in judged.items()]
+    saved = save_tables({
+        "wage_rates": changes.apply_row_changes(r, "rate_id", judged["wage_rates"], rate_edits),
+        "agency_markups": changes.apply_row_changes(m, "markup_id", judged["agency_markups"], markup_edits),
+        "workers": changes.apply_worker_updates(w, changes.change_workers(w, worker_edits)),
+        "rejected": rejected[0].unionByName(rejected[1]).unionByName(rejected[2])}, folder)
+    counts = [changes.count_saved_changes(name, key, before, judged[name], saved[name])
+              for name, (key, before) in stored.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def correct_entries(spark, base, out_dir: str | None = None) -> DataFrame:
     """The corrected shifts; rejected corrections are in ``rejected`` with their reason."""
     shifts_df, submitted = _t(spark, base, "shifts", "entry_corrections")
@@ -422,11 +450,17 @@ def upsert_wage_rates(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return reconcile.plan_rate_upserts(req, s, r, a, m, as_of)
 
 
-def onboard_workers(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def onboard_workers(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """One row per requested worker: created or updated, and the billed rate.
+    The new workers and rates are saved together under ``out_dir``, where
+    ``plans.publish.saved_tables`` reads them with the report."""
     req, w, s, r, a, m = _t(spark, base, "wage_requests", "workers", "shifts", "wage_rates", "agencies",
                             "agency_markups")
-    report, _new_workers, _plan = reconcile.plan_onboarding(req, w, s, r, a, m, as_of)
-    return report
+    folder, plans = out_dir or scratch_dir(spark, "onboard"), scratch_dir(spark, "onboard-plans")
+    report, new_workers, plan = reconcile.plan_onboarding(req, w, s, r, a, m, as_of)
+    plan = write_table(plan, f"{plans}/rates")
+    return save_tables({"workers": w.unionByName(new_workers), "wage_rates": reconcile.apply_rate_plan(r, plan),
+                        "report": report}, folder)["report"]
 
 
 def wage_rate_backfill(spark, base, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -485,6 +519,13 @@ def ingest_timesheet_batch_lenient(spark, base, out_dir: str | None = None) -> D
     return fates
 
 
+def upload_results(spark, base) -> DataFrame:
+    """What each uploaded file would create, without saving anything."""
+    u, s, w, r = _t(spark, base, "timesheet_uploads", "shifts", "workers", "wage_rates")
+    typed = write_table(ingest.typed_uploads(u), f"{scratch_dir(spark, 'upload-results')}/typed")
+    return ingest.upload_results(typed, s, w, r)
+
+
 def export_timesheets(spark, base, out_dir: str | None = None) -> DataFrame:
     path = f"{out_dir or scratch_dir(spark, 'export')}/timesheets_csv"
     return files.export_timesheets(_t(spark, base, "shifts"), path)

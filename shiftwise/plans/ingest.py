@@ -86,6 +86,24 @@ def plan_ingest(new: DataFrame, shifts: DataFrame, workers: DataFrame, wage_rate
     return {"appended": appended, "new_workers": new_workers, "rate_plan": rate_plan}
 
 
+def upload_results(t: DataFrame, shifts: DataFrame, workers: DataFrame, wage_rates: DataFrame) -> DataFrame:
+    """What to tell the sender of each file of ``typed_uploads``: whether it
+    was accepted, and how many entries, workers and wage rates it created.
+
+    A worker is created by the first file, in order, that brings a new entry
+    for them, unless they are stored; wage rates likewise."""
+    files = t.groupBy("source_file").agg((F.count_if(F.col("rule").isNotNull()) == 0).alias("accepted"))
+    new, _ = accepted_new_shifts(t, shifts)
+    firsts = new.groupBy("worker_id").agg(F.min(F.struct("received_at", "source_file"))["source_file"].alias("source_file"))
+
+    def created(stored: DataFrame, name: str) -> DataFrame:
+        return firsts.join(stored, "worker_id", "left_anti").groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
+
+    return (files.join(new.groupBy("source_file").agg(F.count(F.lit(1)).alias("new_entries")), "source_file", "left")
+                 .join(created(workers, "workers_created"), "source_file", "left")
+                 .join(created(wage_rates, "wage_rates_created"), "source_file", "left").fillna(0))
+
+
 def ingest_lenient(t: DataFrame, shifts: DataFrame) -> DataFrame:
     """Fate of every row of ``typed_uploads``: 'rejected' with its rule, 'duplicate' when
     its key is stored or inserted from an earlier row, else 'inserted'."""
@@ -113,5 +131,5 @@ def inserted_rows(t: DataFrame, fates: DataFrame, shifts: DataFrame) -> DataFram
     return with_new_ids(ins, shifts, "entry_id", upload_order())
 
 
-__all__ = ["typed_uploads", "accepted_new_shifts", "ingest_timesheet_batch", "plan_ingest", "ingest_lenient",
+__all__ = ["typed_uploads", "accepted_new_shifts", "ingest_timesheet_batch", "plan_ingest", "upload_results", "ingest_lenient",
            "quarantined_rows", "inserted_rows"]

@@ -69,24 +69,27 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+EXPORTED = ["worker_id", "date", "time_in", "time_out", "lunch_minutes", "agency"]
+
+
 def timesheet_export_rows(shifts: DataFrame) -> DataFrame:
-    """Export values of each shift as strings: dates YYYY-MM-DD, times HH:MM,
-    null lunch and agency as empty cells."""
+    """The cells of each shift's line: dates YYYY-MM-DD, times HH:MM."""
     def hhmm(m):
         return F.format_string("%02d:%02d", F.floor(F.col(m) / 60).cast("int"), (F.col(m) % 60).cast("int"))
     return shifts.select(
-        "entry_id", "worker_id", F.date_format("date", "yyyy-MM-dd").alias("date"),
-        hhmm("in_minute").alias("time_in"), hhmm("out_minute").alias("time_out"),
-        F.coalesce(F.col("lunch_minutes").cast("string"), F.lit("")).alias("lunch_minutes"),
-        F.coalesce(F.col("agency"), F.lit("")).alias("agency"))
+        "worker_id", F.date_format("date", "yyyy-MM-dd").alias("date"), hhmm("in_minute").alias("time_in"),
+        hhmm("out_minute").alias("time_out"), F.col("lunch_minutes").cast("string").alias("lunch_minutes"), "agency")
 
 
 def export_timesheets(shifts: DataFrame, path: str) -> DataFrame:
     """Writes every shift, unfiltered, as a CSV folder with a header and no
-    id column; returns the exported values with the shift's entry_id."""
-    rows = timesheet_export_rows(shifts)
-    write_csv(rows.drop("entry_id"), path)
-    return rows
+    id column. Returns the lines read back from it, empty cells as null."""
+    write_csv(timesheet_export_rows(shifts), path)
+    schema = StructType([StructField(c, StringType()) for c in EXPORTED])
+    # cells may hold line breaks, so each file is parsed whole
+    lines = (shifts.sparkSession.read.schema(schema).option("header", True).option("multiLine", True)
+                   .option("escape", '"').csv(path))
+    return lines.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in EXPORTED])
 
 
 def snapshot_tables(tables: dict[str, DataFrame], path: str, stamp: str) -> DataFrame:
@@ -98,7 +101,7 @@ def snapshot_tables(tables: dict[str, DataFrame], path: str, stamp: str) -> Data
     for name, df in tables.items():
         out = df
         if name == "shifts":
-            out = timesheet_export_rows(df).drop("entry_id")
+            out = timesheet_export_rows(df)
         n = df.count()
         if n == 0:
             continue

@@ -23,10 +23,10 @@ def test_export_round_trip(spark):
     shifts = spark.createDataFrame([(1, "w", D(2024, 1, 2), 5, 1439, None, None, None),
                                     (2, "x,y", D(2024, 1, 3), 480, 960, 0, "A & B", None)], SHIFT_SCHEMA)
     path = os.path.join(_fresh(spark, "export"), "out")
-    rows = {tuple(r[1:]) for r in export_timesheets(shifts, path).collect()}
-    back = spark.read.option("header", True).csv(path).fillna("").collect()
+    rows = {tuple(r) for r in export_timesheets(shifts, path).collect()}
+    back = spark.read.option("header", True).csv(path).collect()
     assert {tuple(r) for r in back} == rows
-    assert ("w", "2024-01-02", "00:05", "23:59", "", "") in rows
+    assert ("w", "2024-01-02", "00:05", "23:59", None, None) in rows
 
 
 def test_read_timesheets_tags_file_and_line(spark):

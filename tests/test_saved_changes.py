@@ -97,11 +97,10 @@ def test_jobs_write_the_tables_they_change(spark, data_dir):
 
 
 def test_exported_cells_keep_blanks_quotes_and_commas(spark):
-    agencies = [" Quay ", 'the "Mill"', "a, b", None, "\\"]
+    agencies = [" Quay ", 'the "Mill"', "a, b", None, "\\", "two\nlines", "two\nlines"]
     shifts = spark.createDataFrame([(i, " w ", D(2024, 1, 2), 5, 1439, None, a, None) for i, a in enumerate(agencies)], SHIFT_SCHEMA)
     folder = scratch_dir(spark, "export-test")
-    export_timesheets(shifts, folder)
-    back = (spark.read.option("header", True).option("escape", '"').csv(folder)).collect()
+    back = export_timesheets(shifts, folder).collect()
     assert sorted((r.worker_id, r.agency or "") for r in back) == sorted((" w ", a or "") for a in agencies)
 
 
