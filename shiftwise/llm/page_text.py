@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 LABELLED_PAGES = Path(__file__).with_name("labelled_pages.html")
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|template|noscript|svg|iframe|select|textarea|button)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][\w:-]*)(?P<rest>(?:[^\"'>]++|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
@@ -67,20 +67,50 @@ class Piece(NamedTuple):
     """Text between two tags."""
 
     text: str
-    marks: frozenset[str]  # names, classes, ids and roles of the elements around it
+    names: frozenset[str]  # names, classes, ids and roles of the elements around it
+    parts: frozenset[str]  # parts of such names, as in "content-sidebar"
+    home: int | None  # the outermost article or main element around it
     block: int
     tags: tuple[str, ...]  # since the piece before
 
+    @property
+    def marks(self) -> frozenset[str]:
+        return self.names | self.parts
+
+
+class Element(NamedTuple):
+    name: str
+    names: frozenset[str] = frozenset()
+    parts: frozenset[str] = frozenset()
+    home: int | None = None
+
+    def holding(self, name: str, attributes: str, place: int) -> Element:
+        """An element within this one, with the names of both."""
+        names, parts = {name} - PLAIN, set()
+        for value, flag in ATTRIBUTE.findall(attributes):
+            if flag:
+                names.add(flag.lower())
+            for word in value.strip("\"'").lower().split():
+                found = re.findall(r"[^\W\d_]+", word)
+                (names if len(found) == 1 else parts).update(found)
+        if name in ("html", "body"):  # their classes tell what the page has, not what its text is
+            return Element(name, frozenset(names & LABELS))
+        if name == "main":  # never stands in an element of other text, so names around it are the layout's
+            return Element(name, self.names & LABELS | names & (LABELS | {"main"}), frozenset(), self.home or place)
+        if name == "article":  # a comment can be one, but "comments-open" or "content-sidebar" tell of the layout
+            return Element(name, self.names | names, frozenset(), self.home or place)
+        return Element(name, self.names | names, self.parts | parts, self.home)
+
 
 def pieces(page: str) -> Iterator[Piece]:
     """The page's text in order; scripts, styles, controls and comments are left out."""
-    open_elements: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    open_elements = [Element("")]
     block, tags, at = 0, [], 0
     space = ""  # white space alone between tags parts the text around it
 
     def close(name: str) -> None:
         for i in range(len(open_elements) - 1, 0, -1):
-            if open_elements[i][0] == name:
+            if open_elements[i].name == name:
                 del open_elements[i:]
                 return
 
@@ -88,7 +118,7 @@ def pieces(page: str) -> Iterator[Piece]:
         if page[at : token.start()].isspace():
             space = " "
         elif token.start() > at:
-            yield Piece(space + page[at : token.start()], open_elements[-1][1], block, tuple(tags))
+            yield Piece(space + page[at : token.start()], *open_elements[-1][1:], block, tuple(tags))
             tags, space = [], ""
         at = token.end()
         name = (token["name"] or "").lower()
@@ -99,19 +129,12 @@ def pieces(page: str) -> Iterator[Piece]:
         if token["end"]:
             close(name)
         elif name not in EMPTY:
-            if name in ENDS_PARAGRAPH and any(x == "p" for x, _ in open_elements):
+            if name in ENDS_PARAGRAPH and any(x.name == "p" for x in open_elements):
                 close("p")
-            found = {name} - PLAIN
-            for value, flag in ATTRIBUTE.findall(token["rest"]):
-                found.update([flag.lower()] if flag else re.findall(r"[^\W\d_]+", value.lower()))
-            around = open_elements[-1][1]
-            if name in ("html", "body"):  # their classes tell what the page has, not what its text is
-                found &= LABELS
-            elif name == "main":  # never stands in an element of other text, so names around it are the layout's
-                around &= LABELS
-            open_elements.append((name, around | found))
+            if not token["rest"].endswith("/"):  # a closed element holds nothing
+                open_elements.append(open_elements[-1].holding(name, token["rest"], token.end()))
     if page[at:].strip():
-        yield Piece(space + page[at:], open_elements[-1][1], block, tuple(tags))
+        yield Piece(space + page[at:], *open_elements[-1][1:], block, tuple(tags))
 
 
 class Weights(NamedTuple):
@@ -148,15 +171,26 @@ def learn(pages: list[str], rounds: int = 1500, decay: float = 0.0001) -> Weight
 
 
 def main_text(page: str, weights: Weights) -> str:
-    """The blocks of the best stretch, without the pieces in it that score below zero."""
+    """The blocks of the best stretch, without the pieces in it that score below zero.
+
+    If all of the page's text scores below zero, that of its article or main
+    element is scored by whole names alone.
+    """
     found = list(pieces(page))
     scores = [weights.of(piece.marks) for piece in found]
-    best, span, total, start = 0.0, (0, 0), 0.0, 0
+    if max(scores, default=0.0) <= 0:
+        scores = [weights.of(piece.names) if piece.home else -1.0 for piece in found]
+    best, span, total, start, home = 0.0, (0, 0), 0.0, 0, None
     for i, (piece, score) in enumerate(zip(found, scores)):
-        total -= sum(weights.tags.get(tag, 0.1) for tag in piece.tags)
-        if total <= 0:
-            total, start = 0.0, i
-        total += score * (len(piece.text.split()) if score > 0 else 1)  # a long advert costs no more than a short one
+        inside = total > 0 and home is not None and piece.home == home
+        if not inside:  # within an article, neither tags nor other text end the stretch
+            total -= sum(weights.tags.get(tag, 0.1) for tag in piece.tags)
+            if total <= 0:
+                total, start, home = 0.0, i, piece.home
+        if score > 0:
+            total += score * len(piece.text.split())
+        elif not inside:
+            total += score  # a long advert costs no more than a short one
         if total > best:
             best, span = total, (start, i + 1)
     blocks: dict[int, list[str]] = defaultdict(list)
@@ -174,7 +208,7 @@ def extract_text(pages: DataFrame, page: str = "html", text: str = "text", label
     which is the default; made-up layouts are added. A null or empty page, or one without main text, gives
     an empty string. Character references are decoded, white space within a
     block becomes one space, and blocks are parted by an empty line. Rows are
-    never dropped or merged.
+    never dropped or merged, and a page of any length is read whole.
     """
     if labelled is None:
         labelled = LABELLED_PAGES.read_text(encoding="utf-8")

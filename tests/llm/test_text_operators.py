@@ -3,11 +3,21 @@
 import random
 import re
 import textwrap
+from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftwise.llm import licences, page_text, quality_model, quality_rules, toxicity
 
+
+
+@cache
+def default_weights():
+    labelled = page_text.LABELLED_PAGES.read_text(encoding="utf-8").split("<!-- page -->")[1:]
+    return page_text.learn(labelled + page_text.layouts())
+
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EXTRA = "doc_id long, text string, n_words string, score string, row string, group string"
 
@@ -58,6 +68,26 @@ PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><bo
 <footer><p>&copy; The harbour office</p></footer></body></html>"""
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post comments-open">{}</article>', '<article class="article-share">{}</article>',
+    '<article id="legal-notice-2020">{}</article>', '<div class="content-sidebar-wrap"><article>{}</article></div>',
+    '<main><div class="follow-up">{}</div></main>', '<p><svg class="i"/></p><article>{}</article>',
+    '<div class="menu-wide"><main class="has-search">{}</main></div>'])
+def test_names_of_the_layout_leave_the_article(page):
+    # made-up page texts
+    text = "<h1>Low tide</h1><p>The harbour master reads the gauge at dawn and again at dusk, on every day of the year.</p>"
+    rest = "<nav><a>Home</a></nav>{}<section class='comments'><article class='comment'><p>I read mine at noon.</p></article></section>"
+    found = page_text.main_text(rest.format(page.format(text)), default_weights())
+    assert found == "Low tide\n\nThe harbour master reads the gauge at dawn and again at dusk, on every day of the year."
+
+
+def test_long_adverts_do_not_cut_an_article():
+    advert = '<div class="ad">' + "<p>Buy <b>two</b> of them now, and get one more.</p>" * 40 + "</div>"
+    page = f"<article><h1>Low tide</h1><p>It is low.</p>{advert}<p>The gauge is read at dawn, and then again at dusk.</p></article>"
+    assert page_text.main_text(page, default_weights()) == (
+        "Low tide\n\nIt is low.\n\nThe gauge is read at dawn, and then again at dusk.")
+
+
 def test_main_text_of_a_page(spark):
     rows = [(1, PAGE, "old"), (2, None, "old"), (3, "", "old"), (4, "<nav><a>Home</a></nav>", "old"), (5, "1 < 2 & 3", "old")]
     pages = spark.createDataFrame(rows, "id int, html string, text string")
