@@ -60,6 +60,7 @@ def find_licences(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
     the licence, else the number of the notice's line, from 1. Documents
     without either have no row. Null and empty texts match nothing. Repeated
     rows and ids each report their own matches. Other columns are ignored.
+    `known` is broadcast: it should be a list of some thousand texts at most.
     """
 
     def digests(lines: Column) -> Column:
@@ -72,4 +73,5 @@ def find_licences(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
     known = known.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select("licence", "whole", digest.alias("digest")).distinct()
     found = (docs.select(F.col(doc_id).alias("doc_id"), F.explode(let(canonical_lines(F.col(text)), digests)).alias("x"))
              .select("doc_id", "x.*").withColumn("whole", F.col("line").isNull()))
-    return found.join(known, ["digest", "whole"]).select("doc_id", "licence", "line")
+    # the known texts are a fixed list, so the digests of all lines stay where they are
+    return found.join(F.broadcast(known), ["digest", "whole"]).select("doc_id", "licence", "line")

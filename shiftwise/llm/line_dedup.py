@@ -72,7 +72,7 @@ def drop_repeated_runs(docs: DataFrame, text: str = "text", least_words: int = 5
     rows included. Columns of `docs` with the names of added ones are replaced.
     """
     checkpoint_dir(docs.sparkSession)
-    numbered = number_rows(docs, "__row")
+    numbered = number_rows(docs, "__row", in_order=True)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +114,9 @@ def drop_repeated_runs(docs: DataFrame, text: str = "text", least_words: int = 5
                .groupBy(F.col("row").alias("__row")).agg(F.collect_list("line").alias("__removed")))
     parts = F.split(text, "\n")
     gone = F.coalesce("__removed", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(parts, lambda line, i: ~F.array_contains("__removed", i)), "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "__removed")
+    # split once, so that the work grows with the lines of a text and not with their square
+    kept = F.transform(F.array(parts), lambda lines: F.array_join(F.transform(left, lambda i: lines[i]), "\n"))[0]
     return (numbered.join(removed, "__row", "left")
             .withColumns({"n_lines": F.coalesce(F.size(parts), F.lit(0)), "n_removed": F.size(gone),
                           text: F.when(F.size(gone) > 0, kept).otherwise(F.col(text))})

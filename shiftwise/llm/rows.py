@@ -19,7 +19,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def number_rows(docs: DataFrame, row: str = "row") -> DataFrame:
+def number_rows(docs: DataFrame, row: str = "row", in_order: bool = False) -> DataFrame:
     """The table with a different number for each row.
 
     Ids may repeat or be missing, so decisions about rows are joined back by
@@ -28,9 +28,10 @@ def number_rows(docs: DataFrame, row: str = "row") -> DataFrame:
     A row of a Parquet table is numbered by its file and its place there, so
     nothing is copied. Where that can't tell all rows apart, or there are no
     files, the table is written once under `spark.checkpoint.dir` with its
-    numbers and read from there.
+    numbers and read from there. So it is with `in_order`, where numbers rise
+    with the order of the table.
     """
-    if docs.inputFiles() and "_metadata" not in docs.columns:
+    if not in_order and docs.inputFiles() and "_metadata" not in docs.columns:
         file = F.xxhash64("_metadata.file_path").bitwiseAND((1 << 63 - PLACE_BITS) - 1)
         try:
             numbered = docs.withColumn(row, F.shiftleft(file, PLACE_BITS) + F.col("_metadata.row_index"))

@@ -7,7 +7,7 @@ word. Work is cut into slices of whole texts to keep the arrays small.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -100,15 +99,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, modulo 2**64."""
-    out = []
-    for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)):
-        powers = np.full(n, base & _MASK, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+#: Powers are kept for so many places; those further on are products.
+BLOCK = 1 << 20
+
+
+@cache
+def _powers(base: int) -> np.ndarray:
+    """The first powers of `base`, modulo 2**64."""
+    powers = np.full(BLOCK, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _powers_at(base: int, places: np.ndarray) -> np.ndarray:
+    low = _powers(base)
+    if not len(places) or places.max() < BLOCK:
+        return low[places]
+    high = np.array([pow(base, BLOCK * i, 1 << 64) for i in range(int(places.max()) // BLOCK + 1)], np.uint64)
+    return low[places % BLOCK] * high[places // BLOCK]
 
 
 def span_hasher(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -116,10 +124,15 @@ def span_hasher(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Callable[
 
     `values` has a random number for each value that the data can have.
     """
-    powers, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
-    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    for start in range(0, len(data), BLOCK):  # a long text needs no more than its sums
+        part = values[data[start : start + BLOCK]]
+        part *= _powers(_MULTIPLIER)[: len(part)]
+        part *= np.uint64(pow(_MULTIPLIER, start, 1 << 64))
+        part[0] += sums[start]
+        np.cumsum(part, out=sums[start + 1 : start + 1 + len(part)])
+    inverse = pow(_MULTIPLIER, -1, 1 << 64)
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * _powers_at(inverse, starts) + (ends - starts).astype(np.uint64))
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

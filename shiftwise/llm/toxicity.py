@@ -1,16 +1,19 @@
 """Toxicity by weak supervision: many word lists vote, a label model weighs the
 votes, and a linear classifier learns from what it concludes.
 
-The words to look for are given lists of insults, and terms (words and word
-beginnings, so that inflected forms count) that labelled toxic texts share and
-other texts lack. Each voter owns some of the terms and fires if a text holds
-one. A generative model finds, from how the voters agree over the whole corpus,
-how often each fires on toxic and on other texts and which voters repeat each
-other. Its verdicts train the classifier that scores every text.
+The words to look for are given lists of insults and hostile phrases, and terms
+(words and word beginnings, so that inflected forms count) that labelled toxic
+texts share and other texts lack. Each voter owns some of the terms and fires if
+a text holds one; one more fires on spellings that hide an insult. A generative
+model finds, from how the voters agree over the whole corpus, how often each
+fires on toxic and on other texts and which voters repeat each other. Its
+verdicts train the classifier that scores every text. The classifier also sees
+terms that are no voter's, so it can learn words that the voters don't know.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm.text_arrays import (
-    LOWER, WORD_BYTES, Texts, find_words, ngram_hashes, slices, span_hasher, texts_of)
+    LOWER, WORD_BYTES, Texts, find_words, mixed, ngram_hashes, slices, span_hasher, texts_of)
 from shiftwise.session import checkpoint_dir
 
 #: Insults by theme; each theme is a voter.
@@ -33,15 +36,31 @@ INSULTS = (
     "imbécile connard salope crétin ordure merde débile dégoûtant minable",
     "idiota imbécil estúpido basura escoria asqueroso patético mierda puta cabrón",
 )
+#: What is said to somebody; each list is a voter.
+PHRASES = (
+    ("shut up", "go to hell", "drop dead", "get lost", "kill yourself", "hang yourself", "halt die klappe",
+     "verpiss dich", "geh sterben", "ferme ta gueule", "va te faire", "va crever", "cierra la boca", "vete al infierno"),
+    ("i will kill you", "i will hurt you", "i will find you", "we know where you live", "you will regret this",
+     "you deserve to die", "ich bringe dich um", "je vais te tuer", "te voy a matar"),
+)
+#: Single letters in a row, and words with digits or signs for letters.
+DISGUISED = re.compile(r"\b[^\W\d_](?:[ .*_-][^\W\d_]){3,}\b|\b[^\W\d_]*[013457@$][\w@$]*[^\W\d_][\w@$]*")
+PLAIN_LETTERS = str.maketrans("013457@$", "oieastas", " .*_-")
 LEARNED_VOTERS = 8
+N_VOTERS = len(INSULTS) + len(PHRASES) + 1 + LEARNED_VOTERS
+#: The voter of disguised insults, and that of terms without one.
+HIDDEN, SILENT = len(INSULTS) + len(PHRASES), N_VOTERS
 #: Terms are whole words (0) and their first bytes.
 PREFIXES = (0, 4, 5, 6)
 #: Terms stand for their hashes below this number.
 HASHES = 1 << 31
 
 
-def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which text holds which term (once for each), and the least five-word hash of each text."""
+def plain_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text holds which word, word beginning or phrase of two to five words, and two samples of each text.
+
+    Texts that differ little share both samples in most cases, other texts hardly ever.
+    """
     texts = texts_of(column)
     texts = Texts(LOWER[texts.data], texts.bounds)
     words = find_words(texts, WORD_BYTES)
@@ -53,16 +72,46 @@ def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = words.starts[longer]
         term = hashes(starts, starts + size) + np.uint64(size) if size else word
         found.append((text[longer], (term % np.uint64(HASHES)).astype(np.int64)))
+    samples = np.full((len(column), 2), np.iinfo(np.int64).max, np.int64)
+    for size in range(2, 6):
+        grams = ngram_hashes(word, size)
+        first, last = text[: len(grams)], text[size - 1 :][: len(grams)]
+        inside = np.flatnonzero(first == last)
+        owner, grams = first[inside], grams[inside]
+        known = np.isin(grams, PHRASE_HASHES)
+        found.append((owner[known], (grams[known] % np.uint64(HASHES)).astype(np.int64)))
+        if size == 5:
+            for i, gram in enumerate((grams, mixed(grams))):
+                np.minimum.at(samples[:, i], owner, (gram >> np.uint64(1)).view(np.int64))
     owner, term = (np.concatenate(x) for x in zip(*found))
-    grams = ngram_hashes(word, 5)
-    least = np.full(len(column), np.iinfo(np.int64).max, np.int64)
-    np.minimum.at(least, text[: len(grams)], (grams >> np.uint64(1)).view(np.int64))
-    return owner, term, least
+    return owner, term, samples
+
+
+def phrase_hash(phrase: str) -> np.uint64:
+    words = pa.array([phrase])
+    texts = texts_of(words)
+    found = find_words(texts, WORD_BYTES)
+    return ngram_hashes(span_hasher(texts.data)(found.starts, found.ends), len(found.starts))[0]
+
+
+PHRASE_HASHES = np.array([phrase_hash(phrase) for voter in PHRASES for phrase in voter])
+
+
+def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same with the terms of disguised words, as plain letters; these are marked by 1 added to the term."""
+    owner, term, samples = plain_terms(column)
+    hidden = [(i, found.translate(PLAIN_LETTERS)) for i, text in enumerate(column.to_pylist()) if text
+              for found in DISGUISED.findall(text)]
+    if hidden:
+        place, words = zip(*hidden)
+        of, more, _ = plain_terms(pa.array(words))
+        owner, term = np.concatenate([owner, np.array(place)[of]]), np.concatenate([term, (more + 1) % HASHES])
+    return owner, term, samples
 
 
 class Lexicon(NamedTuple):
     terms: np.ndarray  # ascending
-    voters: np.ndarray  # the voter that owns each term
+    voters: np.ndarray  # the voter that owns each term, or SILENT
 
     def find(self, owner: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts that hold terms of the lexicon, and the terms' places in it, once for each text."""
@@ -77,12 +126,12 @@ class Lexicon(NamedTuple):
     def poll(self, owner: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
         """Which voters fire on each of `n` texts, a bit each."""
         votes = np.zeros(n, np.int64)
-        np.bitwise_or.at(votes, owner, 1 << self.voters[place])
+        np.bitwise_or.at(votes, owner, (1 << self.voters[place]) & ((1 << N_VOTERS) - 1))
         return votes
 
 
 def votes_matrix(votes: np.ndarray) -> np.ndarray:
-    return (votes[:, None] >> np.arange(len(INSULTS) + LEARNED_VOTERS)) & 1
+    return (votes[:, None] >> np.arange(N_VOTERS)) & 1
 
 
 def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,14 +141,18 @@ def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_lexicon(owner: np.ndarray, term: np.ndarray, toxic: np.ndarray, most: int = 4000) -> Lexicon:
-    """The given insults, and terms whose share of toxic texts chance doesn't explain.
+    """The given insults, and `most` terms at most whose share of toxic texts chance doesn't explain.
 
-    Nine in ten texts with the term must be toxic. Of all terms seen, under a tenth of one is expected to pass by chance.
+    Nine in ten texts with the term must be toxic for it to have a vote. Of all terms seen, under a tenth of one is
+    expected to pass by chance. Up to as many that are less sure have none; the classifier finds out what they say.
     """
     voters = {}
     for voter, theme in enumerate(INSULTS):
         for word in theme.split():
-            voters[int(terms_of(pa.array([word]))[1][0])] = voter
+            known = int(plain_terms(pa.array([word]))[1][0])
+            voters[known], voters[(known + 1) % HASHES] = voter, HIDDEN
+    for voter, phrases in enumerate(PHRASES):
+        voters |= {int(phrase_hash(phrase) % np.uint64(HASHES)): len(INSULTS) + voter for phrase in phrases}
     if toxic.any() and not toxic.all():
         terms, place, seen = np.unique(term, return_inverse=True, return_counts=True)
         share = toxic.mean()
@@ -108,7 +161,10 @@ def learn_lexicon(owner: np.ndarray, term: np.ndarray, toxic: np.ndarray, most:
         evidence = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
         good = np.flatnonzero((rate > 0.9) & (evidence > np.log(10 * len(terms))))
         for new in terms[good[np.argsort(-evidence[good], kind="stable")][:most]].tolist():
-            voters.setdefault(new, len(INSULTS) + new % LEARNED_VOTERS)
+            voters.setdefault(new, HIDDEN + 1 + new % LEARNED_VOTERS)
+        unsure = np.flatnonzero((rate > 0.5) & (evidence > np.log(100)))
+        for new in terms[unsure[np.argsort(-evidence[unsure], kind="stable")][:most]].tolist():
+            voters.setdefault(new, SILENT)
     return Lexicon(*(np.array(x) for x in zip(*sorted(voters.items()))))
 
 
@@ -146,6 +202,8 @@ def fit_linear(texts: np.ndarray, terms: np.ndarray, target: np.ndarray, n_terms
                decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression on the terms that texts hold, towards soft labels."""
     weights, base = np.zeros(n_terms), 0.0
+    if not len(target):
+        return weights, base
     seen = np.bincount(terms, minlength=n_terms) + 1.0
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-(base + np.bincount(texts, weights[terms], len(target)))))
@@ -160,7 +218,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
     """Learn toxicity from labelled ids and score every row of `docs`.
 
     At most `most_labelled` labelled rows, chosen by a hash of the id, give
-    terms and the share of toxic texts. The votes of all rows fit the label
+    terms (8,000 at most) and the share of toxic texts. Those that hardly differ
+    and have the same label count once. The votes of all rows fit the label
     model; the classifier learns from its verdicts on `most_fitted` rows.
     Returns `doc_id` and `score`, the probability of toxicity.
 
@@ -176,18 +235,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                owner, term, least = terms_of(part["text"])
+                owner, term, samples = terms_of(part["text"])
                 pair = np.unique(owner * HASHES + term)
                 bounds = np.searchsorted(pair, np.arange(len(part) + 1) * HASHES).astype(np.int32)
                 terms = pa.ListArray.from_arrays(pa.array(bounds), pa.array((pair % HASHES).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part["label"], terms, pa.array(least)], ["label", "terms", "least"])
+                yield pa.RecordBatch.from_arrays([part["label"], part["digest"], terms, *map(pa.array, samples.T.copy())],
+                                                 ["label", "digest", "terms", "one", "other"])
 
     sample = (labelled.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
               .dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    known = (rows.join(F.broadcast(sample), "doc_id")
-             .mapInArrow(list_terms, "label int, terms array<int>, least long")
-             .dropDuplicates(["least"])  # most copies of a text share it, and copies are no further evidence
-             .limit(most_labelled).toArrow().combine_chunks())
+    known = (rows.join(F.broadcast(sample), "doc_id").withColumn("digest", F.xxhash64("text"))
+             .mapInArrow(list_terms, "label int, digest long, terms array<int>, one long, other long")
+             .groupBy("label", "one", "other").agg(F.min_by("terms", "digest").alias("terms"), F.min("digest").alias("digest"))
+             .orderBy("digest", "label", "one", "other").limit(most_labelled).select("label", "terms").toArrow().combine_chunks())
     toxic, (owner, term) = known["label"].to_numpy().astype(int), flat(known["terms"].combine_chunks())
     learned = learn_lexicon(owner, term, toxic)
     known_votes = learned.poll(*learned.find(owner, term), len(toxic))

@@ -5,10 +5,12 @@ import re
 import textwrap
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftwise.llm import licences, page_text, quality_model, quality_rules, toxicity
+from shiftwise.llm import licences, page_text, quality_model, quality_rules, text_arrays, toxicity
 
 
 
@@ -182,3 +184,47 @@ def test_toxicity_on_held_out_texts(spark):
     unlearned = {r.doc_id: r.score for r in toxicity.score_toxicity(plain, known.limit(0)).collect()}
     assert unlearned[1] > 0.5 > unlearned[2]
     assert toxicity.score_toxicity(docs.limit(0), known).count() == 0
+
+
+def test_toxicity_of_phrases_and_disguised_words(spark):
+    # made-up chat lines; most are harmless, so that the voters' few hits stand out
+    lines = ["we know where you live", "you i d i o t", "what an 1d10t", "W e all like b-e-e-s", "they live near the quay 24h"]
+    docs = spark.createDataFrame([(i, lines[i] if i < len(lines) else f"see you at the {i}th pier") for i in range(80)],
+                                 "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(
+        docs, spark.createDataFrame([], "doc_id long, toxic int")).collect()}
+    assert min(scores[i] for i in range(3)) > 0.5 > max(scores[i] for i in range(3, 80))
+
+
+def test_toxic_words_that_no_voter_knows(spark):
+    rng = random.Random(3)
+
+    def line(*words):
+        own = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(12)]
+        return " ".join([*own, *words])
+
+    # made-up texts: "zugrak" often stands beside an insult, and in a few harmless texts too
+    texts = [line("idiot", "zugrak") for _ in range(120)] + [line("zugrak") for _ in range(30)] + [line() for _ in range(850)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i < 120)) for i in range(0, 1000, 2)], "doc_id long, toxic int")
+    owner, term, _ = toxicity.terms_of(pa.array(texts[::2]))
+    lexicon = toxicity.learn_lexicon(owner, term, np.array([i < 120 for i in range(0, 1000, 2)]))
+    word = int(toxicity.plain_terms(pa.array(["zugrak"]))[1][0])
+    assert dict(zip(lexicon.terms.tolist(), lexicon.voters.tolist()))[word] == toxicity.SILENT
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, known).collect()}
+    assert scores[121] > 3 * scores[901] and scores[1] > 0.5
+
+
+def test_terms_do_not_depend_on_neighbours():
+    texts = ["one two three four five six", "seven", None, "", "one two three four five six", "eight nine ten eleven twelve"]
+    _, _, together = toxicity.terms_of(pa.array(texts))
+    alone = [toxicity.terms_of(pa.array([text], pa.string()))[2][0].tolist() for text in texts]
+    assert together.tolist() == alone
+
+
+def test_spans_of_long_texts_hash_alike():
+    data = np.tile(np.frombuffer(b"some words, again ", np.uint8), 150_000)  # longer than two blocks
+    starts = np.arange(0, len(data), 18)
+    hashes = text_arrays.span_hasher(data)(starts, starts + 18)
+    assert len(data) > 2 * text_arrays.BLOCK and len(set(hashes.tolist())) == 1
+    assert hashes[0] == text_arrays.span_hasher(data[:18])(np.array([0]), np.array([18]))[0]
