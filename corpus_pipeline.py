@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, base), where `base` is the folder of the other
 tables, and returns the documents that go on. `run` writes every stage's
 result and reads it back, so a lost executor costs one stage at most.
+
+Null texts count as empty, repeated rows as copies of each other, and an empty
+table stays empty. The stages keep all columns of the documents, but for the
+last, whose rows tell where the tokens lie.
 """
 
 from __future__ import annotations
@@ -15,14 +19,21 @@ from shiftwise.llm.rows import number_rows
 from shiftwise.session import scratch_dir
 
 
+def send_few(spark: SparkSession) -> None:
+    """Hand Python workers a thousand rows at a time: ten thousand long texts take hundreds of megabytes on either side."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    send_few(spark)
     scored = quality_model.score_quality(docs, jobs.table(spark, base, "labels"), score="quality_score")
     return scored.where("quality_score >= 0.7").drop("quality_score")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    send_few(spark)
     numbered = number_rows(docs)
     copies = near_duplicates.group_near_duplicates(numbered).where("not kept")
     return numbered.join(copies, "row", "left_anti").drop("row")
@@ -30,6 +41,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without benchmark passages that make up a notable part of them."""
+    send_few(spark)
     numbered = number_rows(docs)
     found = decontamination.find_benchmark(numbered, jobs.table(spark, base, "benchmark"), doc_id="row")
     hit = found.where("contaminated").select(F.col("doc_id").alias("row"))
@@ -44,6 +56,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Where each document's token ids lie in the written files."""
+    send_few(spark)
     return token_files.read_tokens(token_files.write_tokens(docs, jobs.tokenizer_path()))
 
 
