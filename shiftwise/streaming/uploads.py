@@ -2,7 +2,8 @@
 
 The upload folder is read with ``readStream``; each micro-batch is handled
 in ``foreachBatch`` against state kept as Parquet folders, one sub-folder per
-batch id. A batch replayed after a restart overwrites its own sub-folder,
+batch id and month, so that a batch reads the months that it touches and no
+others. A batch replayed after a restart overwrites its own sub-folder,
 and the stream's checkpoint records which files were processed, so a stop at
 any point neither loses nor duplicates rows.
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shiftwise.functions import time as T
 from shiftwise.operators.quality import typed_uploads_for_stream
+from shiftwise.plans.changes import with_new_ids
 from shiftwise.rules import DEFAULT_RULES, Rules
 from shiftwise.sources.tables import SCHEMAS
 
@@ -28,13 +30,24 @@ def upload_schema() -> str:
     return ", ".join(f"{c} {t}" for c, t in SCHEMAS["timesheet_uploads"])
 
 
-def _read_state(spark: SparkSession, path: str, schema: str, before_batch: int) -> DataFrame:
-    """Rows written by batches before ``before_batch`` (later sub-folders,
-    left by a batch that is being replayed, are ignored)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    df = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    return df.filter(F.col("batch_id") < before_batch)
+def _read_state(spark: SparkSession, path: str, schema: str, before_batch: int, months: list[str]) -> DataFrame:
+    """Rows of these months written by batches before ``before_batch`` (later
+    sub-folders, left by a batch that is being replayed, are ignored)."""
+    return _written(spark, path, schema).filter((F.col("batch_id") < before_batch) & F.col("month").isin(months))
+
+
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written so far, with their batch and month; none if no file has arrived yet."""
+    schema += ", batch_id bigint, month string"
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def months_of(rows: DataFrame, whole_weeks: bool = False) -> list[str]:
+    """The months that the shifts' dates, or all days of their weeks, fall in."""
+    first = T.week_start("date")
+    dates = [F.col("date"), first, F.date_add(first, 6)] if whole_weeks else [F.col("date")]
+    months = rows.select(F.explode(F.array(*[T.month_label(d) for d in dates])).alias("month"))
+    return [r["month"] for r in months.distinct().collect()]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,9 +57,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, date: str = "date") -> None:
     """Idempotent: a replayed batch id replaces its own sub-folder only."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    (df.withColumn("month", T.month_label(date)).hint("rebalance", "month")
+       .write.mode("overwrite").partitionBy("month").parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
 
 
 ROW_SCHEMA = ("source_file string, row_no bigint, received_at timestamp_ntz, worker_id string, date date, "
@@ -62,13 +76,6 @@ def _first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return rows.join(seen.select(*KEY), KEY, "left_anti")
 
 
-def _results(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written so far; none if no file has arrived yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
-
-
 def run_stream(spark: SparkSession, source_dir: str, state_dir: str, handler, max_files_per_trigger: int = 1,
                source_format: str = "parquet") -> None:
     """Runs the upload stream to the end of the available files."""
@@ -80,24 +87,50 @@ def run_stream(spark: SparkSession, source_dir: str, state_dir: str, handler, ma
     q.awaitTermination()
 
 
+STORED_SCHEMA = ("entry_id bigint, source_file string, row_no bigint, worker_id string, date date, in_minute int, "
+                 "out_minute int, lunch_minutes int, agency string, position string")
+
+
+def stored_shifts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The shift table that ``stream_ingest`` appends to."""
+    return _written(spark, f"{state_dir.rstrip('/')}/shifts", STORED_SCHEMA).select("entry_id", *SHIFT_FIELDS)
+
+
 def stream_ingest(spark: SparkSession, source_dir: str, shifts: DataFrame, state_dir: str,
                   rules: Rules = DEFAULT_RULES, **kw) -> DataFrame:
-    """Appends the new shifts of arriving files to ``state_dir/inserted``.
+    """Appends the new shifts of arriving files to the stored table.
+
+    A file with any invalid row inserts nothing. A row is new unless its key
+    is stored or was inserted earlier. The table lies in ``state_dir/shifts``
+    by month; the first start copies ``shifts`` there. A batch reads and
+    writes only the months of its own shifts, and numbers them above all
+    stored ids. Returns the inserted rows."""
+    out, ids = (f"{state_dir.rstrip('/')}/{name}" for name in ("shifts", "last_ids"))
+
+    def write_last_id(rows: DataFrame, batch_id: int) -> None:
+        last = rows.agg(F.coalesce(F.max("entry_id"), F.lit(0)).cast("bigint").alias("entry_id"))
+        last.write.mode("overwrite").parquet(f"{ids}/batch_id={batch_id}")
 
-    A file with any invalid row inserts nothing. A row is new unless its
-    key is stored in ``shifts`` or was inserted earlier. Returns the
-    inserted rows (the appended part of the shifts table)."""
-    out = f"{state_dir.rstrip('/')}/inserted"
+    if not _exists(spark, f"{ids}/batch_id=-1/_SUCCESS"):
+        columns = [F.lit(None).cast(c.split()[1]).alias(c.split()[0]) if c.startswith(("source_file", "row_no"))
+                   else F.col(c.split()[0]) for c in STORED_SCHEMA.split(", ")]
+        _write_batch(shifts.select(*columns), out, -1)
+        write_last_id(shifts, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = typed_uploads_for_stream(batch, rules)
+        t = typed_uploads_for_stream(batch, rules).persist()
         bad = t.filter(F.col("rule").isNotNull()).select("source_file").distinct()
         good = t.join(bad, "source_file", "left_anti")
-        seen = _read_state(spark, out, ROW_SCHEMA, batch_id).select(*KEY).unionByName(shifts.select(*KEY))
-        _write_batch(_first_arrivals(good, seen).select(*ROW_SCHEMA_COLS), out, batch_id)
+        seen = _read_state(spark, out, STORED_SCHEMA, batch_id, months_of(good))
+        last = spark.read.schema("entry_id bigint, batch_id bigint").parquet(ids).filter(F.col("batch_id") < batch_id)
+        new = with_new_ids(_first_arrivals(good, seen), last, "entry_id", [F.col(c) for c in ORDER])
+        _write_batch(new.select(*[c.split()[0] for c in STORED_SCHEMA.split(", ")]), out, batch_id)
+        written = _written(spark, out, STORED_SCHEMA).filter(F.col("batch_id") == batch_id)
+        write_last_id(written.select("entry_id").union(last.select("entry_id")), batch_id)
+        t.unpersist()
 
     run_stream(spark, source_dir, state_dir, handle, **kw)
-    return _results(spark, out, ROW_SCHEMA).select("source_file", "row_no", *SHIFT_FIELDS)
+    return _written(spark, out, STORED_SCHEMA).filter(F.col("batch_id") >= 0).select("source_file", "row_no", *SHIFT_FIELDS)
 
 
 ROW_SCHEMA_COLS = [c.split()[0] for c in ROW_SCHEMA.split(", ")]
@@ -109,12 +142,13 @@ def _counted_rows(spark, source_dir, state_dir, rules, on_new=None, **kw) -> str
     out = f"{state_dir.rstrip('/')}/counted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = typed_uploads_for_stream(batch, rules).filter(F.col("rule").isNull())
-        seen = _read_state(spark, out, ROW_SCHEMA, batch_id)
+        t = typed_uploads_for_stream(batch, rules).filter(F.col("rule").isNull()).persist()
+        seen = _read_state(spark, out, ROW_SCHEMA, batch_id, months_of(t, whole_weeks=on_new is not None))
         new = _first_arrivals(t, seen).select(*ROW_SCHEMA_COLS)
         _write_batch(new, out, batch_id)
         if on_new is not None:
-            on_new(spark.read.parquet(f"{out}/batch_id={batch_id}"), seen, batch_id)
+            on_new(_written(spark, out, ROW_SCHEMA).filter(F.col("batch_id") == batch_id), seen, batch_id)
+        t.unpersist()
 
     run_stream(spark, source_dir, state_dir, handle, **kw)
     return out
@@ -125,7 +159,7 @@ def streaming_weekly_hours(spark: SparkSession, source_dir: str, state_dir: str,
     """Weekly paid hours and shift counts per worker from arriving rows of
     any age; a repeated key counts once, at its first arrival."""
     out = _counted_rows(spark, source_dir, state_dir, rules, **kw)
-    rows = _results(spark, out, ROW_SCHEMA)
+    rows = _written(spark, out, ROW_SCHEMA)
     return (rows.groupBy("worker_id", T.week_start("date").alias("week_start"))
                 .agg(F.count(F.lit(1)).cast("bigint").alias("shifts"),
                      T.hours(F.sum("paid_minutes")).alias("hours")))
@@ -165,10 +199,10 @@ def streaming_overtime_alerts(spark: SparkSession, source_dir: str, state_dir: s
             hit = rows.filter((F.col("_prev") < level) & (F.col("_cum") >= level)).select(
                 "worker_id", "week_start", F.lit(label).alias("alert"), "source_file", "row_no", "received_at")
             out = hit if out is None else out.unionByName(hit)
-        _write_batch(out, alerts, batch_id)
+        _write_batch(out, alerts, batch_id, "week_start")
 
     _counted_rows(spark, source_dir, state_dir, rules, on_new=on_new, **kw)
-    return _results(spark, alerts, ALERT_SCHEMA)
+    return _written(spark, alerts, ALERT_SCHEMA).drop("batch_id", "month")
 
 
-__all__ = ["stream_ingest", "streaming_weekly_hours", "streaming_overtime_alerts", "run_stream"]
+__all__ = ["stream_ingest", "stored_shifts", "streaming_weekly_hours", "streaming_overtime_alerts", "run_stream"]

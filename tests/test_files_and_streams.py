@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from shiftwise.plans import ingest
 from shiftwise.session import checkpoint_dir
 from shiftwise.sources.files import export_timesheets, read_timesheets, snapshot_tables
-from shiftwise.streaming.uploads import stream_ingest, streaming_overtime_alerts, streaming_weekly_hours
+from shiftwise.streaming import uploads
+from shiftwise.streaming.uploads import stored_shifts, stream_ingest, streaming_overtime_alerts, streaming_weekly_hours
 from tests.helpers import SHIFT_SCHEMA
 
 D = dt.date
@@ -103,6 +105,23 @@ def test_stream_ingest_survives_a_restart(spark):
         sorted(tuple(r) for r in batch.select(*cols).collect())
     assert sorted((r["source_file"], r["row_no"]) for r in streamed.collect()) == [
         ("f1", 2), ("f1", 3), ("f3", 2)]
+    stored = sorted((r.entry_id, r.worker_id, r.date) for r in stored_shifts(spark, state).collect())
+    assert stored == [(1, "z", D(2024, 1, 1)), (2, "a", D(2024, 1, 8)), (3, "a", D(2024, 1, 9)), (4, "a", D(2024, 1, 11))]
+
+
+def test_stream_touches_only_months_with_new_shifts(spark, capsys):
+    days = [D(2023, m, 5) for m in range(1, 13)] + [D(2024, 1, 8)]
+    shifts = spark.createDataFrame([(i, "a", day, 480, 960, 30, "A", None) for i, day in enumerate(days)], SHIFT_SCHEMA)
+    src, state = _fresh(spark, "src"), _fresh(spark, "state")
+    _drop(spark, src, 0, _batches()[0])
+    assert [(r.source_file, r.row_no) for r in stream_ingest(spark, src, shifts, state).collect()] == [("f1", 3)]
+    written = sorted(x for x in os.listdir(f"{state}/shifts/batch_id=0") if x.startswith("month="))
+    assert written == ["month=2024-01"]
+    assert uploads.months_of(shifts.filter("entry_id >= 11"), whole_weeks=True) and sorted(
+        uploads.months_of(shifts.filter("entry_id = 12"), whole_weeks=True)) == ["2024-01"]
+    uploads._read_state(spark, f"{state}/shifts", uploads.STORED_SCHEMA, 1, ["2024-01"]).explain()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], ", capsys.readouterr().out)[1]
+    assert "month" in filters and "2024-01" in filters
 
 
 def test_weekly_hours_and_alerts_stream(spark):
