@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shiftwise import jobs
 from shiftwise.operators import costs, presence, rates, weekly, workers
 from shiftwise.plans import changes, reconcile
 from tests.helpers import rates_df, rows_by, shifts_df, week_of_shifts
@@ -135,3 +136,26 @@ def test_rule_impact_counts_by_kind(spark):
                              (3, "a", 16.0, None, None, None, None), (4, "x", 16.0, None, None, None, D(2025, 12, 31))])
     assert tuple(reconcile.rule_impact_counts(s, wages).first()) == (4, 2, 1, 2, 1)
     assert tuple(reconcile.rule_impact_counts(s, wages.limit(0)).first()) == (0, 0, 0, 0, 0)
+
+
+def test_markup_impact_equals_pricing_everything_twice(spark, data_dir):
+    shifts, wages, agencies, before = jobs._cost_tables(spark, f"{data_dir}/sf0.001")
+    after = jobs._edited_markups(spark, f"{data_dir}/sf0.001")
+    cost = [{(r.agency, r.month): r.total_cost for r in costs.agency_monthly_cost(shifts, wages, agencies, m).collect()}
+            for m in (before, after)]
+    got = {(r.agency, r.month): (r.cost_before, r.cost_after)
+           for r in costs.markup_edit_cost_impact(shifts, wages, agencies, before, after).collect()}
+    changed = {key: (cost[0][key], cost[1][key]) for key in cost[0] if cost[0][key] != cost[1][key]}
+    assert changed and changed.items() <= got.items()
+    assert all(a == b for key, (a, b) in got.items() if key not in changed)  # less than a cent
+
+
+def test_invoice_adjustments_of_edits(spark, agencies):
+    wages, markups = rates_df(spark, []), markups_df(spark, (1, 1, "0.5", D(2025, 1, 1)))
+    before = [shift(1, "a", D(2025, 1, 10), 0, 600), shift(2, "b", D(2025, 1, 10), 0, 600), shift(3, "c", D(2025, 1, 10), 0, 60, agency=None)]
+    after = [shift(1, "a", D(2025, 2, 10), 0, 600), before[1], shift(3, "c", D(2025, 1, 10), 0, 600, agency=None)]
+    dearer = markups_df(spark, (1, 1, "0.5", D(2025, 1, 1)), (2, 1, "1", D(2025, 2, 1)))
+    got = costs.invoice_adjustments((shifts_df(spark, before), wages, markups), (shifts_df(spark, after), wages, dearer), agencies)
+    money = lambda *amounts: tuple(Decimal(f"{x}.00") for x in amounts)
+    assert sorted(tuple(r) for r in got.collect()) == [  # moved to a dearer month: a credit and a charge
+        ("Quay", "2025-01", "a", 10.0, 0.0, *money(240, 0, -240)), ("Quay", "2025-02", "a", 0.0, 10.0, *money(0, 320, 320))]
