@@ -31,7 +31,7 @@ from shiftwise.llm.text_arrays import mixed, slices, span_hasher
 from shiftwise.session import scratch_dir
 
 #: Pieces whose ids a worker remembers at most, in about 60 MB.
-REMEMBERED = 300_000
+REMEMBERED = 2_000_000
 #: Stands for a missing document id, which sorts first.
 NO_ID = np.iinfo(np.int64).min
 
@@ -100,7 +100,21 @@ class Encoder:
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space") and not parts.get("normalizer")
             and parts["model"]["type"] == "BPE" and not parts["model"].get("dropout"))
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known pieces: their hashes in order, and where the ids of each lie in `pool`."""
+        self.known, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.pool = np.zeros(0, self.dtype)
+
+    def remember(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces, whose `hashes` ascend."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int32, len(found))
+        place = np.searchsorted(self.known, hashes)
+        self.at = np.insert(self.at, place, len(self.pool) + np.cumsum(size, dtype=np.int64) - size)
+        self.known, self.size = np.insert(self.known, place, hashes), np.insert(self.size, place, size)
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), self.dtype, size.sum())])
 
     def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -125,20 +139,17 @@ class Encoder:
         hashes, first, place = np.unique(
             span_hasher(codes, characters()[1])(starts, ends), return_index=True, return_inverse=True)
 
-        ids = list(map(self.known.get, keys := hashes.tolist()))
-        new = [i for i, known in enumerate(ids) if known is None]
-        found = self.encode_whole([joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        for i, own in zip(new, found):
-            ids[i] = self.known[keys[i]] = own.tobytes()
-
-        # each piece's ids are copied from where its kind has them
-        pool = np.frombuffer(b"".join(ids), self.dtype)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
-        size, at = sizes[place], (np.cumsum(sizes) - sizes)[place]
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        near = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[near] != hashes)
+        self.remember(hashes[new], [joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+
+        # each piece's ids are copied from where they lie
+        kinds = np.searchsorted(self.known, hashes)
+        size, at = self.size[kinds][place], self.at[kinds][place]
         upto = np.concatenate([[0], np.cumsum(size)])
-        tokens = pool[np.repeat(at - upto[:-1], size) + np.arange(upto[-1])]
+        tokens = self.pool[np.repeat(at - upto[:-1], size) + np.arange(upto[-1])]
         return np.split(tokens, upto[np.searchsorted(starts, bounds[1:-1])])
 
 
