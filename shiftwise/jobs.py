@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftwise.operators import approx, costs, hours, listings, presence, quality, rates, weekly, workers
 from shiftwise.plans import apply, changes, ingest, reconcile
-from shiftwise.plans.apply import apply_dedupe_with_backup, write_ingest, write_lenient_ingest, write_table
-from shiftwise.plans.publish import save_tables
+from shiftwise.plans.apply import (apply_dedupe_with_backup, write_corrections, write_ingest, write_lenient_ingest,
+                                   write_table)
+from shiftwise.plans.publish import save_tables, saved_tables
 from shiftwise.rules import DEFAULT_AS_OF
 from shiftwise.session import scratch_dir
 from shiftwise.sources import files
@@ -27,6 +28,12 @@ def _t(spark: SparkSession, base: str, *names: str):
     return out[0] if len(out) == 1 else out
 
 
+def _in_force(spark: SparkSession, base: str, folder: str, *names: str) -> list[DataFrame]:
+    """Tables as last saved under ``folder``; those not saved there yet are read from ``base``."""
+    saved = saved_tables(spark, folder)
+    return [saved[n] if n in saved else load_table(spark, base, n) for n in names]
+
+
 # --- hours and costs ------------------------------------------------------
 
 def shift_hours(spark, base) -> DataFrame:
@@ -399,13 +406,14 @@ def save_form_edits(spark, base, out_dir: str | None = None) -> DataFrame:
 
 
 def correct_entries(spark, base, out_dir: str | None = None) -> DataFrame:
-    """The corrected shifts; rejected corrections are in ``rejected`` with their reason."""
-    shifts_df, submitted = _t(spark, base, "shifts", "entry_corrections")
-    folder = out_dir or scratch_dir(spark, "correct-entries")
+    """The corrected shifts. The shift table is saved by month under ``out_dir``,
+    where later corrections go on from it; ``plans.publish.saved_tables`` reads it,
+    and the ``rejected`` corrections with their reason."""
+    folder, plans = out_dir or scratch_dir(spark, "correct-entries"), scratch_dir(spark, "corrected")
+    [shifts_df], submitted = _in_force(spark, base, folder, "shifts"), _t(spark, base, "entry_corrections")
     corrected, rejected = changes.correct_entries(shifts_df, submitted)
-    corrected = write_table(corrected, f"{folder}/corrected")
-    write_table(rejected, f"{folder}/rejected")
-    write_table(changes.apply_corrections(shifts_df, corrected), f"{folder}/shifts")
+    corrected = write_table(corrected, plans)
+    write_corrections(shifts_df, corrected, rejected, folder)
     return corrected
 
 
@@ -496,25 +504,25 @@ def reconcile_until_stable(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir:
 
 def ingest_timesheet_batch(spark, base, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The appended shifts. The tables after the ingest and every failing row
-    of the rejected files (``errors``) are written under ``out_dir``."""
-    u, s, w, r, a, m = _t(spark, base, "timesheet_uploads", "shifts", "workers", "wage_rates", "agencies",
-                          "agency_markups")
-    folder = out_dir or scratch_dir(spark, "ingest")
-    new, errors = ingest.accepted_new_shifts(write_table(ingest.typed_uploads(u), f"{folder}/typed"), s)
-    write_table(errors, f"{folder}/errors")
-    out = ingest.plan_ingest(write_table(new, f"{folder}/new"), s, w, r, a, m, as_of)
-    out["appended"] = write_table(out["appended"], f"{folder}/appended")
-    write_ingest(out, s, w, r, folder)
+    of the rejected files (``errors``) are saved together under ``out_dir``,
+    where later ingests go on from them, so that a rerun inserts nothing."""
+    folder, plans = out_dir or scratch_dir(spark, "ingest"), scratch_dir(spark, "ingest-plans")
+    s, w, r = _in_force(spark, base, folder, "shifts", "workers", "wage_rates")
+    u, a, m = _t(spark, base, "timesheet_uploads", "agencies", "agency_markups")
+    new, errors = ingest.accepted_new_shifts(write_table(ingest.typed_uploads(u), f"{plans}/typed"), s)
+    out = ingest.plan_ingest(write_table(new, f"{plans}/new"), s, w, r, a, m, as_of)
+    out["appended"] = write_table(out["appended"], f"{plans}/appended")
+    write_ingest({**out, "errors": errors}, s, w, r, folder)
     return out["appended"].select("source_file", "row_no", *ingest.SHIFT_FIELDS)
 
 
 def ingest_timesheet_batch_lenient(spark, base, out_dir: str | None = None) -> DataFrame:
-    """Each upload row's fate. Rejected rows (``quarantine``) and the shifts
-    with the inserted ones are written under ``out_dir``."""
-    u, s = _t(spark, base, "timesheet_uploads", "shifts")
-    folder = out_dir or scratch_dir(spark, "ingest-lenient")
-    typed = write_table(ingest.typed_uploads(u), f"{folder}/typed")
-    fates = write_table(ingest.ingest_lenient(typed, s), f"{folder}/fates")
+    """Each upload row's fate. Rejected rows (``quarantine``) and the shifts with
+    the inserted ones are saved under ``out_dir``, where later ingests go on from them."""
+    folder, plans = out_dir or scratch_dir(spark, "ingest-lenient"), scratch_dir(spark, "lenient-plans")
+    [s], u = _in_force(spark, base, folder, "shifts"), _t(spark, base, "timesheet_uploads")
+    typed = write_table(ingest.typed_uploads(u), f"{plans}/typed")
+    fates = write_table(ingest.ingest_lenient(typed, s), f"{plans}/fates")
     write_lenient_ingest(u, typed, s, fates, folder)
     return fates
 

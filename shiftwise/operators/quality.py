@@ -163,12 +163,16 @@ def late_upload_report(uploads: DataFrame, max_days: int = 14) -> DataFrame:
 
 
 def duplicate_shift_report(shifts: DataFrame) -> DataFrame:
-    """Stored shifts sharing a natural key (worker, date, start minute)."""
-    g = shifts.groupBy("worker_id", "date", "in_minute").agg(
-        F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("entry_id")).alias("entry_ids"),
-        (F.count_distinct("out_minute") > 1).alias("differing_out"))
-    return g.filter(F.col("copies") >= 2).select("worker_id", "date", "in_minute",
-                                                 F.col("copies").cast("bigint"), "entry_ids", "differing_out")
+    """Stored shifts sharing a natural key (worker, date, start minute).
+
+    Few keys repeat, so they are found by counting, and ids are gathered for them alone."""
+    key = ["worker_id", "date", "in_minute"]
+    repeated = (shifts.groupBy(*key)
+                      .agg(F.count(F.lit(1)).alias("copies"), (F.min("out_minute") < F.max("out_minute")).alias("differing_out"))
+                      .filter(F.col("copies") >= 2))
+    return (shifts.join(repeated, key).groupBy(*key, "copies", "differing_out")
+                  .agg(F.array_sort(F.collect_list("entry_id")).alias("entry_ids"))
+                  .select(*key, "copies", "entry_ids", "differing_out"))
 
 
 def unknown_agency_shifts(shifts: DataFrame, agencies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,6 +12,9 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftwise.operators.workers import agency_periods
+from shiftwise.plans.changes import apply_corrections
+from shiftwise.plans.ingest import SHIFT_FIELDS, inserted_rows, quarantined_rows
+from shiftwise.plans.publish import ByMonth, kept_by_month, months_in, save_tables, with_month
 from shiftwise.plans.reconcile import (PLAN_COLS, RATE_COLS, apply_rate_plan, changes_in, dedupe_plan, plan_period_sync,
                                        plan_repair)
 from shiftwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
@@ -76,26 +79,37 @@ def reconcile_until_stable(shifts: DataFrame, wage_rates: DataFrame, agencies: D
 
 
 def write_ingest(result: dict, shifts: DataFrame, workers: DataFrame, wage_rates: DataFrame,
-                 out_dir: str) -> dict:
-    """Writes the tables after an ingest to new folders under ``out_dir``:
-    workers and rates first, shifts last, so a retry after a failure still
-    sees the same shifts as new. Returns the new tables read back."""
-    from shiftwise.plans.ingest import SHIFT_FIELDS
-    new_workers = write_table(workers.unionByName(result["new_workers"]), f"{out_dir}/workers")
-    new_rates = write_table(apply_rate_plan(wage_rates, result["rate_plan"].filter(F.col("action") != "error")),
-                            f"{out_dir}/wage_rates")
-    appended = result["appended"].select("entry_id", *SHIFT_FIELDS)
-    new_shifts = write_table(shifts.unionByName(appended), f"{out_dir}/shifts")
-    return {"shifts": new_shifts, "workers": new_workers, "wage_rates": new_rates}
+                 out_dir: str) -> dict[str, DataFrame]:
+    """Saves the tables after an ingest together under ``out_dir``, with its
+    failing rows as ``errors``. ``shifts`` are kept by month, and no stored
+    shift is written again. Returns the tables read back."""
+    shifts = kept_by_month(shifts, "shifts", out_dir)
+    errors = {"errors": result["errors"]} if "errors" in result else {}
+    return save_tables({
+        "shifts": ByMonth(with_month(result["appended"].select("entry_id", *SHIFT_FIELDS)).select(shifts.columns)),
+        "workers": workers.unionByName(result["new_workers"]),
+        "wage_rates": apply_rate_plan(wage_rates, result["rate_plan"].filter(F.col("action") != "error")),
+        **errors}, out_dir)
 
 
 def write_lenient_ingest(uploads: DataFrame, typed: DataFrame, shifts: DataFrame, fates: DataFrame,
-                         out_dir: str) -> dict:
-    """Writes the outcome of a lenient ingest to new folders: rejected raw
-    rows with their rule to ``quarantine``, and the shifts table with the
-    inserted rows appended (new ids above the stored maximum) to ``shifts``."""
-    from shiftwise.plans.ingest import SHIFT_FIELDS, inserted_rows, quarantined_rows
-    quarantine = write_table(quarantined_rows(uploads, fates), f"{out_dir}/quarantine")
+                         out_dir: str) -> dict[str, DataFrame]:
+    """Saves the outcome of a lenient ingest under ``out_dir``: the rejected
+    raw rows with their rule as ``quarantine``, and the inserted rows added to
+    the ``shifts`` kept by month, with new ids above the stored maximum."""
+    shifts = kept_by_month(shifts, "shifts", out_dir)
     appended = inserted_rows(typed, fates, shifts).select("entry_id", *SHIFT_FIELDS)
-    new_shifts = write_table(shifts.unionByName(appended), f"{out_dir}/shifts")
-    return {"quarantine": quarantine, "shifts": new_shifts}
+    return save_tables({"quarantine": quarantined_rows(uploads, fates),
+                        "shifts": ByMonth(with_month(appended).select(shifts.columns))}, out_dir)
+
+
+def write_corrections(shifts: DataFrame, corrected: DataFrame, rejected: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Saves the ``corrected`` shifts under ``out_dir``, with the ``rejected``
+    corrections. Of the ``shifts`` kept by month, only the months that a shift
+    leaves or enters are read in full and written anew."""
+    shifts = kept_by_month(shifts, "shifts", out_dir)
+    left = shifts.join(corrected.select("entry_id"), "entry_id", "left_semi").select("month")
+    corrected = with_month(corrected)
+    touched = months_in(left.union(corrected.select("month")))
+    rows = apply_corrections(shifts.filter(F.col("month").isin(touched)), corrected)
+    return save_tables({"shifts": ByMonth(rows.select(shifts.columns), touched), "rejected": rejected}, out_dir)

@@ -33,6 +33,66 @@ def test_a_save_that_stops_changes_nothing(spark):
     assert {name: df.count() for name, df in publish.saved_tables(spark, folder).items()} == {"a": 1, "b": 2}
 
 
+def shift(i, month, worker="w", day=3):
+    return i, worker, dt.date(2025, month, day), 480, 960, 30, "Quay", None
+
+
+def files_of(spark, folder):
+    """The files of the saved shifts, by month."""
+    rows = publish.saved_tables(spark, folder)["shifts"].select("month", "_metadata.file_path").distinct().collect()
+    return {month: {r.file_path for r in rows if r.month == month} for month in {r.month for r in rows}}
+
+
+def test_corrections_write_only_the_months_that_shifts_leave_or_enter(spark):
+    base, out = scratch_dir(spark, "months-in"), scratch_dir(spark, "months-out")
+    write(spark, base, "shifts", [shift(1, 1), shift(2, 2), shift(3, 2), shift(4, 3), shift(5, 4)])
+    correct = lambda i, date: [(i, i, "w", date, "9:00", "17:00", "", AT)]
+    write(spark, base, "entry_corrections", correct(1, "2025-01-09"))
+    jobs.correct_entries(spark, base, out)
+    before = files_of(spark, out)
+    assert set(before) == {"2025-01", "2025-02", "2025-03", "2025-04"}
+
+    later = scratch_dir(spark, "months-later")
+    write(spark, later, "entry_corrections", correct(2, "2025-03-09"))
+    jobs.correct_entries(spark, later, out)
+    after = files_of(spark, out)
+    assert {month for month in before if before[month] != after[month]} == {"2025-02", "2025-03"}
+    saved = publish.saved_tables(spark, out)["shifts"]
+    assert {r.entry_id: (r.date.month, r.date.day, r.in_minute) for r in saved.collect()} == {
+        1: (1, 9, 540), 2: (3, 9, 540), 3: (2, 3, 480), 4: (3, 3, 480), 5: (4, 3, 480)}
+    one_month = saved.filter("month = '2025-03'")
+    assert {f.rsplit("month=")[1][:7] for f in one_month.select("_metadata.file_path").distinct().toPandas().file_path} == {"2025-03"}
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_an_ingest_adds_to_its_months_and_a_rerun_adds_nothing(spark):
+    base, out = scratch_dir(spark, "adds-in"), scratch_dir(spark, "adds-out")
+    write(spark, base, "shifts", [shift(1, 1), shift(7, 2)])
+    for name, rows in (("workers", [("w", None, True)]), ("wage_rates", []), ("agencies", [(1, "Quay")]), ("agency_markups", [])):
+        write(spark, base, name, rows)
+    line = lambda n, worker, date, time="8:00": (worker, date, time, "16:00", "", "Quay", "general labor", None, "a.csv", n, AT)
+    write(spark, base, "timesheet_uploads", [line(2, "w", "2025-02-03"), line(3, "v", "2025-02-04"), line(4, "w", "2025-05-01")])
+    assert {r.row_no for r in jobs.ingest_timesheet_batch(spark, base, out_dir=out).collect()} == {3, 4}
+    saved, files = publish.saved_tables(spark, out), files_of(spark, out)
+    assert {r.entry_id: r.month for r in saved["shifts"].collect()} == {1: "2025-01", 7: "2025-02", 8: "2025-02", 9: "2025-05"}
+    assert {r.worker_id for r in saved["workers"].collect()} == {"v", "w"} and saved["wage_rates"].count() == 2
+    assert jobs.ingest_timesheet_batch(spark, base, out_dir=out).count() == 0
+    assert files_of(spark, out) == files
+
+
+def test_tables_by_month_may_be_empty_or_lose_all_rows(spark):
+    folder = scratch_dir(spark, "empty-months")
+    none = spark.createDataFrame([], SHIFT_SCHEMA)
+    assert publish.kept_by_month(none, "shifts", folder).select(none.columns).schema == none.schema
+    undated = spark.createDataFrame([shift(1, 1), (2, "w", None, 480, 960, 30, None, None)], SHIFT_SCHEMA)
+    rows = publish.with_month(undated)
+    assert publish.save_tables({"shifts": publish.ByMonth(rows)}, folder)["shifts"].count() == 2
+    emptied = publish.ByMonth(rows.limit(0), ["2025-01", publish.NO_MONTH])
+    assert publish.save_tables({"shifts": emptied}, folder)["shifts"].count() == 0
+    assert publish.save_tables({"shifts": publish.ByMonth(rows)}, folder)["shifts"].count() == 2
+
+
 def test_form_edits_are_saved_together(spark):
     base, out = scratch_dir(spark, "forms-in"), scratch_dir(spark, "forms-out")
     rate = lambda i, amount: (i, "w", Decimal(amount), "general labor", "Quay", Decimal("0.2"), dt.date(2024, 1, 1))
@@ -88,5 +148,5 @@ def test_upload_results_agree_with_the_ingest(spark, data_dir):
     told = jobs.upload_results(spark, base).agg(F.sum("new_entries"), F.sum("workers_created")).first()
     out = scratch_dir(spark, "results-test")
     new = jobs.ingest_timesheet_batch(spark, base, out_dir=out).count()
-    workers = spark.read.parquet(f"{out}/workers").count() - jobs._t(spark, base, "workers").count()
+    workers = publish.saved_tables(spark, out)["workers"].count() - jobs._t(spark, base, "workers").count()
     assert tuple(told) == (new, workers) and new and workers

@@ -12,6 +12,7 @@ from shiftwise import jobs
 from shiftwise.operators.quality import wage_table_audit
 from shiftwise.operators.workers import forecast_worker_hours
 from shiftwise.plans import apply, changes, reconcile
+from shiftwise.plans.publish import saved_tables
 from shiftwise.session import checkpoint_dir, scratch_dir
 from shiftwise.sources.files import export_timesheets, read_timesheets
 from shiftwise.sources.tables import project
@@ -79,10 +80,11 @@ def test_jobs_write_the_tables_they_change(spark, data_dir):
     toggled = {r.worker_id: (r.name, r.is_active) for r in jobs.change_workers(spark, base, out_dir=f"{folder}/w").collect()}
     assert toggled.items() <= {r.worker_id: (r.name, r.is_active) for r in saved("w", "workers").collect()}.items()
 
-    corrected = jobs.correct_entries(spark, base, out_dir=f"{folder}/c")
-    assert corrected.exceptAll(saved("c", "shifts").select(corrected.columns)).count() == 0
-    assert saved("c", "shifts").count() == stored["shifts"].count()
-    assert saved("c", "rejected").filter("reason is null").count() == 0 < saved("c", "rejected").count()
+    corrected, c = jobs.correct_entries(spark, base, out_dir=f"{folder}/c"), saved_tables(spark, f"{folder}/c")
+    untouched = stored["shifts"].join(corrected, "entry_id", "left_anti")
+    assert c["shifts"].count() == stored["shifts"].count()
+    assert untouched.unionByName(corrected).exceptAll(c["shifts"].select(corrected.columns)).count() == 0
+    assert c["rejected"].filter("reason is null").count() == 0 < c["rejected"].count()
 
     new = jobs.register_workers(spark, base, out_dir=f"{folder}/r").count()
     assert saved("r", "workers").count() == stored["workers"].count() + new
@@ -92,8 +94,11 @@ def test_jobs_write_the_tables_they_change(spark, data_dir):
     assert saved("p", "shifts").count() == stored["shifts"].count()
 
     fates = dict(jobs.ingest_timesheet_batch_lenient(spark, base, out_dir=f"{folder}/i").groupBy("status").count().collect())
-    assert saved("i", "quarantine").count() == fates["rejected"]
-    assert saved("i", "shifts").count() == stored["shifts"].count() + fates["inserted"]
+    i = saved_tables(spark, f"{folder}/i")
+    assert i["quarantine"].count() == fates["rejected"]
+    assert i["shifts"].count() == stored["shifts"].count() + fates["inserted"]
+    again = jobs.ingest_timesheet_batch_lenient(spark, base, out_dir=f"{folder}/i")
+    assert again.filter("status = 'inserted'").count() == 0
 
 
 def test_exported_cells_keep_blanks_quotes_and_commas(spark):
