@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -79,6 +80,9 @@ def test_benchmark_windows_equal_brute_force(spark):
     items = [say(30), say(13), say(5), say(1) + "-unique", None, "", "?!"]
     texts = [say(rng.randint(0, 60)) for _ in range(40)]
     texts += [None, "", items[0].upper(), "so " + items[0] + " it ends", items[0]]
+    for _ in range(60):  # parts of an item just long enough or too short to count, between other words
+        start, n = rng.randint(0, 18), rng.randint(11, 16)
+        texts.append(" ".join([say(rng.randint(0, 5)), *words(items[0])[start : start + n], say(rng.randint(0, 5))]))
     benchmark = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(items)], "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.find_benchmark(table(spark, texts, n_words="x"), benchmark).collect()}
     for i, text in enumerate(texts):
@@ -98,6 +102,16 @@ def test_benchmark_windows_equal_brute_force(spark):
     assert decontamination.find_benchmark(table(spark, []), benchmark).count() == 0
 
 
+def test_neighbouring_windows_share_fingerprints():
+    text = " ".join(f"word{i}" for i in range(5000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text, None, "word1 word2", text[:100]])], ["text"])
+    n_words, found = decontamination.fingerprints(batch, [13], 5, None)
+    assert n_words.to_pylist()[:3] == [5000, 0, 2] and [len(x) for x in found][1:3] == [0, 0]
+    places = sorted({f["start"] for f in found[0].as_py()})
+    assert len(places) < 5000 / 4
+    assert max(b - a for a, b in zip(places, places[1:])) <= 9  # each window of nine sequences has one
+
+
 def test_later_copies_of_line_runs_go(spark):
     rng = random.Random(3)
     lines = ["a b c", "d e", "f g h i", "", "k", "l m n o p q r"]
