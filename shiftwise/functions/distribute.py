@@ -40,29 +40,31 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Adds a 1-based rank over the whole table in ``order`` (a total order).
 
-    The table is range-partitioned on the order and checkpointed to the
-    shared checkpoint folder, so the row counts per partition and the rows
-    themselves come from one materialization (range bounds are sampled, and
-    two evaluations could draw different bounds). Each partition numbers its
-    rows, and a running count of the earlier partitions (one row per
-    partition) is added. No step gathers the table into one task.
+    The table is range-partitioned on the order, sorted and numbered within
+    each partition, and then checkpointed to the shared checkpoint folder, so
+    the row counts per partition and the rows themselves come from one
+    materialization (range bounds are sampled, and two evaluations could draw
+    different bounds). A running count of the earlier partitions (one row per
+    partition) is added. The table is shuffled once, and no step gathers it
+    into one task.
     """
     from shiftwise.session import checkpoint_dir
 
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-                .checkpoint(eager=True))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))).select("_part", "_offset")
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_offset", "_local"))
+    # Spark's increasing ids have the partition above these bits and the row's place in it below.
+    place_bits = 33
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+                .withColumn("_part", F.shiftright("_place", place_bits)))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.col("_place").bitwiseAND(F.lit((1 << place_bits) - 1)) + 1
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, (F.col("_offset") + local).cast("long"))
+            .drop("_part", "_offset", "_place"))
 
 
 # Rows per ordering chunk: ids are unique, so a chunk never holds more.
