@@ -16,11 +16,18 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»·"
 #: What no punctuation or navigation rule counts; capitals and marks remain.
 PLAIN = r"[^#*$%&|<>»·!?\p{Lu}]+"
-#: Phrases of notices that sites repeat on every page.
-BOILERPLATE = (
-    r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|(uses|accept( all)?) cookies"
-    r"|enable javascript|subscribe to our|sign up for|log ?in to|click here|lorem ipsum|powered by|share (this|on))\b"
-)
+#: Phrases of notices that sites repeat on every page, by language.
+NOTICES = {
+    "en": r"all rights reserved|terms of (use|service)|privacy policy|cookie policy|(uses|accept( all)?) cookies"
+          r"|enable javascript|subscribe to our|sign up for|log ?in to|click here|lorem ipsum|powered by|share (this|on)",
+    "de": r"alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|verwendet cookies|cookies akzeptieren"
+          r"|javascript aktivieren|newsletter abonnieren|hier klicken|klicken sie hier|jetzt registrieren",
+    "fr": r"tous droits réservés|conditions d['’]utilisation|mentions légales|politique de confidentialité"
+          r"|utilise des cookies|accepter (tous )?les cookies|activer javascript|abonnez-vous à|cliquez ici",
+    "es": r"todos los derechos reservados|(términos|condiciones) de uso|aviso legal|política de (privacidad|cookies)"
+          r"|(usa|utiliza|aceptar( todas)?( las)?) cookies|activar javascript|suscríbete a|haga clic aquí",
+}
+BOILERPLATE = rf"(?iu)(?<!\p{{L}})({'|'.join(NOTICES.values())})(?!\p{{L}})"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -63,6 +63,15 @@ def test_lines_that_fail_a_rule_go_first(spark):
     assert [r.kept for r in got] == [True, True, False, False]
 
 
+def test_notices_go_in_every_language(spark):
+    # made-up notices
+    notices = ["© Quay 2024. All rights reserved.", "Diese Seite verwendet Cookies, um Ihren Besuch zu verbessern.",
+               "TOUS DROITS RÉSERVÉS, le port.", "Lisez notre politique de confidentialité.", "Para saber más, haga clic aquí."]
+    others = ["Los derechos de todos son cosa seria.", "Le port utilise des grues.", "Backlog into which nobody looks, he said."]
+    lines = spark.createDataFrame([(line,) for line in notices + others], "line string")
+    assert [r[0] for r in lines.select(quality_rules.fails(F.col("line"))).collect()] == [True] * 5 + [False] * 3
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><ul><li><a>Home</a></li></ul></nav>
 <div class="cookie-notice"><p>We would like to store some cookies on your device.</p></div><article><h1>Boats &amp; quays</h1>
 <p>Two   boats left<br>at <b>dawn</b>.<p>They came back in the evening.</p><div class="ad"><p>Buy a boat from us today.</p></div>
