@@ -90,7 +90,7 @@ def compare_cell(cell: pa.Table) -> pa.Table:
         gap = p[others] - p[i]
         sums = (gap * gap // np.maximum(p[others] + p[i], 1)).sum(1)
         for j, total in zip(others, sums.tolist()):
-            a, b = sources[i], sources[j]
+            a, b = sorted((sources[i], sources[j]))  # rows come in any order, and the cells of all terms are added up
             first.append(a), second.append(b), value.append(total)
     return pa.table({"lang": pa.array([lang] * len(value), pa.string()), "source": pa.array(first, pa.string()),
                      "item": pa.array(second, pa.string()), "value": pa.array(value, pa.int64())})

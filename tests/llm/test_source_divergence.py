@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from shiftwise.llm.source_divergence import compare_sources
+import pyarrow as pa
+
+from shiftwise.llm.source_divergence import compare_cell, compare_sources
 
 TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -58,3 +60,14 @@ def test_a_very_long_text(spark):
     text = "lorem Ipsum " * 300_000
     got = compare_sources(spark.createDataFrame([("la", "a", text, ""), ("la", "b", "ipsum", "")], SCHEMA), 1).collect()
     assert {tuple(r) for r in got} == plain([("la", "a", text), ("la", "b", "ipsum")], 1, 10)
+
+
+def test_a_pair_has_one_name_whatever_the_order_of_its_sources():
+    def cell(*sources):
+        return pa.table({
+            "lang": ["en"] * 2, "source": list(sources), "source_block": [0, 0], "total": [4, 4], "n_terms": [1, 1], "width": [1, 1],
+            "counts": pa.array([[{"position": 0, "n": 4 if source == "a" else 1}] for source in sources],
+                               pa.list_(pa.struct([("position", pa.int32()), ("n", pa.int64())])))})
+
+    one, other = compare_cell(cell("a", "b")).to_pylist(), compare_cell(cell("b", "a")).to_pylist()
+    assert one == other and [(r["source"], r["item"]) for r in one] == [("a", "b")]
