@@ -24,8 +24,9 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"^(copyright|c) (c )?(\d|by |the |yyyy|year)|^all rights reserved$|^\d{4}( \d{4})* "
 
 #: Titles of licences whose text is often given without one, and copyright lines of any form. They count as such only
-#: above the text, since a wrapped line within it may begin with "copyright" too.
-HEADING = (r"^((the|mit|x11|expat|bsd|isc|freebsd|new|revised|modified|simplified|or|[23]|two|three|clause|license)( |$))+$"
+#: above the text, since a wrapped line within it may begin with "copyright" too. The words are matched without going
+#: back (`++`): Java needs stack space for each word that it may go back to, and a line can have many thousands.
+HEADING = (r"^((the|mit|x11|expat|bsd|isc|freebsd|new|revised|modified|simplified|or|[23]|two|three|clause|license)( |$))++$"
            r"|^(portions )?(copyright|c)( |$)")
 
 

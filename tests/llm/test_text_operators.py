@@ -132,6 +132,13 @@ def test_licences_in_any_dress(spark):
     assert got == [(0, "MIT", 0), (1, "MIT", 0), (2, "MIT", 3), (6, "reserved", 1)]
 
 
+def test_a_line_of_many_title_words_needs_no_deep_stack(spark):
+    mit = (licences.KNOWN / "MIT.txt").read_text()
+    texts = ["2 3 " * 20_000, "2020 " * 20_000, "the or " * 20_000 + "\n" + mit]
+    found = licences.find_licences(rows_with_clashes(spark, texts), licences.known_licences(spark))
+    assert [(r.doc_id, r.licence, r.line) for r in found.collect()] == [(2, "MIT", None)]
+
+
 def test_licences_as_published(spark):
     headings = {"MIT": "MIT License\n\nCopyright (c) Microsoft Corporation.", "ISC": "ISC License\n\nCopyright © A. Body",
                 "BSD-2-Clause": "BSD 2-Clause License\n\nCopyright (c) 2020, A. Body\nAll rights reserved.",
