@@ -1,10 +1,12 @@
 """Graph search against exact search."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from shiftwise.llm.vector_search import find_nearest
+from shiftwise.llm.vector_search import find_nearest, index_shard, search_shards
 
 SCHEMA = "id long, vector array<float>, score string"
 
@@ -48,3 +50,21 @@ def test_equal_vectors_unusable_ones_and_few_rows(spark):
     assert got[100] == [(11, 2.0), (12, 2.0), (13, 2.0)]
     assert got[101] == [(102, 2.0)] and got.keys() == {*range(11, 41), 100, 101, 102}
     assert find_nearest(table.limit(0), table).collect() == [] == find_nearest(table, table.limit(0)).collect()
+
+
+def test_memory_does_not_grow_with_the_queries():
+    vectors = np.random.default_rng(5).normal(size=(300, 64))
+    rows = pa.table({"vector": pa.array(vectors.tolist()), "members": [[i] for i in range(300)]})
+    index = index_shard(64)(rows)
+
+    def peak(n):
+        queries = [[{"id": 1000 + i, "vector": vectors[i % 300].tolist()} for i in range(n)]]
+        [batch] = index.append_column("queries", pa.array(queries)).to_batches()
+        tracemalloc.start()
+        [found] = search_shards(10, 128)(iter([batch]))
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == 10 * n
+        return size
+
+    assert peak(2048) < 2 * peak(256)
