@@ -45,19 +45,30 @@ def hourly_headcount(shifts: DataFrame) -> DataFrame:
     """Per clock hour with anyone on site: distinct workers, the most at any
     one minute, and the minutes worked.
 
-    A worker's minutes of an hour are the bits of one number, so shifts that
-    overlap are united by an OR that combines before the shuffle.
+    Shifts are cut at midnight, and the parts of a worker's day are made to
+    follow each other: each begins where the earlier ones have ended. So every
+    part adds to its hours on its own, as 60 counts, and a worker counts in an
+    hour with the first part there. Only whole parts are dealt over tasks.
     """
     x = clocked_in(shifts.select("worker_id", "date", "in_minute", "out_minute"))
+    days = F.explode(F.sequence(F.floor(F.col("start") / T.MINUTES_PER_DAY), F.floor((F.col("end") - 1) / T.MINUTES_PER_DAY)))
+    x = x.select("worker_id", "start", "end", days.alias("day")).select(
+        "worker_id", "day", F.greatest("start", F.col("day") * T.MINUTES_PER_DAY).alias("start"),
+        F.least("end", (F.col("day") + 1) * T.MINUTES_PER_DAY).alias("end"))
+    earlier = Window.partitionBy("worker_id", "day").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.col("day") * T.MINUTES_PER_DAY))
+    x = x.withColumn("start", F.greatest("start", "covered")).filter(F.col("end") > F.col("start"))
+    # an hour is met before if minutes of it are covered; none are where the day begins
+    met = F.when(F.col("covered") > F.col("day") * T.MINUTES_PER_DAY, F.floor((F.col("covered") - 1) / 60))
     hours = F.explode(F.sequence(F.floor(F.col("start") / 60), F.floor((F.col("end") - 1) / 60)))
-    x = x.select("worker_id", "start", "end", hours.alias("hour"))
+    x = x.select("start", "end", met.alias("met"), hours.alias("hour"))
     first = F.greatest(F.col("start") - F.col("hour") * 60, F.lit(0)).cast("int")
     last = F.least(F.col("end") - F.col("hour") * 60, F.lit(60)).cast("int")
     minutes = F.call_function("shiftleft", F.call_function("shiftleft", F.lit(1).cast("long"), last - first) - 1, first)
-    workers = x.groupBy("hour", "worker_id").agg(F.bit_or(minutes).alias("minutes"))
+    parts = x.select("hour", minutes.alias("minutes"), (F.col("met").isNull() | (F.col("met") < F.col("hour"))).alias("new"))
     per_minute = [F.sum(F.call_function("getbit", F.col("minutes"), F.lit(i)).cast("long")) for i in range(60)]
     hour_start = T.at_minute(F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")),
                              (F.pmod("hour", F.lit(24)) * 60).cast("int"))
-    return (workers.groupBy("hour").agg(F.count(F.lit(1)).alias("workers"), F.greatest(*per_minute).alias("peak_workers"),
-                                        F.sum(F.bit_count("minutes").cast("long")).alias("worked_minutes"))
+    return (parts.groupBy("hour").agg(F.count_if("new").alias("workers"), F.greatest(*per_minute).alias("peak_workers"),
+                                      F.sum(F.bit_count("minutes").cast("long")).alias("worked_minutes"))
                    .select(hour_start.alias("hour_start"), "workers", "peak_workers", "worked_minutes"))

@@ -1,6 +1,8 @@
 """Reports over time intervals, checked by hand on small tables."""
 
 import datetime as dt
+import random
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -159,3 +161,23 @@ def test_invoice_adjustments_of_edits(spark, agencies):
     money = lambda *amounts: tuple(Decimal(f"{x}.00") for x in amounts)
     assert sorted(tuple(r) for r in got.collect()) == [  # moved to a dearer month: a credit and a charge
         ("Quay", "2025-01", "a", 10.0, 0.0, *money(240, 0, -240)), ("Quay", "2025-02", "a", 0.0, 10.0, *money(0, 320, 320))]
+
+
+def test_headcount_of_overlapping_shifts_equals_a_count_by_minute(spark, capsys):
+    rng, monday = random.Random(7), dt.date(2025, 3, 3)
+    rows = [(i, rng.choice(["a", "b", "c", None]), monday + dt.timedelta(days=rng.randrange(3)), rng.randrange(1440),
+             rng.randrange(1440), 0, "X", None) for i in range(40)]
+    on_site = defaultdict(set)
+    for _, worker, day, start, end, *_ in rows:
+        first = (day - monday).days * 1440 + start
+        for minute in range(first, first + (end - start) % 1440):
+            on_site[minute].add(worker)
+    hours = defaultdict(list)
+    for minute, workers in on_site.items():
+        hours[minute // 60].append(workers)
+    expected = {(dt.datetime(2025, 3, 3) + dt.timedelta(hours=hour), len(set().union(*found)), max(map(len, found)), sum(map(len, found)))
+                for hour, found in hours.items()}
+    headcount = presence.hourly_headcount(shifts_df(spark, rows))
+    headcount.explain()  # shifts are dealt over tasks whole, and not each of their hours by itself
+    assert capsys.readouterr().out.count("hashpartitioning(hour#") == 1
+    assert {tuple(r) for r in headcount.collect()} == expected
