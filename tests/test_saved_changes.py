@@ -155,3 +155,16 @@ def test_edges_of_small_reports(spark):
     assert forecast_worker_hours(spark.createDataFrame(weeks, SHIFT_SCHEMA)).first()["predicted_hours"] == 10.02
     waiting = tempfile.mkdtemp(prefix="no-files-", dir=checkpoint_dir(spark))
     assert streaming_weekly_hours(spark, waiting, scratch_dir(spark, "stream-test")).count() == 0
+
+
+def test_rate_sync_works_out_the_periods_once(spark, agencies):
+    tables = {"shifts": spark.createDataFrame(days("back", "Quay", "Mill", "Quay"), SHIFT_SCHEMA),
+              "wage_rates": rates_df(spark, [(1, "back", 21.5, "general labor", "Quay", None, None)]),
+              "agencies": agencies[0], "agency_markups": agencies[1]}
+    base = scratch_dir(spark, "rate-sync-test")
+    for name, df in tables.items():
+        df.write.parquet(f"{base}/{name}.parquet")
+    plan = jobs.agency_period_rate_sync(spark, base)
+    assert not [file for file in plan.inputFiles() if "/shifts.parquet/" in file]
+    assert sorted((r.action, r.agency, r.effective_date) for r in plan.collect()) == [
+        ("insert", "Mill", D(2025, 3, 4)), ("insert", "Quay", D(2025, 3, 5)), ("update", "Quay", D(2025, 3, 3))]
