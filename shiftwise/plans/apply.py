@@ -16,7 +16,7 @@ from shiftwise.plans.changes import apply_corrections
 from shiftwise.plans.ingest import SHIFT_FIELDS, inserted_rows, quarantined_rows
 from shiftwise.plans.publish import ByMonth, kept_by_month, months_in, save_tables, with_month
 from shiftwise.plans.reconcile import (PLAN_COLS, RATE_COLS, apply_rate_plan, changes_in, dedupe_plan, plan_period_sync,
-                                       plan_repair)
+                                       plan_repair, rates_with_periods)
 from shiftwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from shiftwise.sources.files import snapshot_tables
 
@@ -55,11 +55,10 @@ def reconcile_until_stable(shifts: DataFrame, wage_rates: DataFrame, agencies: D
     ``errors`` the rates left as they are because of an error.
     """
     periods = write_table(agency_periods(shifts), f"{out_dir}/periods")
-    synced = periods.select("worker_id").distinct()
     current, counts, seen = wage_rates, None, set()
     for turn in count(1):
         sync = plan_period_sync(shifts, current, agencies, agency_markups, rules, periods)
-        others = current.join(synced, "worker_id", "left_anti")
+        _, _, others = rates_with_periods(current, periods)
         repair = plan_repair(shifts, others, agencies, agency_markups, as_of, rules)
         plan = write_table(sync.withColumn("owner", F.lit("sync")).unionByName(
             repair.withColumn("owner", F.lit("repair"))), f"{out_dir}/round{turn}/plan")

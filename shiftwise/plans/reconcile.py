@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shiftwise.functions import parsing as P
 from shiftwise.functions.distribute import chunked_row_number
@@ -110,8 +110,7 @@ def plan_rate_upserts(requests: DataFrame, shifts: DataFrame, wage_rates: DataFr
                                  F.struct("requested_at", "request_id")).alias("_r")))
     req = req.select("worker_id", "_r.*")
     ids = req.select("worker_id")
-    tenure = worker_tenure(shifts.join(ids, "worker_id", "left_semi"),
-                           wage_rates.join(ids, "worker_id", "left_semi"), as_of)
+    tenure = worker_tenure(shifts, wage_rates.join(ids, "worker_id", "left_semi"), as_of)
     j = (req.join(tenure, "worker_id", "left").join(_first_rate(wage_rates.join(ids, "worker_id", "left_semi")),
                                                      "worker_id", "left"))
     agency = F.coalesce(F.when(~P.is_blank("agency"), F.col("agency")), F.col("current_agency"))
@@ -201,9 +200,8 @@ def plan_repair(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame, a
     deletes = rated.filter(F.col("action") == "delete").withColumn("reasons", F.array(F.lit("duplicate")))
     kept = rated.filter(F.col("action") == "keep").drop("action")
     kept = kept.join(flag_rate_overrides(wage_rates), "rate_id")
-    ids = kept.select("worker_id")
-    tenure = worker_tenure(shifts.join(ids, "worker_id", "left_semi"), wage_rates, as_of)
-    k = kept.join(tenure, "worker_id", "left")
+    # shifts are summed up per worker before any join, so a shared badge's never gather
+    k = kept.join(worker_tenure(shifts, wage_rates, as_of), "worker_id", "left")
     k = (k.withColumn("_agency", F.coalesce(F.col("current_agency"), F.col("agency")))
           .withColumn("_role", P.normalize_position(F.coalesce(F.col("role"), F.lit(rules.default_position))))
           .withColumn("_asof", F.lit(as_of)))
@@ -237,6 +235,21 @@ def plan_repair(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame, a
 
 # --- type-2 history per agency period -----------------------------------------
 
+def rates_with_periods(wage_rates: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rates parted in three: those at an agency that their worker has a
+    period at, other rates of workers with periods, and rates of other workers.
+
+    A shared badge can have a period, and so a rate, for most of its shifts.
+    Rates meet the periods by worker and agency first, so only those at agencies
+    never worked are gathered by worker alone."""
+    key = ["worker_id", "agency"]
+    worked = periods.select(*key).distinct()
+    synced = worked.select("worker_id").distinct()
+    elsewhere = wage_rates.join(worked, key, "left_anti")
+    return (wage_rates.join(worked, key, "left_semi"), elsewhere.join(synced, "worker_id", "left_semi"),
+            elsewhere.join(synced, "worker_id", "left_anti"))
+
+
 def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFrame, agency_markups: DataFrame,
                      rules: Rules = DEFAULT_RULES, periods: DataFrame | None = None) -> DataFrame:
     """One rate per agency period, dated at the period start, at the markup
@@ -252,8 +265,7 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
     if periods is None:
         periods = agency_periods(shifts)
     periods = periods.select("worker_id", "agency", "start_date", "period_no")
-    workers_with = periods.select("worker_id").distinct()
-    rates = wage_rates.join(workers_with, "worker_id", "left_semi")
+    rates, stray, _ = rates_with_periods(wage_rates, periods)
     key = ["worker_id", "agency"]
     # Exact pairs: the first period starting on a date takes the highest-id
     # rate dated at that start.
@@ -262,18 +274,16 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
                          key + ["start_date"])
                    .groupBy(*key, "start_date", "period_no").agg(F.max("rate_id").alias("rate_id")))
     rest_p = periods.join(exact.select(*key, "period_no"), key + ["period_no"], "left_anti")
-    worked_keys = periods.select(*key).distinct()
-    rest_r = (rates.select(*key, "rate_id", "effective_date").join(worked_keys, key, "left_semi")
+    undated = F.lit(2**31 - 1)  # later than the day number of any date
+    rest_r = (rates.select(*key, "rate_id", F.coalesce(F.unix_date("effective_date"), undated).alias("_day"))
                    .join(exact.select("rate_id"), "rate_id", "left_anti"))
-    wr = Window.partitionBy(*key).orderBy(F.col("effective_date").asc_nulls_last(), "rate_id")
     rest_p = chunked_row_number(rest_p, key, "start_date", "period_no", "_n").drop("period_no")
-    rest_r = rest_r.select(*key, "rate_id", F.row_number().over(wr).alias("_n"))
+    rest_r = chunked_row_number(rest_r, key, "_day", "rate_id", "_n").drop("_day")
     paired = rest_p.join(rest_r, key + ["_n"], "full_outer")
     pairs = exact.select(*key, "start_date", "rate_id").unionByName(paired.select(*key, "start_date", "rate_id"))
     # Role and override inherited from the worker's first rate at the agency.
     first_at = (rates.groupBy(*key)
                      .agg(F.min_by(F.struct("role", "base_rate"), "rate_id").alias("_first")))
-    worked = periods.select(*key).distinct().withColumn("_worked", F.lit(True))
     old = rates.select("rate_id", *[F.col(c).alias(f"_o_{c}") for c in ["base_rate", "role", "markup",
                                                                          "effective_date"]])
     j = (pairs.join(old, "rate_id", "left").join(first_at, key, "left"))
@@ -303,9 +313,8 @@ def plan_period_sync(shifts: DataFrame, wage_rates: DataFrame, agencies: DataFra
         F.when(changed, F.col("markup")).otherwise(F.col("_o_markup")).alias("markup"),
         F.when(changed, F.col("start_date")).otherwise(F.col("_o_effective_date")).alias("effective_date"),
         reasons.alias("reasons"))
-    stray = (rates.join(worked, key, "left").filter(F.col("_worked").isNull())
-                  .select(F.lit("delete").alias("action"), *RATE_COLS,
-                          F.array(F.lit("agency_not_worked")).alias("reasons")))
+    stray = stray.select(F.lit("delete").alias("action"), *RATE_COLS,
+                         F.array(F.lit("agency_not_worked")).alias("reasons"))
     return _typed_plan(synced).unionByName(_typed_plan(stray))
 
 

@@ -214,3 +214,19 @@ def test_period_sync_pairs_periods_with_rates(spark):
     after = write_table(apply_rate_plan(rates, plan_period_sync(shifts, rates, agencies, marks)),
                         os.path.join(tempfile.mkdtemp(prefix="sync-", dir=_ckpt(spark)), "rates"))
     assert changes_in(plan_period_sync(shifts, after, agencies, marks)).count() == 0
+
+
+def test_shifts_of_a_shared_badge_are_not_gathered_to_plan_rates(spark):
+    """Joins by worker alone would put most rates and shifts of a badge that many people use in one task."""
+    from shiftwise.plans.reconcile import plan_repair, rates_with_periods
+    shifts = spark.createDataFrame([(1, "w", D(2024, 1, 1), 480, 960, 30, "A", None)], SHIFT_SCHEMA)
+    periods = spark.createDataFrame([("w", "A"), ("w", "B"), ("v", "A")], "worker_id string, agency string")
+    rates = _rates(spark, [(i, w, None, None, agency, None, None) for i, (w, agency) in enumerate(
+        [("w", "A"), ("w", "A"), ("w", "C"), ("w", None), ("x", "A"), ("x", None), ("v", "B")])])
+    parts = rates_with_periods(rates, periods)
+    assert [sorted(r.rate_id for r in part.collect()) for part in parts] == [[0, 1], [2, 3, 6], [4, 5]]
+    agencies = spark.createDataFrame([(1, "A")], "agency_id bigint, name string")
+    marks = spark.createDataFrame([(1, 1, Decimal("0.25"), D(2020, 1, 1))],
+                                  "markup_id bigint, agency_id bigint, markup decimal(6,4), effective_date date")
+    tree = plan_repair(shifts, rates, agencies, marks)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in tree
