@@ -181,3 +181,13 @@ def test_headcount_of_overlapping_shifts_equals_a_count_by_minute(spark, capsys)
     headcount.explain()  # shifts are dealt over tasks whole, and not each of their hours by itself
     assert capsys.readouterr().out.count("hashpartitioning(hour#") == 1
     assert {tuple(r) for r in headcount.collect()} == expected
+
+
+def test_overtime_premium_deals_out_shifts_once(spark, agencies):
+    """One shuffle by worker and month serves the order of the shifts and the lookup of their wage rates."""
+    tables = (shifts_df(spark, week_of_shifts("a", "Quay", MONDAY, "08:00", "17:00", 0)),
+              rates_df(spark, [(1, "a", 20.0, None, None, None, D(2025, 1, 1))]), agencies,
+              markups_df(spark, (1, 1, "0.5", D(2025, 1, 1))))
+    plan = costs.overtime_premium_cost(*tables)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(worker_id" in line]
+    assert sum("_month_no" in line for line in shuffles) == 1 and not any("week_start" in line for line in shuffles)
