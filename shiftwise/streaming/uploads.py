@@ -69,11 +69,21 @@ ROW_SCHEMA = ("source_file string, row_no bigint, received_at timestamp_ntz, wor
 
 def _first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Rows of the batch whose key has not arrived before, earliest first."""
-    first = (batch.groupBy(*KEY)
-                  .agg(F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_o"))
-                  .select(*KEY, "_o.*"))
-    rows = batch.join(first, KEY + ORDER, "left_semi")
-    return rows.join(seen.select(*KEY), KEY, "left_anti")
+    rest = [c for c in batch.columns if c not in KEY + ORDER]
+    first = batch.groupBy(*KEY).agg(F.min(F.struct(*ORDER, *rest)).alias("_row")).select(*KEY, "_row.*")
+    return first.join(seen.select(*KEY), KEY, "left_anti")
+
+
+def _spread(batch: DataFrame) -> DataFrame:
+    """The batch's rows dealt over all cores: a few large files make a few tasks, and parsing is slow."""
+    return batch.repartition(2 * batch.sparkSession.sparkContext.defaultParallelism)
+
+
+def _held(rows: DataFrame) -> DataFrame:
+    """The rows, worked out once before the jobs that read them side by side."""
+    rows = rows.persist()
+    rows.count()
+    return rows
 
 
 def run_stream(spark: SparkSession, source_dir: str, state_dir: str, handler, max_files_per_trigger: int = 1,
@@ -118,15 +128,17 @@ def stream_ingest(spark: SparkSession, source_dir: str, shifts: DataFrame, state
         write_last_id(shifts, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = typed_uploads_for_stream(batch, rules).persist()
+        t = _held(typed_uploads_for_stream(_spread(batch), rules))
         bad = t.filter(F.col("rule").isNotNull()).select("source_file").distinct()
         good = t.join(bad, "source_file", "left_anti")
         seen = _read_state(spark, out, STORED_SCHEMA, batch_id, months_of(good))
         last = spark.read.schema("entry_id bigint, batch_id bigint").parquet(ids).filter(F.col("batch_id") < batch_id)
-        new = with_new_ids(_first_arrivals(good, seen), last, "entry_id", [F.col(c) for c in ORDER])
+        first = _held(_first_arrivals(good, seen))
+        new = with_new_ids(first, last, "entry_id", [F.col(c) for c in ORDER])
         _write_batch(new.select(*[c.split()[0] for c in STORED_SCHEMA.split(", ")]), out, batch_id)
         written = _written(spark, out, STORED_SCHEMA).filter(F.col("batch_id") == batch_id)
         write_last_id(written.select("entry_id").union(last.select("entry_id")), batch_id)
+        first.unpersist()
         t.unpersist()
 
     run_stream(spark, source_dir, state_dir, handle, **kw)
@@ -142,7 +154,7 @@ def _counted_rows(spark, source_dir, state_dir, rules, on_new=None, **kw) -> str
     out = f"{state_dir.rstrip('/')}/counted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = typed_uploads_for_stream(batch, rules).filter(F.col("rule").isNull()).persist()
+        t = _held(typed_uploads_for_stream(_spread(batch), rules).filter(F.col("rule").isNull()))
         seen = _read_state(spark, out, ROW_SCHEMA, batch_id, months_of(t, whole_weeks=on_new is not None))
         new = _first_arrivals(t, seen).select(*ROW_SCHEMA_COLS)
         _write_batch(new, out, batch_id)

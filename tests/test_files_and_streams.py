@@ -135,3 +135,12 @@ def test_weekly_hours_and_alerts_stream(spark):
     alerts = sorted((r["alert"], r["source_file"], r["row_no"])
                     for r in streaming_overtime_alerts(spark, src, state2).collect())
     assert alerts == [("Approaching overtime", "f2", 2), ("Overtime", "f3", 2)]
+
+
+def test_rows_of_few_files_are_parsed_by_many_tasks(spark):
+    seen = []
+    src, state = _fresh(spark, "src"), _fresh(spark, "state")
+    _drop(spark, src, 0, _batches()[0])
+    uploads.run_stream(spark, src, state, lambda batch, _: seen.extend(
+        rows.rdd.getNumPartitions() for rows in (batch, uploads._spread(batch))))
+    assert seen == [1, 2 * spark.sparkContext.defaultParallelism]
