@@ -98,7 +98,7 @@ def write_lenient_ingest(uploads: DataFrame, typed: DataFrame, shifts: DataFrame
     the ``shifts`` kept by month, with new ids above the stored maximum."""
     shifts = kept_by_month(shifts, "shifts", out_dir)
     appended = inserted_rows(typed, fates, shifts).select("entry_id", *SHIFT_FIELDS)
-    return save_tables({"quarantine": quarantined_rows(uploads, fates),
+    return save_tables({"quarantine": quarantined_rows(uploads),
                         "shifts": ByMonth(with_month(appended).select(shifts.columns))}, out_dir)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shiftwise.operators.quality import distinct_upload_rows, parsed_fields, upload_order, with_rule
 from shiftwise.operators.workers import register_workers
@@ -22,6 +22,7 @@ from shiftwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 
 KEY = ["worker_id", "date", "in_minute"]
 SHIFT_FIELDS = ["worker_id", "date", "in_minute", "out_minute", "lunch_minutes", "agency", "position"]
+FATE = ["source_file", "row_no", "status", "rule"]
 
 
 def typed_uploads(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,32 +105,45 @@ def upload_results(t: DataFrame, shifts: DataFrame, workers: DataFrame, wage_rat
                  .join(created(wage_rates, "wage_rates_created"), "source_file", "left").fillna(0))
 
 
+def with_status(t: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Every row of ``typed_uploads`` with its ``status``: 'rejected' if it breaks a
+    rule, 'duplicate' when its key is stored or inserted from an earlier row,
+    else 'inserted'.
+
+    Stored keys and upload rows are lined up together, stored ones first, so
+    each is shuffled once and none is joined. Rejected rows may lack a key and
+    are spread by their own place instead."""
+    rejected = F.col("rule").isNotNull()
+    place = F.pmod(F.xxhash64("source_file", "row_no"), F.lit(2**31)) + 1
+    rows = t.withColumns({"_stored": F.lit(False), "_apart": F.when(rejected, place).otherwise(F.lit(0))})
+    stored = shifts.select(*KEY, F.lit(True).alias("_stored"), F.lit(0).cast("long").alias("_apart"))
+    line = Window.partitionBy(*KEY, "_apart").orderBy(F.desc("_stored"), *upload_order())
+    return (rows.unionByName(stored, allowMissingColumns=True).withColumn("_n", F.row_number().over(line))
+                .filter(~F.col("_stored"))
+                .withColumn("status", F.when(rejected, "rejected").when(F.col("_n") == 1, "inserted").otherwise("duplicate"))
+                .drop("_stored", "_apart", "_n"))
+
+
 def ingest_lenient(t: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Fate of every row of ``typed_uploads``: 'rejected' with its rule, 'duplicate' when
-    its key is stored or inserted from an earlier row, else 'inserted'."""
-    valid = t.filter(F.col("rule").isNull())
-    first = (valid.groupBy(*KEY).agg(F.min(F.struct(*upload_order())).alias("_o"))
-                  .join(shifts.select(*KEY), KEY, "left_anti")
-                  .select(F.col("_o.source_file").alias("source_file"), F.col("_o.row_no").alias("row_no"),
-                          F.lit(True).alias("_ins")))
-    return (t.join(first, ["source_file", "row_no"], "left")
-             .select("source_file", "row_no",
-                     F.when(F.col("rule").isNotNull(), "rejected").when(F.col("_ins"), "inserted")
-                      .otherwise("duplicate").alias("status"), "rule"))
+    """Fate of every row of ``typed_uploads``: its status and the rule that it breaks, if any."""
+    return with_status(t, shifts).select(*FATE)
 
 
-def quarantined_rows(uploads: DataFrame, fates: DataFrame) -> DataFrame:
-    """The raw upload rows that were rejected, with their rule."""
-    return distinct_upload_rows(uploads).join(fates.filter(F.col("status") == "rejected"),
-                                              ["source_file", "row_no"])
+def quarantined_rows(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The raw upload rows that are rejected, with their rule. Checking them again
+    is cheaper than a join, which would shuffle all raw rows."""
+    others = [c for c in uploads.columns if c not in FATE]
+    return (with_rule(distinct_upload_rows(uploads), rules).filter(F.col("rule").isNotNull())
+            .select("source_file", "row_no", *others, F.lit("rejected").alias("status"), "rule"))
 
 
 def inserted_rows(t: DataFrame, fates: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The inserted rows of ``typed_uploads`` with entry ids above the stored maximum."""
-    ins = t.join(fates.filter(F.col("status") == "inserted").select("source_file", "row_no"),
-                 ["source_file", "row_no"])
-    return with_new_ids(ins, shifts, "entry_id", upload_order())
+    """The inserted rows of ``typed_uploads`` with entry ids above the stored
+    maximum. Rows that have their ``status`` already are not joined with the fates."""
+    if "status" not in t.columns:
+        t = t.join(fates.select("source_file", "row_no", "status"), ["source_file", "row_no"])
+    return with_new_ids(t.filter(F.col("status") == "inserted"), shifts, "entry_id", upload_order())
 
 
 __all__ = ["typed_uploads", "accepted_new_shifts", "ingest_timesheet_batch", "plan_ingest", "upload_results", "ingest_lenient",
-           "quarantined_rows", "inserted_rows"]
+           "with_status", "quarantined_rows", "inserted_rows"]

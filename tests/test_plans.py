@@ -230,3 +230,14 @@ def test_shifts_of_a_shared_badge_are_not_gathered_to_plan_rates(spark):
                                   "markup_id bigint, agency_id bigint, markup decimal(6,4), effective_date date")
     tree = plan_repair(shifts, rates, agencies, marks)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in tree
+
+
+def test_fates_of_upload_rows_need_no_join(spark):
+    """A join would shuffle every upload row again."""
+    at = dt.datetime(2024, 1, 10)
+    cells = ("2024-01-02", "08:00", "16:00", "", "A", "general labor", None, "f.csv")
+    up = _uploads(spark, [("n", *cells, 2, at), ("n", *cells, 3, at), ("s", *cells, 4, at), (None, *cells, 5, at), (None, *cells, 6, at)])
+    stored = spark.createDataFrame([(i, "s", D(2024, 1, 2), 480, 960, 30, "A", None) for i in (1, 2)], SHIFT_SCHEMA)
+    fates = ingest.ingest_lenient(ingest.typed_uploads(up), stored)
+    assert [r.status for r in fates.orderBy("row_no").collect()] == ["inserted", "duplicate", "duplicate", "rejected", "rejected"]
+    assert "Join" not in fates._jdf.queryExecution().optimizedPlan().toString()
